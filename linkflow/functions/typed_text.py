@@ -3,76 +3,53 @@
 Menu input is free text: ``' 2'``, ``'02'``, a full-width ``'１'``, ``'7:35:0'``,
 ``'25:00:00'``, ``'noon'``.  These column functions accept what a person means
 by an integer (optional sign, decimal digits of any script, surrounding white
-space) and return null for anything else, so bad requests can be set aside
+space) and give null for anything else, so bad requests can be set aside
 instead of failing the job.
+
+Digits of every script are read by the JVM's own integer parser
+(``Long.parseLong`` through ``try_reflect``), which knows the Unicode digit
+classes; a parse failure becomes null instead of an error.
 """
 
 from __future__ import annotations
 
-import sys
-import unicodedata
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from linkflow.functions.instants import epoch_seconds
 
-# Every non-ASCII decimal digit (Unicode category Nd) and its ASCII value,
-# generated from the Unicode database so that any script's digits read alike.
-_OTHER_DIGITS = "".join(
-    ch
-    for ch in map(chr, range(128, sys.maxunicode + 1))
-    if unicodedata.category(ch) == "Nd" and unicodedata.decimal(ch, None) is not None
-)
-_ASCII_DIGITS = "".join(str(unicodedata.decimal(ch)) for ch in _OTHER_DIGITS)
-
-# Optional white space, optional sign, digits of any script, optional white space.
-_INTEGER_TEXT = r"(?U)^\s*([+-]?)(\d+)\s*$"
-
-
-def ascii_digits(text: Column) -> Column:
-    return F.translate(text, _OTHER_DIGITS, _ASCII_DIGITS)
+_OUTER_SPACE = r"(?U)^\s+|\s+$"
+_INTEGER = r"(?U)^[+-]?\d+$"
 
 
-def integer_sign(text: Column) -> Column:
-    """'-' or '+' or '' for integer text; null when the text is not an integer."""
-    return F.when(text.rlike(_INTEGER_TEXT), F.regexp_extract(text, _INTEGER_TEXT, 1))
+def trimmed(text: Column) -> Column:
+    """Text without surrounding white space of any kind."""
+    return F.regexp_replace(text, _OUTER_SPACE, "")
 
 
-def integer_digits(text: Column) -> Column:
-    """The ASCII digits of integer text without leading zeros ('0' for zero); null otherwise."""
-    raw = ascii_digits(F.regexp_extract(text, _INTEGER_TEXT, 2))
-    stripped = F.regexp_replace(raw, "^0+", "")
-    return F.when(
-        text.rlike(_INTEGER_TEXT), F.when(stripped == "", F.lit("0")).otherwise(stripped)
-    )
+def is_integer(text: Column) -> Column:
+    """Whether trimmed text is an integer: optional sign, then digits of any script."""
+    return text.rlike(_INTEGER)
 
 
-def parse_integer(text: Column) -> Column:
-    """The value of integer text as BIGINT; null when not an integer or out of range."""
-    digits = integer_digits(text)
-    magnitude = F.when(F.length(digits) <= 18, digits.try_cast("bigint"))
-    return F.when(integer_sign(text) == "-", -magnitude).otherwise(magnitude)
+def long_value(text: Column) -> Column:
+    """BIGINT value of trimmed integer text; null when it is not one or does not fit."""
+    return F.call_function(
+        "try_reflect", F.lit("java.lang.Long"), F.lit("parseLong"), text
+    ).cast("bigint")
 
 
 def seconds_of_day(text: Column) -> Column:
     """Seconds after midnight for 'h:m:s' text; null when it cannot be read.
 
     The text is split on ':'; it needs at least three parts and parts after
-    the third are ignored.  Each part is an integer (see ``parse_integer``)
-    with hour 0-23, minute 0-59 and second 0-59, so '7:35:0' reads as 07:35:00.
+    the third are ignored.  Each part is an integer with hour 0-23, minute
+    0-59 and second 0-59, so '7:35:0' reads as 07:35:00.
     """
     parts = F.split(text, ":")
-    hour = parse_integer(F.get(parts, 0))
-    minute = parse_integer(F.get(parts, 1))
-    second = parse_integer(F.get(parts, 2))
-    valid = (
-        (F.size(parts) >= 3)
-        & hour.between(0, 23)
-        & minute.between(0, 59)
-        & second.between(0, 59)
-    )
-    return F.when(valid, hour * 3600 + minute * 60 + second)
+    h, m, s = (long_value(trimmed(F.get(parts, i))) for i in range(3))
+    valid = (F.size(parts) >= 3) & h.between(0, 23) & m.between(0, 59) & s.between(0, 59)
+    return F.when(valid, h * 3600 + m * 60 + s)
 
 
 def time_on_day(text: Column, day: str) -> Column:
