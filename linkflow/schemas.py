@@ -108,3 +108,17 @@ EVENT = T.StructType(
         T.StructField("props", T.StringType()),
     ]
 )
+
+# A position archived together with the topic it came from (pattern subscriptions).
+TOPIC_POSITION = T.StructType([T.StructField("topic", T.StringType())] + POSITION.fields)
+
+# A record set aside because its value could not be read in full.
+REJECTED_RECORD = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("msg_partition", T.IntegerType()),
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("time", T.TimestampType()),
+        T.StructField("payload", T.StringType()),
+    ]
+)
