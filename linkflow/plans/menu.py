@@ -17,7 +17,7 @@ from linkflow.functions.typed_text import is_integer, long_value, time_on_day, t
 from linkflow.operators import metrics, ranking
 from linkflow.operators.range_join import join_time_ranges
 from linkflow.plans.archive import archive_positions
-from linkflow.session import pin_utc
+from linkflow.session import checkpoint_root, pin_utc
 from linkflow.sources.tables import read_table
 
 # The day the menu's times of day refer to (UTC).
@@ -84,7 +84,13 @@ def rejected_requests(spark: SparkSession, tables_dir: str, day: str = QUERY_DAY
 
 
 def answer_menu_requests(spark: SparkSession, tables_dir: str, day: str = QUERY_DAY) -> DataFrame:
-    """Answer every readable request on the whole archive, rank 1 upwards per request."""
+    """Answer every readable request on the whole archive, rank 1 upwards per request.
+
+    Least-traffic and highest-speed requests share one statistics aggregation
+    and one ranking: each request's order key is its own (fewest reports, or
+    highest speed), followed by the common tie-breaks.
+    """
+    checkpoint_root(spark)
     # Typed requests are few; parsing them once into the checkpoint folder keeps
     # the range joins below from re-evaluating the text parsing per use.
     parsed = parsed_requests(spark, tables_dir, day).checkpoint(eager=True)
@@ -96,16 +102,13 @@ def answer_menu_requests(spark: SparkSession, tables_dir: str, day: str = QUERY_
     stats = metrics.link_stats(positions)
     stat_requests = valid.where(F.col("query").isin(LEAST_TRAFFIC, HIGHEST_SPEED))
     paired = join_time_ranges(stats, stat_requests, include_lo=False)
-    least = ranking.top_k_per_group(
-        paired.where(F.col("query") == LEAST_TRAFFIC),
-        "request_id",
-        ranking.fewest_reports_order(),
-        1,
-    )
-    fastest = ranking.top_k_per_group(
-        paired.where((F.col("query") == HIGHEST_SPEED) & ranking.has_speed(F.col("vspeed"))),
+    fewest = F.col("query") == LEAST_TRAFFIC
+    candidates = paired.where(fewest | ranking.has_speed(F.col("vspeed")))
+    primary = F.when(fewest, F.col("vcount").cast("double")).otherwise(-F.col("vspeed"))
+    single = ranking.top_k_per_group(
+        candidates.withColumn("_primary", primary),
         "request_id",
-        ranking.highest_speed_order(),
+        [F.asc("_primary"), F.asc("time"), F.asc_nulls_last("link")],
         1,
     )
 
@@ -120,21 +123,20 @@ def answer_menu_requests(spark: SparkSession, tables_dir: str, day: str = QUERY_
         per_vehicle, "request_id", ranking.longest_routes_order(), 10
     )
 
+    typed = {
+        "time": "timestamp", "link": "string", "vspeed": "double", "vcount": "bigint",
+        "name": "string", "max_distance": "bigint",
+    }
+
     def shaped(df: DataFrame) -> DataFrame:
         present = set(df.columns)
         return df.select(
             *[
-                F.col(c) if c in present else F.lit(None).alias(c)
+                (F.col(c) if c in present else F.lit(None)).cast(typed[c]).alias(c)
+                if c in typed
+                else F.col(c)
                 for c in ANSWER_COLUMNS
             ]
         )
 
-    typed = {
-        "time": "timestamp", "link": "string", "vspeed": "double", "vcount": "bigint",
-        "name": "string", "max_distance": "bigint",
-    }
-    parts = [shaped(least), shaped(fastest), shaped(routes)]
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.select(
-        *[F.col(c).cast(typed[c]).alias(c) if c in typed else F.col(c) for c in ANSWER_COLUMNS]
-    )
+    return shaped(single).unionByName(shaped(routes))

@@ -32,9 +32,7 @@ def _is_local(spark: SparkSession) -> bool:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        root = sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
@@ -42,9 +40,9 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "(HDFS, S3, ABFS, ...) so streaming state survives executor loss"
             )
         root = tempfile.mkdtemp(prefix="linkflow-")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
-    return root.rstrip("/")
+    return (sc.getCheckpointDir() or root).rstrip("/")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

@@ -152,3 +152,29 @@ def await_queries(spark: SparkSession, queries: list[StreamingQuery]) -> None:
         for q in queries:
             if q.isActive:
                 q.stop()
+
+
+def start_pipeline(
+    archive_records: DataFrame,
+    stats_records: DataFrame,
+    archive: PartitionedStore,
+    stats: PartitionedStore,
+    archive_checkpoint: str,
+    stats_checkpoint: str,
+    rejects: PartitionedStore | None = None,
+    delay: str = WATERMARK_DELAY,
+) -> list[StreamingQuery]:
+    """Start the archive and the finalized statistics as two queries on one topic.
+
+    Each query reads the topic itself and has its own checkpoint, so either can
+    fail and recover without the other.
+    """
+    return [
+        start_archive(archive_records, archive, archive_checkpoint, rejects, name="archive"),
+        start_finalized_stats(stats_records, stats, stats_checkpoint, delay, name="link_stats"),
+    ]
+
+
+def run_pipeline(spark: SparkSession, queries: list[StreamingQuery]) -> None:
+    """Block on running queries until all end; a failure stops the others and is raised."""
+    await_queries(spark, queries)

@@ -216,3 +216,24 @@ def test_replayed_batch_leaves_store_unchanged(spark, tmp_path):
     store.write_batch(halves[1], 1, "r1")
     store.write_batch(halves[1], 1, "r1")
     assert _same_multiset(store.read(spark), decoded)
+
+
+def test_a_failing_query_stops_the_other(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    _write_batches(folder)
+
+    def fail(batch, batch_id):
+        if batch_id == 1:
+            raise ValueError("made-up failure for the test")
+
+    failing = (
+        _stream(spark, folder).writeStream.foreachBatch(fail)
+        .option("checkpointLocation", str(tmp_path / "ck1")).start()
+    )
+    steady = (
+        _stream(spark, folder).writeStream.format("noop")
+        .option("checkpointLocation", str(tmp_path / "ck2")).start()
+    )
+    with pytest.raises(Exception):
+        queries.run_pipeline(spark, [failing, steady])
+    assert not failing.isActive and not steady.isActive
