@@ -30,6 +30,7 @@ from linkflow.streaming.replay import (
     CHUNK,
     DEFAULT_CHUNKS,
     append_to_folder,
+    chunked,
     replay_in_order,
     stage_in_chunks,
 )
@@ -193,8 +194,9 @@ def late_rows(
     the largest event time seen so far minus the delay.  Per-chunk maxima (at
     most ``chunks`` rows) are combined with a running max and broadcast back.
     """
-    staged, _ = staged_topic(spark, tables_dir, chunks)
-    records = staged.where(F.col("topic") == topic_name)
+    pin_utc(spark)
+    stored = read_table(spark, tables_dir, "position_messages")
+    records = chunked(stored, "msg_ts", chunks).where(F.col("topic") == topic_name)
     decoded = queries.decoded_positions(records, queries.RECORD_KEY + [CHUNK])
     per_chunk = decoded.groupBy(CHUNK).agg(F.max("time").alias("chunk_max"))
     earlier = Window.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)

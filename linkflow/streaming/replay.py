@@ -53,6 +53,11 @@ def with_chunk(df: DataFrame, order_col: str, boundaries: list[int]) -> DataFram
     return df.withColumn(CHUNK, chunk.cast("int"))
 
 
+def chunked(df: DataFrame, order_col: str, chunks: int = DEFAULT_CHUNKS) -> DataFrame:
+    """``df`` with its chunk number, computed in the plan without staging anything."""
+    return with_chunk(df, order_col, chunk_boundaries(df, order_col, chunks))
+
+
 def stage_in_chunks(
     spark: SparkSession, df: DataFrame, order_col: str, chunks: int = DEFAULT_CHUNKS
 ) -> tuple[DataFrame, list[int]]:
