@@ -61,3 +61,20 @@ def test_no_python_evaluation(spark, job):
     text = plan_text(job(spark, tables("sf0.001")))
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in text
+
+
+def test_store_reads_prune_day_partitions(spark, tmp_path):
+    from linkflow.plans import archive as archive_plans
+    from linkflow.sources.stores import link_stats_store
+
+    store = link_stats_store(str(tmp_path / "stats"))
+    store.write_batch(archive_plans.archive_link_stats(spark, tables("sf0.001")), 0, "r")
+    text = formatted(store.read(spark, "2024-06-26 08:45:00", "2024-06-26 11:30:00"))
+    assert "PartitionFilters: [isnotnull(day" in text
+    assert "GreaterThan(time," in text
+
+
+def test_distinct_links_shuffle_on_pairs_first(spark):
+    text = formatted(archive.archive_route_lengths(spark, tables("sf0.001")))
+    exchanges = [line for line in text.splitlines() if "hashpartitioning(" in line]
+    assert any("name" in line and "link" in line for line in exchanges)
