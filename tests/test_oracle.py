@@ -2,7 +2,7 @@
 
 import pytest
 
-from linkflow.plans import archive, events, trajectories
+from linkflow.plans import archive, events, traffic, trajectories
 from tests.conftest import tables
 from tests.oracle import assert_same_rows, duck
 
@@ -33,13 +33,18 @@ PAIRS = {
     "events_least_traffic": (events.events_least_traffic, events.EVENTS_LEAST_TRAFFIC_SQL),
     "events_longest_routes": (events.events_longest_routes, events.EVENTS_LONGEST_ROUTES_SQL),
     "events_horizon_positions": (events.events_horizon_positions, events.EVENTS_HORIZON_POSITIONS_SQL),
+    "link_totals": (traffic.link_totals, traffic.LINK_TOTALS_SQL),
+    "least_used_links": (traffic.least_used_links, traffic.LEAST_USED_LINKS_SQL),
+    "congested_links": (traffic.congested_links, traffic.CONGESTED_LINKS_SQL),
+    "vehicle_summaries": (traffic.vehicle_summaries, traffic.VEHICLE_SUMMARIES_SQL),
+    "duplicate_documents": (traffic.duplicate_documents, traffic.DUPLICATE_DOCUMENTS_SQL),
 }
 
 ORDERED = {
     "least_traffic", "highest_speed", "longest_routes", "highest_speed_top_k",
     "least_traffic_top_k", "trajectory_highest_speed", "trajectory_least_traffic",
     "trajectory_longest_routes", "events_highest_speed", "events_least_traffic",
-    "events_longest_routes",
+    "events_longest_routes", "least_used_links", "congested_links",
 }
 
 
