@@ -165,16 +165,14 @@ def stream_archive_and_stats(
     store = link_stats_store(work_folder(spark, "stats"))
 
     def start() -> list[StreamingQuery]:
-        return [
-            queries.start_archive(
-                _records(spark, folder, "subscribe", topic_name), archive,
-                work_folder(spark, "checkpoint"),
-            ),
-            queries.start_finalized_stats(
-                _records(spark, folder, "subscribe", topic_name), store,
-                work_folder(spark, "checkpoint"),
-            ),
-        ]
+        return queries.start_pipeline(
+            _records(spark, folder, "subscribe", topic_name),
+            _records(spark, folder, "subscribe", topic_name),
+            archive,
+            store,
+            work_folder(spark, "checkpoint"),
+            work_folder(spark, "checkpoint"),
+        )
 
     run_over_replay(staged, ids, folder, start)
     return store.read(spark)

@@ -125,12 +125,14 @@ def start_running_stats(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output)
-        if preview_rows:
-            preview(batch, preview_rows, f"running link statistics after trigger {batch_id}")
 
+    def show(batch: DataFrame, batch_id: int) -> None:
+        preview(batch, preview_rows, f"running link statistics after trigger {batch_id}")
+
+    callbacks = [publish] + ([show] if preview_rows else [])
     writer = (
         stats.writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        .foreachBatch(on_batch(*callbacks))
         .option("checkpointLocation", checkpoint)
     )
     if name:
