@@ -102,6 +102,57 @@ def link_stats_store(path: str) -> PartitionedStore:
     return PartitionedStore(path, schemas.LINK_STAT)
 
 
+class DocumentStore:
+    """A store behind any Spark connector (a document database, JSON files, ...).
+
+    Writes append and are therefore at-least-once: a replayed batch is stored
+    again.  Reads apply the declared schema, so the store's own id is never
+    returned, and push the time range to the connector as a filter.
+    """
+
+    def __init__(
+        self,
+        schema: T.StructType,
+        fmt: str,
+        options: dict | None = None,
+        location: str | None = None,
+        time_col: str = "time",
+    ):
+        self.schema = schema
+        self.fmt = fmt
+        self.options = dict(options or {})
+        self.location = location
+        self.time_col = time_col
+
+    def write_batch(self, batch: DataFrame, batch_id: int, run: str = "batch") -> None:
+        append_documents(batch.select(*self.schema.fieldNames()), self.fmt, self.options, self.location)
+
+    def writer(self, run: str):
+        def write(batch: DataFrame, batch_id: int) -> None:
+            self.write_batch(batch, batch_id, run)
+
+        return write
+
+    def read(
+        self,
+        spark: SparkSession,
+        lo: str | dt.datetime | None = None,
+        hi: str | dt.datetime | None = None,
+    ) -> DataFrame:
+        reader = spark.read.format(self.fmt).options(**self.options).schema(self.schema)
+        df = reader.load(self.location) if self.location else reader.load()
+        if lo is not None and hi is not None:
+            df = in_open_range(df, lo, hi, self.time_col)
+        return df.select(*self.schema.fieldNames())
+
+
+def mongodb_store(schema: T.StructType, database: str, collection: str, **options: str) -> DocumentStore:
+    """A collection of the MongoDB Spark connector (which must be on the classpath)."""
+    return DocumentStore(
+        schema, "mongodb", {"database": database, "collection": collection, **options}
+    )
+
+
 def read_archive_documents(
     spark: SparkSession, location: str, fmt: str = "parquet", options: dict | None = None
 ) -> DataFrame:

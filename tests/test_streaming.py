@@ -237,3 +237,20 @@ def test_a_failing_query_stops_the_other(spark, tmp_path):
     with pytest.raises(Exception):
         queries.run_pipeline(spark, [failing, steady])
     assert not failing.isActive and not steady.isActive
+
+
+def test_archive_stream_into_a_connector_store(spark, tmp_path):
+    from linkflow.sources import topic
+    from linkflow.sources.stores import DocumentStore
+
+    folder = tables("sf0.001")
+    staged, ids = streams.staged_topic(spark, folder, chunks=2)
+    topic_folder = str(tmp_path / "topic")
+    store = DocumentStore(schemas.POSITION, "json", {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}, str(tmp_path / "docs"))
+
+    def start():
+        records = topic.read_records(spark, topic.record_folder(topic_folder), "subscribe", "vehicle_feed")
+        return [queries.start_archive(records, store, str(tmp_path / "ck"))]
+
+    streams.run_over_replay(staged, ids, topic_folder, start)
+    assert _same_multiset(store.read(spark), _feed_decoded(spark, folder))
