@@ -12,9 +12,9 @@ own (day, run, batch) partitions (dynamic partition overwrite), so a replayed
 batch leaves the store unchanged.  Batch ids restart with a new checkpoint,
 so each writer is bound to a run id derived from its checkpoint.
 
-The reference layout in a document database is also supported as a plain
-``format`` plus options (for example the MongoDB connector); such stores are
-append-only and therefore at-least-once.
+Stores behind any Spark connector (a document database such as MongoDB,
+JSON files, ...) are supported as a plain ``format`` plus options; such
+stores are append-only and therefore at-least-once.
 """
 
 from __future__ import annotations
