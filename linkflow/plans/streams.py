@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from linkflow import schemas
+from linkflow.functions import codec
 from linkflow.operators.metrics import link_stats
 from linkflow.session import pin_utc, work_folder
 from linkflow.sources import topic
@@ -144,7 +145,7 @@ def running_link_stats(
     run_over_replay(
         staged, ids, folder,
         lambda: [queries.start_running_stats(
-            queries.decoded_positions(_records(spark, folder, "subscribe", topic_name)),
+            queries.stat_inputs(_records(spark, folder, "subscribe", topic_name)),
             output, checkpoint,
         )],
     )
@@ -191,12 +192,16 @@ def late_rows(
     whose time is at or before the watermark left by the previous batches:
     the largest event time seen so far minus the delay.  Per-chunk maxima (at
     most ``chunks`` rows) are combined with a running max and broadcast back.
+    Only the ``time`` key is parsed for every record; the few late records are
+    then decoded in full.
     """
     pin_utc(spark)
     stored = read_table(spark, tables_dir, "position_messages")
     records = chunked(stored, "msg_ts", chunks).where(F.col("topic") == topic_name)
-    decoded = queries.decoded_positions(records, queries.RECORD_KEY + [CHUNK])
-    per_chunk = decoded.groupBy(CHUNK).agg(F.max("time").alias("chunk_max"))
+    times = codec.decode_messages(
+        records, "value", keep=queries.RECORD_KEY + [CHUNK, "value"], schema=schemas.EVENT_TIME
+    )
+    per_chunk = times.groupBy(CHUNK).agg(F.max("time").alias("chunk_max"))
     earlier = Window.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     marks = per_chunk.select(
         CHUNK,
@@ -204,10 +209,13 @@ def late_rows(
             "watermark"
         ),
     )
-    return (
-        decoded.join(F.broadcast(marks), CHUNK)
-        .where(F.col("time") <= F.col("watermark"))
-        .select(*queries.RECORD_KEY, "time", "link", "name", "v", "watermark", F.col(CHUNK).alias("batch"))
+    late = times.join(F.broadcast(marks), CHUNK).where(F.col("time") <= F.col("watermark"))
+    decoded = codec.decode_messages(
+        late.drop("time"), "value", keep=queries.RECORD_KEY + ["watermark", CHUNK],
+        schema=schemas.STAT_INPUT,
+    )
+    return decoded.select(
+        *queries.RECORD_KEY, "time", "link", "name", "v", "watermark", F.col(CHUNK).alias("batch")
     )
 
 

@@ -122,3 +122,9 @@ REJECTED_RECORD = T.StructType(
         T.StructField("payload", T.StringType()),
     ]
 )
+
+# The fields link statistics need; decoding only these skips the rest of each message.
+STAT_INPUT = T.StructType([POSITION[name] for name in ("time", "link", "name", "v")])
+
+# Only the event time of a message.
+EVENT_TIME = T.StructType([POSITION["time"]])

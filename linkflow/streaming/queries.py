@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linkflow import schemas
 from linkflow.functions import codec
 from linkflow.operators.metrics import link_stats
 from linkflow.sources.preview import preview
@@ -87,6 +88,11 @@ def start_archive(
     return writer.start()
 
 
+def stat_inputs(records: DataFrame) -> DataFrame:
+    """Decode only the four fields link statistics use (time, link, name, v)."""
+    return codec.decode_messages(records, "value", schema=schemas.STAT_INPUT)
+
+
 def finalized_link_stats(decoded: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Streaming link statistics that Spark finalizes by the event-time watermark."""
     timed = decoded.where(F.col("time").isNotNull()).withWatermark("time", delay)
@@ -101,7 +107,7 @@ def start_finalized_stats(
     name: str | None = None,
 ) -> StreamingQuery:
     """Write each finalized (time, link) statistic once to the statistics store."""
-    stats = finalized_link_stats(decoded_positions(records), delay)
+    stats = finalized_link_stats(stat_inputs(records), delay)
     writer = (
         stats.writeStream.outputMode("append")
         .foreachBatch(store.writer(run_id(checkpoint)))
