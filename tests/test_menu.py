@@ -4,6 +4,8 @@ import datetime as dt
 import unicodedata
 
 import duckdb
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from linkflow.functions.typed_text import time_on_day
@@ -106,3 +108,19 @@ def test_answers_equal_single_queries(spark):
             assert [(r.time, r.link, r.vcount) for r in got] == [(w.time, w.link, w.vcount) for w in want], rid
         checked += 1
     assert checked > 30
+
+
+_part = st.one_of(
+    st.integers(-3, 70).map(str),
+    st.integers(0, 70).map(lambda n: "".join(chr(0xFF10 + int(d)) for d in str(n))),
+    st.integers(0, 70).map(lambda n: "".join(chr(0x0660 + int(d)) for d in str(n))),
+    st.sampled_from(["", " 7", "08 ", "+5", "1.5", "x", "007", "-0", "9" * 25]),
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(_part, min_size=1, max_size=5).map(":".join), min_size=1, max_size=30))
+def test_typed_times_match_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = [r.ts for r in df.select(time_on_day(F.col("text"), "2024-06-26").alias("ts")).collect()]
+    assert got == [typed_time(t) for t in texts]
