@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BUCKET_ROWS = 2_000_000
+# About 10 MB of (range, bucket) rows: beyond this the join shuffles instead.
+BROADCAST_BUCKET_ROWS = 200_000
 
 
 def _bucket(time_micros, width_seconds: int):

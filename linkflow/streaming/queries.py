@@ -41,6 +41,13 @@ def decoded_positions(records: DataFrame, keep: list[str] | None = None) -> Data
     )
 
 
+def _preview_callback(rows: int, title: str):
+    def show(batch: DataFrame, batch_id: int) -> None:
+        preview(batch, rows, f"{title} {batch_id}")
+
+    return show
+
+
 def on_batch(*callbacks):
     """One ``foreachBatch`` function running several batch actions on a persisted batch."""
 
@@ -63,6 +70,7 @@ def start_archive(
     checkpoint: str,
     rejects: PartitionedStore | None = None,
     name: str | None = None,
+    preview_rows: int = 0,
 ) -> StreamingQuery:
     """Append every decoded record to the archive (and flagged ones to ``rejects``).
 
@@ -80,6 +88,8 @@ def start_archive(
         rejects.write_batch(flagged, batch_id, run)
 
     callbacks = [write_archive] + ([write_rejects] if rejects is not None else [])
+    if preview_rows:
+        callbacks.append(_preview_callback(preview_rows, "archived batch"))
     writer = decoded.writeStream.foreachBatch(on_batch(*callbacks)).option(
         "checkpointLocation", checkpoint
     )
@@ -105,12 +115,16 @@ def start_finalized_stats(
     checkpoint: str,
     delay: str = WATERMARK_DELAY,
     name: str | None = None,
+    preview_rows: int = 0,
 ) -> StreamingQuery:
     """Write each finalized (time, link) statistic once to the statistics store."""
     stats = finalized_link_stats(stat_inputs(records), delay)
+    callbacks = [store.writer(run_id(checkpoint))]
+    if preview_rows:
+        callbacks.append(_preview_callback(preview_rows, "finalized statistics"))
     writer = (
         stats.writeStream.outputMode("append")
-        .foreachBatch(store.writer(run_id(checkpoint)))
+        .foreachBatch(on_batch(*callbacks))
         .option("checkpointLocation", checkpoint)
     )
     if name:
