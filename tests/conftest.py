@@ -7,7 +7,10 @@ TEST_DATA_DIR = os.environ["TEST_DATA_DIR"]
 
 
 def tables(scale: str) -> str:
-    return os.path.join(TEST_DATA_DIR, scale)
+    folder = os.path.join(TEST_DATA_DIR, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables under {TEST_DATA_DIR}")
+    return folder
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from linkflow.plans import archive, events, traffic, trajectories
+from linkflow.plans import archive, events, traffic, trajectories, trips
 from tests.conftest import tables
 from tests.oracle import assert_same_rows, duck
 
@@ -38,6 +38,8 @@ PAIRS = {
     "congested_links": (traffic.congested_links, traffic.CONGESTED_LINKS_SQL),
     "vehicle_summaries": (traffic.vehicle_summaries, traffic.VEHICLE_SUMMARIES_SQL),
     "duplicate_documents": (traffic.duplicate_documents, traffic.DUPLICATE_DOCUMENTS_SQL),
+    "trip_times": (trips.trip_times, trips.TRIP_TIMES_SQL),
+    "od_travel_times": (trips.od_travel_times, trips.OD_TRAVEL_TIMES_SQL),
 }
 
 ORDERED = {
