@@ -4,6 +4,7 @@ import datetime as dt
 import unicodedata
 
 import duckdb
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -81,8 +82,9 @@ def test_rejections_and_queries(spark):
         assert (rid in rejected) == bad
 
 
-def test_answers_equal_single_queries(spark):
-    folder = tables("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_answers_equal_single_queries(spark, scale):
+    folder = tables(scale)
     answers = menu.answer_menu_requests(spark, folder).collect()
     by_request = {}
     for row in answers:
@@ -93,7 +95,7 @@ def test_answers_equal_single_queries(spark):
         menu.LONGEST_ROUTES: archive.longest_routes,
     }
     checked = 0
-    for rid, choice, low, high in _requests("sf0.001"):
+    for rid, choice, low, high in _requests(scale):
         query, lo, hi = typed_query(choice), typed_time(low), typed_time(high)
         got = sorted(by_request.get(rid, []), key=lambda r: r.rank)
         if query is None or lo is None or hi is None:
