@@ -18,7 +18,6 @@ from linkflow import schemas
 CSV_OPTIONS = {
     "header": "true",
     "inferSchema": "false",
-    "enforceSchema": "false",
     "nullValue": "",
     "nanValue": "NaN",
     "ignoreLeadingWhiteSpace": "false",
