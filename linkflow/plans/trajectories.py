@@ -10,7 +10,6 @@ topic or store in between, and expose each preparation step on its own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkflow import schemas
 from linkflow.functions import codec

@@ -49,3 +49,20 @@ def test_decoding_undoes_encoding(spark, rows):
             a, b = getattr(got, field), getattr(want, field)
             assert (a is None and b is None) or (math.isnan(a) and math.isnan(b)) or a == b
         assert (got.t is None and want.t is None) or float(got.t) == want.t
+
+
+def test_partitioning_changes_nothing(spark):
+    from linkflow.operators import metrics
+    from linkflow.plans import archive
+    from tests.conftest import tables
+
+    positions = archive.archive_positions(spark, tables("odd"))
+    base = metrics.link_stats(positions)
+    for n in (1, 3, 17):
+        shuffled = metrics.link_stats(positions.repartition(n, "name"))
+        assert base.select("time", "link", "vcount").exceptAll(
+            shuffled.select("time", "link", "vcount")
+        ).count() == 0
+        assert metrics.route_lengths(positions.repartition(n)).exceptAll(
+            metrics.route_lengths(positions)
+        ).count() == 0

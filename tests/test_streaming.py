@@ -2,14 +2,12 @@
 
 import datetime as dt
 import os
-import time
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from linkflow import schemas
-from linkflow.functions import codec
 from linkflow.operators.metrics import link_stats
 from linkflow.plans import archive, messages, streams
 from linkflow.streaming import queries
