@@ -149,7 +149,7 @@ def running_link_stats(
             output, checkpoint,
         )],
     )
-    return spark.read.schema(schemas.LINK_STAT).parquet(output)
+    return queries.latest_running_stats(spark, output)
 
 
 def stream_archive_and_stats(
@@ -257,7 +257,7 @@ def backfill_running_stats(spark: SparkSession, tables_dir: str, chunks: int = D
         return [queries.start_running_stats(stream, output, checkpoint, preview_rows=0)]
 
     run_over_replay(staged, ids, folder, start)
-    return spark.read.schema(schemas.LINK_STAT).parquet(output)
+    return queries.latest_running_stats(spark, output)
 
 
 def stats_store_roundtrip(

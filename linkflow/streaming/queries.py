@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from linkflow import schemas
@@ -140,11 +141,22 @@ def start_running_stats(
     preview_rows: int = 20,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Keep the complete statistics table, overwrite ``output`` with it and print it per trigger."""
+    """Keep the complete statistics table; write it under ``output`` and print it per trigger.
+
+    Each trigger's table goes to its own ``batch_id`` partition (a repeated
+    trigger replaces only its own partition); ``latest_running_stats`` reads
+    the newest one.
+    """
     stats = link_stats(positions.withWatermark("time", delay))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        (
+            batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(output)
+        )
 
     def show(batch: DataFrame, batch_id: int) -> None:
         preview(batch, preview_rows, f"running link statistics after trigger {batch_id}")
@@ -160,6 +172,15 @@ def start_running_stats(
     return writer.start()
 
 
+def latest_running_stats(spark: SparkSession, output: str) -> DataFrame:
+    """The statistics table of the newest trigger written by ``start_running_stats``."""
+    full = spark.read.schema(
+        T.StructType(schemas.LINK_STAT.fields + [T.StructField("batch_id", T.LongType())])
+    ).parquet(output)
+    newest = full.select(F.max("batch_id")).scalar()
+    return full.where(F.col("batch_id") == newest).select(*schemas.LINK_STAT.fieldNames())
+
+
 def await_queries(spark: SparkSession, queries: list[StreamingQuery]) -> None:
     """Wait until every query ends; if one fails, stop the others and raise its error."""
     manager = spark.streams

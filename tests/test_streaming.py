@@ -93,7 +93,7 @@ def test_complete_mode_keeps_everything(spark, tmp_path):
     q.stop()
     got = sorted(
         ((r.time - BASE).seconds, r.link, r.vspeed, r.vcount)
-        for r in spark.read.parquet(output).collect()
+        for r in queries.latest_running_stats(spark, output).collect()
     )
     assert got == [
         (0, "A", 47.25, 4), (0, "B", 30.0, 1), (5, "A", 40.0, 1),
