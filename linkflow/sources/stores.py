@@ -53,6 +53,9 @@ class PartitionedStore:
 
     def write_batch(self, batch: DataFrame, batch_id: int, run: str = "batch") -> None:
         """Write one micro-batch; writing the same batch again replaces it."""
+        # INT96, Spark's default, carries no row-group statistics, so time
+        # filters could not skip row groups; microsecond INT64 timestamps can.
+        batch.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         out = batch.select(*self.schema.fieldNames()).select(
             "*",
             utc_day(F.col(self.time_col)).alias("day"),

@@ -69,6 +69,15 @@ def test_store_reads_prune_day_partitions(spark, tmp_path):
 
     store = link_stats_store(str(tmp_path / "stats"))
     store.write_batch(archive_plans.archive_link_stats(spark, tables("sf0.001")), 0, "r")
+    import glob
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    files = glob.glob(str(tmp_path / "stats" / "**" / "*.parquet"), recursive=True)
+    assert files and all(
+        pq.read_schema(f).field("time").type == pa.timestamp("us", tz="UTC") for f in files
+    )
     text = formatted(store.read(spark, "2024-06-26 08:45:00", "2024-06-26 11:30:00"))
     assert "PartitionFilters: [isnotnull(day" in text
     assert "GreaterThan(time," in text
