@@ -26,13 +26,21 @@ def pin_utc(spark: SparkSession) -> None:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return (spark.conf.get("spark.master", "") or "").startswith("local")
+
+
+def _context(spark: SparkSession):
+    """The classic SparkContext, or None on a Spark Connect session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables."""
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    sc = _context(spark)
+    root = (sc.getCheckpointDir() if sc else None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
@@ -40,9 +48,10 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "(HDFS, S3, ABFS, ...) so streaming state survives executor loss"
             )
         root = tempfile.mkdtemp(prefix="linkflow-")
-    if not sc.getCheckpointDir():
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-    return (sc.getCheckpointDir() or root).rstrip("/")
+        root = sc.getCheckpointDir() or root
+    return root.rstrip("/")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

@@ -47,3 +47,13 @@ def test_publish_and_read_back_every_value(spark, tmp_path):
     back = topic.read_records(spark, target, "subscribe", "copy", streaming=False).select("value")
     assert back.count() == stored.count()
     assert back.exceptAll(stored).count() == 0 and stored.exceptAll(back).count() == 0
+
+
+def test_topic_roundtrip_job_keeps_every_value(spark):
+    from linkflow.plans import messages
+
+    folder = tables("sf0.001")
+    sent = messages.topic_records(spark, folder, "subscribe", "vehicle_feed").select("value")
+    back = messages.topic_roundtrip(spark, folder)
+    assert back.count() == sent.count()
+    assert back.exceptAll(sent).count() == 0 and sent.exceptAll(back).count() == 0
