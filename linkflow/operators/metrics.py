@@ -35,13 +35,17 @@ def route_lengths(positions: DataFrame) -> DataFrame:
     return positions.groupBy("name").agg(F.count_distinct("link").alias("max_distance"))
 
 
-def approx_route_lengths(positions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per vehicle, an estimate of the distinct links (HyperLogLog++).
-
-    One fixed-size sketch per vehicle and map task is shuffled instead of every
-    distinct (name, link) pair.  At ``rsd = 0.01`` the estimate is exact for
-    the handful of links a vehicle uses and within a few percent beyond.
+def approx_route_lengths(positions: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per vehicle, an estimate of the distinct links (an HLL sketch per vehicle).
+
+    Each map task keeps one Apache DataSketches HLL sketch per vehicle and
+    only those are shuffled, so memory per vehicle is bounded whatever the
+    number of reports.  Small sets are kept as compact coupon lists, so a
+    sketch grows with the vehicle's distinct links, not with a fixed register
+    array; with ``lg_config_k = 14`` counts up to a few thousand links stay in
+    that mode and come out all but exact, and larger ones within a few percent.
     """
+    sketch = F.hll_sketch_agg("link", lg_config_k)
     return positions.groupBy("name").agg(
-        F.approx_count_distinct("link", rsd).alias("max_distance_est")
+        F.hll_sketch_estimate(sketch).alias("max_distance_est")
     )
