@@ -252,3 +252,35 @@ def test_archive_stream_into_a_connector_store(spark, tmp_path):
 
     streams.run_over_replay(staged, ids, topic_folder, start)
     assert _same_multiset(store.read(spark), _feed_decoded(spark, folder))
+
+
+def test_restart_from_checkpoint_matches_uninterrupted_run(spark, tmp_path):
+    from linkflow.sources import topic
+    from linkflow.sources.stores import link_stats_store, position_archive
+
+    folder = tables("sf0.001")
+    staged, ids = streams.staged_topic(spark, folder, chunks=6)
+
+    def run(name, pieces):
+        topic_folder = str(tmp_path / name / "topic")
+        store = link_stats_store(str(tmp_path / name / "stats"))
+        archive_store = position_archive(str(tmp_path / name / "archive"))
+        checkpoints = (str(tmp_path / name / "ck-archive"), str(tmp_path / name / "ck-stats"))
+
+        def records():
+            return topic.read_records(
+                spark, topic.record_folder(topic_folder), "subscribe", "vehicle_feed"
+            )
+
+        def start():
+            return queries.start_pipeline(records(), records(), archive_store, store, *checkpoints)
+
+        for first, last in pieces:
+            streams.run_over_replay(staged, ids, topic_folder, start, first=first, last=last)
+        return archive_store.read(spark), store.read(spark)
+
+    straight_archive, straight_stats = run("straight", [(0, None)])
+    split_archive, split_stats = run("split", [(0, 1), (2, 3), (4, None)])
+    for a, b in ((straight_archive, split_archive), (straight_stats, split_stats)):
+        assert a.count() == b.count()
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
