@@ -72,6 +72,7 @@ def start_archive(
     rejects: PartitionedStore | None = None,
     name: str | None = None,
     preview_rows: int = 0,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Append every decoded record to the archive (and flagged ones to ``rejects``).
 
@@ -96,6 +97,8 @@ def start_archive(
     )
     if name:
         writer = writer.queryName(name)
+    if trigger:
+        writer = writer.trigger(**trigger)
     return writer.start()
 
 
@@ -117,6 +120,7 @@ def start_finalized_stats(
     delay: str = WATERMARK_DELAY,
     name: str | None = None,
     preview_rows: int = 0,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Write each finalized (time, link) statistic once to the statistics store."""
     stats = finalized_link_stats(stat_inputs(records), delay)
@@ -130,6 +134,8 @@ def start_finalized_stats(
     )
     if name:
         writer = writer.queryName(name)
+    if trigger:
+        writer = writer.trigger(**trigger)
     return writer.start()
 
 
@@ -206,6 +212,7 @@ def start_pipeline(
     stats_checkpoint: str,
     rejects: PartitionedStore | None = None,
     delay: str = WATERMARK_DELAY,
+    trigger: dict | None = None,
 ) -> list[StreamingQuery]:
     """Start the archive and the finalized statistics as two queries on one topic.
 
@@ -213,8 +220,12 @@ def start_pipeline(
     fail and recover without the other.
     """
     return [
-        start_archive(archive_records, archive, archive_checkpoint, rejects, name="archive"),
-        start_finalized_stats(stats_records, stats, stats_checkpoint, delay, name="link_stats"),
+        start_archive(
+            archive_records, archive, archive_checkpoint, rejects, name="archive", trigger=trigger
+        ),
+        start_finalized_stats(
+            stats_records, stats, stats_checkpoint, delay, name="link_stats", trigger=trigger
+        ),
     ]
 
 

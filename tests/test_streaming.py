@@ -284,3 +284,28 @@ def test_restart_from_checkpoint_matches_uninterrupted_run(spark, tmp_path):
     for a, b in ((straight_archive, split_archive), (straight_stats, split_stats)):
         assert a.count() == b.count()
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_live_pipeline_catches_up_a_record_folder(spark, tmp_path):
+    from linkflow.plans.live import run_live_pipeline
+    from linkflow.sources import topic
+    from linkflow.sources.stores import PartitionedStore, position_archive
+
+    folder = tables("sf0.001")
+    topic_folder = str(tmp_path / "topic")
+    stored = messages.topic_records(spark, folder)
+    topic.append_records(stored, topic.record_folder(topic_folder))
+    run_live_pipeline(
+        spark,
+        topic.record_folder(topic_folder),
+        str(tmp_path / "archive"),
+        str(tmp_path / "stats"),
+        str(tmp_path / "ck"),
+        rejects_path=str(tmp_path / "rejects"),
+        trigger={"availableNow": True},
+    )
+    archived = position_archive(str(tmp_path / "archive")).read(spark)
+    assert _same_multiset(archived, _feed_decoded(spark, folder))
+    rejected = PartitionedStore(str(tmp_path / "rejects"), schemas.REJECTED_RECORD).read(spark)
+    flagged = messages.malformed_messages(spark, folder).where(F.col("topic") == "vehicle_feed")
+    assert rejected.count() == flagged.count()
