@@ -6,7 +6,8 @@ share of the reports still sends one partial row per task and time slot.
 ``route_lengths`` is an exact distinct count; Spark first de-duplicates
 (name, link) pairs, shuffled on both columns, so a vehicle with very many
 reports is spread over tasks and shrinks to at most one row per link before
-the per-vehicle count.
+the per-vehicle count.  The estimated variant instead shuffles one bounded
+HyperLogLog sketch per vehicle and map task.
 """
 
 from __future__ import annotations
