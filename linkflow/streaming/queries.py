@@ -187,16 +187,23 @@ def latest_running_stats(spark: SparkSession, output: str) -> DataFrame:
     return full.where(F.col("batch_id") == newest).select(*schemas.LINK_STAT.fieldNames())
 
 
-def await_queries(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait until every query ends; if one fails, stop the others and raise its error."""
-    manager = spark.streams
+def await_queries(
+    spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 1.0
+) -> None:
+    """Wait until every query ends; if one fails, stop the others and raise its error.
+
+    Only the given queries are watched (the session's termination record may
+    hold other, older queries).
+    """
     try:
-        while any(q.isActive for q in queries):
-            manager.awaitAnyTermination()
+        while True:
             for q in queries:
                 if not q.isActive and q.exception() is not None:
                     raise q.exception()
-            manager.resetTerminated()
+            active = [q for q in queries if q.isActive]
+            if not active:
+                return
+            active[0].awaitTermination(poll_seconds)
     finally:
         for q in queries:
             if q.isActive:
