@@ -26,6 +26,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "congested_links": traffic.congested_links,
     "vehicle_summaries": traffic.vehicle_summaries,
     "duplicate_documents": traffic.duplicate_documents,
+    "link_speed_profile": traffic.link_speed_profile,
     "moving_positions": trajectories.moving_positions,
     "trajectory_duration": trajectories.trajectory_duration,
     "time_slots": trajectories.time_slots,

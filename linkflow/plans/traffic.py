@@ -89,6 +89,21 @@ def vehicle_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def link_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per link and UTC hour of day over the whole archive: reports and mean speed.
+
+    The hour is taken from the epoch seconds of the slot time, so the profile
+    does not depend on the session time zone.  Reports without a time are left
+    out.
+    """
+    rows = archive_positions(spark, tables_dir).where(F.col("time").isNotNull())
+    hour = F.floor(F.pmod(F.unix_seconds("time"), F.lit(86_400)) / 3600).cast("int")
+    return rows.groupBy("link", hour.alias("hour")).agg(
+        F.count("name").alias("reports"),
+        F.avg("v").alias("mean_speed"),
+    )
+
+
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position documents stored more than once (equal in every field but the store id)."""
     rows = archive_positions(spark, tables_dir)
@@ -124,3 +139,8 @@ DUPLICATE_DOCUMENTS_SQL = (
     "SELECT time, link, name, dn, orig, dest, t, x, s, v, count(*) AS copies FROM archived_positions "
     "GROUP BY time, link, name, dn, orig, dest, t, x, s, v HAVING count(*) > 1"
 )
+LINK_SPEED_PROFILE_SQL = (
+    "SELECT link, CAST(floor((epoch(time)::BIGINT % 86400) / 3600) AS INTEGER) AS hour, "
+    "count(name) AS reports, avg(v) AS mean_speed FROM archived_positions "
+    "WHERE time IS NOT NULL GROUP BY 1, 2"
+)

@@ -38,6 +38,7 @@ PAIRS = {
     "congested_links": (traffic.congested_links, traffic.CONGESTED_LINKS_SQL),
     "vehicle_summaries": (traffic.vehicle_summaries, traffic.VEHICLE_SUMMARIES_SQL),
     "duplicate_documents": (traffic.duplicate_documents, traffic.DUPLICATE_DOCUMENTS_SQL),
+    "link_speed_profile": (traffic.link_speed_profile, traffic.LINK_SPEED_PROFILE_SQL),
     "trip_times": (trips.trip_times, trips.TRIP_TIMES_SQL),
     "od_travel_times": (trips.od_travel_times, trips.OD_TRAVEL_TIMES_SQL),
 }
