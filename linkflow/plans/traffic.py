@@ -80,12 +80,21 @@ def congested_links(
 def vehicle_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vehicle over the whole archive: first and last slot time, reports, distinct links, mean speed."""
     rows = archive_positions(spark, tables_dir)
-    return rows.groupBy("name").agg(
+    # Per (vehicle, link) first, then per vehicle: the distinct-link count is a
+    # plain count of second-level rows and no row is expanded.
+    per_link = rows.groupBy("name", "link").agg(
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
         F.count(F.lit(1)).alias("reports"),
-        F.count_distinct("link").alias("links"),
-        F.avg("v").alias("mean_speed"),
+        F.sum("v").alias("speed_sum"),
+        F.count("v").alias("speeds"),
+    )
+    return per_link.groupBy("name").agg(
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.sum("reports").alias("reports"),
+        F.count("link").alias("links"),
+        (F.sum("speed_sum") / F.sum("speeds")).alias("mean_speed"),
     )
 
 

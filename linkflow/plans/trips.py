@@ -33,14 +33,19 @@ def trip_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     distinct road links reported.  Null names form one group.
     """
     log = trajectories(spark, tables_dir)
+    # First per (vehicle, link), then per vehicle: each link of a vehicle is one
+    # row after the first level, so the distinct-link count needs no expansion.
+    per_link = log.groupBy("name", "link").agg(
+        F.min("orig").alias("orig"), F.min("dest").alias("dest"), F.min("t").alias("first_t")
+    )
     road = is_road_link(F.col("link"))
     arrival = _marker(F.col("link")) == ARRIVAL_MARKER
-    per_vehicle = log.groupBy("name").agg(
+    per_vehicle = per_link.groupBy("name").agg(
         F.min("orig").alias("orig"),
         F.min("dest").alias("dest"),
-        F.min(F.when(road, F.col("t"))).alias("depart_t"),
-        F.min(F.when(arrival, F.col("t"))).alias("arrive_t"),
-        F.count_distinct(F.when(road, F.col("link"))).alias("links"),
+        F.min(F.when(road, F.col("first_t"))).alias("depart_t"),
+        F.min(F.when(arrival, F.col("first_t"))).alias("arrive_t"),
+        F.count(F.when(road, F.lit(1))).alias("links"),
     )
     return per_vehicle.withColumn("travel_seconds", F.col("arrive_t") - F.col("depart_t")).select(
         "name", "orig", "dest", "depart_t", "arrive_t", "travel_seconds", "links"
