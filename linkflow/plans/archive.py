@@ -93,7 +93,7 @@ def least_traffic_top_k(
 
 
 def approx_route_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct links per vehicle, with a fixed-size sketch per vehicle."""
+    """Estimated distinct links per vehicle, from one bounded HLL sketch per vehicle."""
     return metrics.approx_route_lengths(archive_positions(spark, tables_dir))
 
 
