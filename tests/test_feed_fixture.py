@@ -75,6 +75,7 @@ CASES = [
     (t(0), t(10), (t(5), "L2", 45.0, 2), (t(5), "L2", 45.0, 2), [("1", 2), ("2", 1), ("3", 1)]),
     (t(0), t(5), None, None, [("1", 1), ("2", 1), ("3", 1)]),
     (t(15), t(0), None, None, []),
+    (t(5), t(5), None, None, []),
 ]
 
 
