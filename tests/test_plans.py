@@ -87,3 +87,18 @@ def test_distinct_links_shuffle_on_pairs_first(spark):
     text = formatted(archive.archive_route_lengths(spark, tables("sf0.001")))
     exchanges = [line for line in text.splitlines() if "hashpartitioning(" in line]
     assert any("name" in line and "link" in line for line in exchanges)
+
+
+def test_questions_from_the_statistics_store(spark, tmp_path):
+    from linkflow.plans import stored
+    from linkflow.sources.stores import link_stats_store
+
+    folder = tables("odd")
+    path = str(tmp_path / "stats")
+    link_stats_store(path).write_batch(archive.archive_link_stats(spark, folder), 0, "r")
+    for from_store, from_archive in (
+        (stored.stored_least_traffic, archive.least_traffic),
+        (stored.stored_highest_speed, archive.highest_speed),
+    ):
+        assert from_store(spark, path).collect() == from_archive(spark, folder).collect()
+    assert "TakeOrderedAndProject" in plan_text(stored.stored_highest_speed(spark, path))
