@@ -1,8 +1,8 @@
-"""The range questions asked of the statistics store a stream keeps.
+"""The range questions asked of the stores a running ingest keeps.
 
-A running ingest writes finalized link statistics to a store; these answer
-least traffic and highest speed from it directly, without touching the
-archive.  The store read prunes day partitions and pushes the time range to
+A running ingest writes finalized link statistics and the position archive
+to stores; these answer least traffic and highest speed from the statistics
+store and longest routes from the archive store, directly.  The store read prunes day partitions and pushes the time range to
 the Parquet scan, and the answer is a global top-k.
 """
 
@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkflow.operators import ranking
+from linkflow.operators import metrics, ranking
 from linkflow.plans.archive import PEAK_HI, PEAK_LO
 from linkflow.session import pin_utc
-from linkflow.sources.stores import link_stats_store
+from linkflow.sources.stores import link_stats_store, position_archive
 
 
 def stored_least_traffic(
@@ -30,3 +30,12 @@ def stored_highest_speed(
     """The stored statistic(s) with the highest mean speed strictly inside (lo, hi)."""
     pin_utc(spark)
     return ranking.highest_speed(link_stats_store(stats_path).read(spark, lo, hi), k)
+
+
+def stored_longest_routes(
+    spark: SparkSession, archive_path: str, lo: str = PEAK_LO, hi: str = PEAK_HI, k: int = 10
+) -> DataFrame:
+    """The k vehicles with the most distinct links in [lo, hi) of the archive store."""
+    pin_utc(spark)
+    rows = position_archive(archive_path).read(spark, lo, hi, include_lo=True)
+    return ranking.longest_routes(metrics.route_lengths(rows), k)

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from linkflow import schemas
 from linkflow.functions.instants import to_utc, utc_day
-from linkflow.operators.ranges import in_open_range
+from linkflow.operators.ranges import in_half_open_range, in_open_range
 
 PARTITIONS = ["day", "run", "batch_id"]
 _PARTITION_FIELDS = [
@@ -82,18 +82,20 @@ class PartitionedStore:
         spark: SparkSession,
         lo: str | dt.datetime | None = None,
         hi: str | dt.datetime | None = None,
+        include_lo: bool = False,
     ) -> DataFrame:
-        """The stored records; with bounds, those with ``lo < time < hi``."""
+        """The stored records; with bounds, those with ``lo < time < hi``.
+
+        With ``include_lo`` the range is ``lo <= time < hi``.  Day folders
+        outside the bounds are pruned before any file is opened.
+        """
         full = T.StructType(self.schema.fields + _PARTITION_FIELDS)
         df = spark.read.schema(full).parquet(self.path)
         if lo is not None and hi is not None:
             lo_day, hi_day = to_utc(lo).date(), to_utc(hi).date()
-            df = in_open_range(
-                df.where(F.col("day").between(F.lit(lo_day), F.lit(hi_day))),
-                lo,
-                hi,
-                self.time_col,
-            )
+            in_days = df.where(F.col("day").between(F.lit(lo_day), F.lit(hi_day)))
+            in_range = in_half_open_range if include_lo else in_open_range
+            df = in_range(in_days, lo, hi, self.time_col)
         return df.select(*self.schema.fieldNames())
 
 

@@ -102,3 +102,12 @@ def test_questions_from_the_statistics_store(spark, tmp_path):
     ):
         assert from_store(spark, path).collect() == from_archive(spark, folder).collect()
     assert "TakeOrderedAndProject" in plan_text(stored.stored_highest_speed(spark, path))
+
+    from linkflow.sources.stores import position_archive
+
+    archive_path = str(tmp_path / "archive")
+    position_archive(archive_path).write_batch(archive.read_archive(spark, folder), 0, "r")
+    assert (
+        stored.stored_longest_routes(spark, archive_path).collect()
+        == archive.longest_routes(spark, folder).collect()
+    )
