@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linkflow import schemas
 from linkflow.functions import codec
 from linkflow.operators.metrics import link_stats
+from linkflow.plans.archive import PEAK_HI, PEAK_LO
 from linkflow.session import pin_utc, work_folder
 from linkflow.sources import topic
 from linkflow.sources.stores import PartitionedStore, link_stats_store, position_archive
@@ -264,8 +265,8 @@ def stats_store_roundtrip(
     spark: SparkSession,
     tables_dir: str,
     batches: int = 4,
-    lo: str = "2024-06-26 08:45:00",
-    hi: str = "2024-06-26 11:30:00",
+    lo: str = PEAK_LO,
+    hi: str = PEAK_HI,
 ) -> DataFrame:
     """Append the archive's link statistics to an empty store in batches; read a range back."""
     pin_utc(spark)
