@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from linkflow import schemas
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+_TIME_WITH_OFFSET = TIME_FORMAT + " XXX"
 CORRUPT = "_corrupt_record"
 
 _JSON_WRITE = {"ignoreNullFields": "false", "timestampFormat": TIME_FORMAT, "timeZone": "UTC"}
@@ -78,18 +79,25 @@ def decode_fields(
 
     Beyond Spark's permissive parser, a numeric ``time`` and a quoted
     non-finite number are rejected: the schema asks for a time *string* and
-    JSON *numbers*.  Both checks only look at rows where they can apply.
+    JSON *numbers*.  The second check only looks at rows where it can apply.
     """
-    parse_schema = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
+    # Times are read as text and parsed here: a JSON number then never becomes
+    # a time, and the explicit offset keeps the reading independent of the
+    # session time zone.
+    read_fields = [
+        T.StructField(f.name, T.StringType()) if isinstance(f.dataType, T.TimestampType) else f
+        for f in schema.fields
+    ]
+    parse_schema = T.StructType(read_fields + [T.StructField(CORRUPT, T.StringType())])
     parsed = F.from_json(text, parse_schema, _JSON_READ)
     fixed = []
     flags = [parsed[CORRUPT].isNotNull()]
     for field in schema.fields:
         value = parsed[field.name]
         if isinstance(field.dataType, T.TimestampType):
-            numeric = value.isNotNull() & text.rlike(rf'"{field.name}"\s*:\s*[-+0-9]')
-            value = F.when(~numeric, value)
-            flags.append(numeric)
+            raw = value
+            value = F.try_to_timestamp(F.concat(raw, F.lit(" +00:00")), F.lit(_TIME_WITH_OFFSET))
+            flags.append(raw.isNotNull() & value.isNull())
         elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
             quoted = _non_finite(value) & text.rlike(rf'"{field.name}"\s*:\s*"')
             value = F.when(~quoted, value)
