@@ -111,3 +111,10 @@ def test_questions_from_the_statistics_store(spark, tmp_path):
         stored.stored_longest_routes(spark, archive_path).collect()
         == archive.longest_routes(spark, folder).collect()
     )
+
+
+def test_late_rows_broadcast_only_the_chunk_marks(spark):
+    from linkflow.plans import streams
+
+    text = formatted(streams.late_rows(spark, tables("sf0.001")))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
