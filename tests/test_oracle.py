@@ -62,15 +62,22 @@ def test_matches_duckdb(spark, name, scale):
     assert_same_rows(got, duck(sql, folder), ordered=name in ORDERED)
 
 
-def test_events_figures(spark):
-    """Known answers of the events week at the smallest scale."""
-    folder = tables("sf0.001")
-    assert events.events_link_stats(spark, folder).count() == 981
-    assert events.events_horizon_positions(spark, folder).count() == 107
+EVENTS_FIGURES = {
+    "sf0.001": (981, 107, ("2024-01-09 13:00:00", "click_3", 327.53), ("2024-01-08 01:00:00", "click_3"), ("5", 19)),
+    "sf0.01": (8468, 1036, ("2024-01-08 10:00:00", "purchase_4", 370.71), ("2024-01-08 01:00:00", "click_2"), ("128", 21)),
+    "sf0.1": (27875, 9958, ("2024-01-14 12:00:00", "signup_7", 383.0), ("2024-01-08 01:00:00", "signup_2"), ("557", 23)),
+}
+
+
+@pytest.mark.parametrize("scale", sorted(EVENTS_FIGURES))
+def test_events_figures(spark, scale):
+    """Known answers of the events week at each scale."""
+    stats, horizon, fastest, fewest, longest = EVENTS_FIGURES[scale]
+    folder = tables(scale)
+    assert events.events_link_stats(spark, folder).count() == stats
+    assert events.events_horizon_positions(spark, folder).count() == horizon
     best = events.events_highest_speed(spark, folder).collect()
-    assert [(str(r.time), r.link, round(r.vspeed, 2), r.vcount) for r in best] == [
-        ("2024-01-09 13:00:00", "click_3", 327.53, 1)
-    ]
-    fewest = events.events_least_traffic(spark, folder).collect()
-    assert [(str(r.time), r.link, r.vcount) for r in fewest] == [("2024-01-08 01:00:00", "click_3", 1)]
-    assert events.events_longest_routes(spark, folder).first()[:] == ("5", 19)
+    assert [(str(r.time), r.link, round(r.vspeed, 2)) for r in best] == [fastest]
+    low = events.events_least_traffic(spark, folder).collect()
+    assert [(str(r.time), r.link, r.vcount) for r in low] == [(*fewest, 1)]
+    assert events.events_longest_routes(spark, folder).first()[:] == longest
