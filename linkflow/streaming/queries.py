@@ -13,7 +13,8 @@
   finite runs only: complete mode never evicts state).
 
 Every query has its own checkpoint, so each can be stopped and restarted
-without losing or repeating output.  Writers are idempotent per batch id.
+without losing or repeating output.  Parquet store writers are idempotent per
+batch id; connector-backed stores append (at-least-once).
 """
 
 from __future__ import annotations
