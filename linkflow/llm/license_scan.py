@@ -49,7 +49,7 @@ NOTICES = (
 SIGNS = ("licens", "licenc", "permission", "redistribution", "reserved", "unencumbered")
 
 #: Notices with the largest savings that are compared word by word.
-COMPARED = 4
+COMPARED = 8
 #: Share of a notice's words that must stand in the text in order, and words that may stand between them.
 WORDING, BETWEEN = 0.85, 2
 
@@ -74,19 +74,24 @@ class Notices:
             for words in self.words
         ]
 
-    def _compared(self, notice: int, words: list[str]) -> tuple[int, int, str, str] | None:
-        """(first word, end, missing, inserted) of a notice in a stretch, or None if the wording is another."""
+    def _compared(self, notice: int, words: list[str], at: int) -> tuple[int, int, str, str] | None:
+        """(first word, end, missing, inserted) of a notice with its sign at ``at``, or None if the wording is another."""
         known = self.words[notice]
-        same = [b for b in SequenceMatcher(None, known, words, autojunk=False).get_matching_blocks() if b.size]
-        if sum(b.size for b in same) < WORDING * len(known):
-            return None
-        first, end = same[0].b, same[-1].b + same[-1].size
-        held = {i for b in same for i in range(b.b, b.b + b.size)}
-        inserted = [words[i] for i in range(first, end) if i not in held]
-        if len(inserted) > BETWEEN:
-            return None
-        kept = {i for b in same for i in range(b.a, b.a + b.size)}
-        return first, end, " ".join(w for i, w in enumerate(known) if i not in kept), " ".join(inserted)
+        best = None
+        for sign in (i for i, word in enumerate(known) if word.startswith(SIGNS)):
+            start = max(0, at - sign - BETWEEN)
+            near = words[start : at - sign + len(known) + BETWEEN]
+            same = [b for b in SequenceMatcher(None, known, near, autojunk=False).get_matching_blocks() if b.size]
+            if sum(b.size for b in same) < WORDING * len(known):
+                continue
+            first, end = same[0].b, same[-1].b + same[-1].size
+            found = {i for b in same for i in range(b.b, b.b + b.size)}
+            kept = {i for b in same for i in range(b.a, b.a + b.size)}
+            inserted = [near[i] for i in range(first, end) if i not in found]
+            missing = [word for i, word in enumerate(known) if i not in kept]
+            if len(inserted) <= BETWEEN and (best is None or len(missing) + len(inserted) < best[0]):
+                best = len(missing) + len(inserted), start + first, start + end, " ".join(missing), " ".join(inserted)
+        return best and best[1:]
 
     def found_in(self, text: str) -> Iterator[dict]:
         """The notices of a text in order; of those that overlap, the one that differs least, then the longest."""
@@ -97,22 +102,20 @@ class Notices:
             if not word.startswith(SIGNS):
                 continue
             # Every notice holds a sign, so what stands a notice's length around it is enough.
-            start = max(0, at - self.reach)
-            stretch = words[start : at + self.reach]
-            block = " ".join(stretch).encode()
+            block = " ".join(words[max(0, at - self.reach) : at + self.reach]).encode()
             without = len(self.plain.compress(block))
             saved = [without - len(helped.compress(block)) for helped in self.helped]
             best = sorted(range(len(saved)), key=lambda i: -saved[i])[:COMPARED]
             for notice in (i for i in best if saved[i] > 0):
-                if compared := self._compared(notice, stretch):
+                if compared := self._compared(notice, words, at):
                     first, end, missing, inserted = compared
-                    until = matches[start + end - 1].end()
+                    until = matches[end - 1].end()
                     version = _VERSION.match(text[until : until + 40])
-                    key = start + first, start + end
+                    key = first, end
                     row = {
                         "license": self.names[notice],
                         "version": version[1] if version else None,
-                        "start": matches[start + first].start(),
+                        "start": matches[first].start(),
                         "end": until,
                         "saved": saved[notice],
                         "missing": missing,

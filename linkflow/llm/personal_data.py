@@ -208,7 +208,7 @@ def fit(docs: DataFrame, text: str = "text", sample_spans: int = SAMPLE_SPANS) -
     if wrong.isEmpty():
         return None
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample.unionByName(wrong).coalesce(1))
-    fitted = GBTClassifier(maxIter=8, maxDepth=4, maxBins=32, stepSize=0.5, seed=11).fit(vectors)
+    fitted = GBTClassifier(maxIter=8, maxDepth=4, maxBins=32, minInstancesPerNode=5, stepSize=0.5, seed=11).fit(vectors)
     model = SpanModel([(float(w), _nodes(t.rootNode())) for w, t in zip(fitted.treeWeights, fitted._java_obj.trees(), strict=True)], {})
     # The lowest score from which on up enough of the sample is confirmed.
     downwards = Window.partitionBy("kind").orderBy(F.desc("score"))
