@@ -266,7 +266,7 @@ def redact(docs: DataFrame, model: SpanModel | None, text: str = "text") -> Data
     Overlapping spans become one, named after the first.  Texts without personal
     data stay as they are, null ones included, and so do all other columns.
     """
-    source = F.col(text)
+    source = F.col("_text")
     start = _struct(end=F.lit(0), parts=F.array().cast("array<string>"))
 
     def step(done: Column, span: Column) -> Column:
@@ -276,5 +276,6 @@ def redact(docs: DataFrame, model: SpanModel | None, text: str = "text") -> Data
         return F.when(span["start"] >= done["end"], _struct(end=span["end"], parts=parts)).otherwise(longer)
 
     finish = lambda done: F.concat(F.array_join(done["parts"], ""), F.substr(source, done["end"] + 1))
-    found = find(docs.select(*docs.columns), model, text)
-    return found.withColumn(text, F.when(F.size("spans") > 0, F.aggregate("spans", start, step, finish)).otherwise(source)).select(*docs.columns)
+    found = find(docs.select(F.struct(*docs.columns).alias("_row"), F.col(text).alias("_text")), model, "_text")
+    clean = F.when(F.size("spans") > 0, F.aggregate("spans", start, step, finish)).otherwise(source)
+    return found.select(*(clean.alias(name) if name == text else F.col("_row")[name].alias(name) for name in docs.columns))
