@@ -72,6 +72,18 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def _only_complete(text: Column) -> Column:
+    """``text`` if it is one JSON value and nothing else, or a text that is no JSON in its place.
+
+    Spark's parser stops at the end of the first object.  Something behind a
+    closing brace is rare in flat messages, and only then is the text parsed
+    once more, as the only element of an array.
+    """
+    numbers = F.regexp_replace(text, r"([:,\[]\s*)-?(?:NaN|Infinity|INF)\b", "$10")
+    alone = F.json_array_length(F.concat(F.lit("["), numbers, F.lit("]"))) == 1
+    return F.when(text.isNull() | ~text.rlike(r"\}\s*\S") | F.coalesce(alone, F.lit(False)), text).otherwise("?")
+
+
 def decode_fields(
     text: Column, schema: T.StructType = schemas.POSITION
 ) -> tuple[Column, Column]:
@@ -89,7 +101,7 @@ def decode_fields(
         for f in schema.fields
     ]
     parse_schema = T.StructType(read_fields + [T.StructField(CORRUPT, T.StringType())])
-    parsed = F.from_json(text, parse_schema, _JSON_READ)
+    parsed = F.from_json(_only_complete(text), parse_schema, _JSON_READ)
     fixed = []
     flags = [parsed[CORRUPT].isNotNull()]
     for field in schema.fields:
@@ -134,12 +146,12 @@ def decode_messages(
 
 
 def top_level_text(text: Column, key: str) -> Column:
-    """The value of a top-level key of a complete JSON object, as text; else null.
+    """The string value of a top-level key of a complete JSON object; else null.
 
     Only that key is parsed, so unknown fields never cause a failure.
     """
     parse_schema = T.StructType(
         [T.StructField(key, T.StringType()), T.StructField(CORRUPT, T.StringType())]
     )
-    parsed = F.from_json(text, parse_schema, _JSON_READ)
-    return F.when(parsed[CORRUPT].isNull(), parsed[key])
+    parsed = F.from_json(_only_complete(text), parse_schema, _JSON_READ)
+    return F.when(parsed[CORRUPT].isNull() & text.rlike(rf'"{key}"\s*:\s*"'), parsed[key])

@@ -23,11 +23,6 @@ FEED_ANCHOR_WIDTH = 5
 FEED_SHARE_PERCENT = 10
 
 
-def drop_index(df: DataFrame, index_col: str = "_c0") -> DataFrame:
-    """Remove a log's unnamed index column, if present."""
-    return df.drop(index_col) if index_col in df.columns else df
-
-
 def is_moving(v: Column) -> Column:
     """Speed strictly above zero; null and NaN are not (Spark orders NaN above all)."""
     return v.isNotNull() & ~F.isnan(v) & (v > 0)

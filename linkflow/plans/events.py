@@ -9,7 +9,9 @@ exercised on a table every deployment has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkflow.functions.slots import has_slot, slot_start, slot_time
@@ -26,15 +28,26 @@ WEEK_HI = "2024-01-15 00:00:00"
 LINK_BUCKETS = 8
 
 
-def events_trajectories(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _instant(text: str, seconds: int = 0) -> Column:
+    """A zone-less instant, as the events have them."""
+    moment = dt.datetime.fromisoformat(text) + dt.timedelta(seconds=seconds)
+    return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
+
+
+def events_trajectories(
+    spark: SparkSession, tables_dir: str, lo: str | None = None, hi: str | None = None
+) -> DataFrame:
     """One trajectory row per event.
 
     ``t`` counts whole seconds (rounded down) from the timeline start to the
     event's wall-clock time; both are zone-less, so the difference needs no
-    session time zone.
+    session time zone.  With ``lo`` and ``hi``, events are left out whose hour
+    slot can't start in that range; these bounds reach the scan.
     """
     pin_utc(spark)
     ev = read_table(spark, tables_dir, "events")
+    if lo is not None and hi is not None:
+        ev = ev.where((F.col("ts") > _instant(lo)) & (F.col("ts") < _instant(hi, HOUR_SLOT + 1)))
     start = F.lit(EVENTS_ANCHOR).cast("timestamp_ntz")
     micros = F.timestamp_diff("MICROSECOND", start, F.col("ts"))
     k = F.get_json_object("props", "$.k").try_cast("int")
@@ -52,8 +65,10 @@ def events_trajectories(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _slotted_moving(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = prepare.moving(events_trajectories(spark, tables_dir))
+def _slotted_moving(
+    spark: SparkSession, tables_dir: str, lo: str | None = None, hi: str | None = None
+) -> DataFrame:
+    rows = prepare.moving(events_trajectories(spark, tables_dir, lo, hi))
     t = F.col("t")
     return (
         rows.where(has_slot(t))
@@ -62,16 +77,18 @@ def _slotted_moving(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def events_link_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hour-slot link statistics over moving event positions."""
-    return metrics.link_stats(_slotted_moving(spark, tables_dir))
+def events_link_stats(
+    spark: SparkSession, tables_dir: str, lo: str | None = None, hi: str | None = None
+) -> DataFrame:
+    """Hour-slot link statistics over moving event positions; events without a user count too."""
+    return metrics.link_stats(_slotted_moving(spark, tables_dir, lo, hi).fillna("", "name"))
 
 
 def events_highest_speed(
     spark: SparkSession, tables_dir: str, lo: str = WEEK_LO, hi: str = WEEK_HI
 ) -> DataFrame:
     """The fastest hour-slot statistic strictly inside the week."""
-    stats = in_open_range(events_link_stats(spark, tables_dir), lo, hi)
+    stats = in_open_range(events_link_stats(spark, tables_dir, lo, hi), lo, hi)
     return ranking.highest_speed(stats, 1)
 
 
@@ -79,7 +96,7 @@ def events_least_traffic(
     spark: SparkSession, tables_dir: str, lo: str = WEEK_LO, hi: str = WEEK_HI
 ) -> DataFrame:
     """The hour-slot statistic with the fewest reports strictly inside the week."""
-    stats = in_open_range(events_link_stats(spark, tables_dir), lo, hi)
+    stats = in_open_range(events_link_stats(spark, tables_dir, lo, hi), lo, hi)
     return ranking.least_traffic(stats, 1)
 
 
@@ -87,7 +104,7 @@ def events_longest_routes(
     spark: SparkSession, tables_dir: str, lo: str = WEEK_LO, hi: str = WEEK_HI, k: int = 10
 ) -> DataFrame:
     """The k users touching the most distinct event-type buckets in the half-open week."""
-    rows = in_half_open_range(_slotted_moving(spark, tables_dir), lo, hi)
+    rows = in_half_open_range(_slotted_moving(spark, tables_dir, lo, hi), lo, hi)
     return ranking.longest_routes(metrics.route_lengths(rows), k)
 
 
@@ -117,7 +134,7 @@ _EV_SLOTTED = (
     f"FROM ({_EVENTS}) WHERE t > 0 AND v > 0 AND NOT isnan(v)"
 )
 _EV_STATS = (
-    f"SELECT time, link, avg(v) AS vspeed, count(name) AS vcount FROM ({_EV_SLOTTED}) GROUP BY time, link"
+    f"SELECT time, link, avg(v) AS vspeed, count(*) AS vcount FROM ({_EV_SLOTTED}) GROUP BY time, link"
 )
 _WEEK = (
     "time > TIMESTAMPTZ '2024-01-08 00:00:00+00' AND time < TIMESTAMPTZ '2024-01-15 00:00:00+00'"

@@ -4,8 +4,8 @@ The feed reads the simulator's CSV (columns bound by header name), keeps the
 reports it sends (moving, in a slot, slot within the first tenth of the
 timeline), encodes each as one keyless JSON message stamped with its slot
 time and publishes them slot by slot in ascending order.  Ordering is kept by
-publishing time-ordered chunks one after another; within a chunk Spark writes
-in parallel.
+publishing time-ordered chunks one after another; a chunk is written in
+parallel, each file in order of time.
 """
 
 from __future__ import annotations
@@ -19,9 +19,11 @@ from linkflow.plans.trajectories import FEED_ANCHOR, SLOT_SECONDS
 from linkflow.session import pin_utc, work_folder
 from linkflow.sources import topic
 from linkflow.sources.trajectories import read_trajectories
-from linkflow.streaming.replay import DEFAULT_CHUNKS, replay_in_order, stage_in_chunks
+from linkflow.streaming.replay import replay_in_order, stage_in_chunks
 
 FEED_TOPIC = "vehicle_feed"
+#: Seconds of event time that are published at a time.
+FEED_INTERVAL = 300
 
 
 def publish_feed(
@@ -32,16 +34,17 @@ def publish_feed(
     anchor: str = FEED_ANCHOR,
     width: int = SLOT_SECONDS,
     percent: float = prepare.FEED_SHARE_PERCENT,
-    chunks: int = DEFAULT_CHUNKS,
+    interval: int = FEED_INTERVAL,
 ) -> None:
     """Publish one message per sent report of the CSV, in ascending slot order."""
     pin_utc(spark)
     rows = read_trajectories(spark, csv_path)
     sent = prepare.feed_rows(rows, anchor, width, percent)
     messages = sent.select("time", codec.encode_messages(sent).alias("value"))
-    staged, ids = stage_in_chunks(spark, messages, "time", chunks)
+    topic.create(spark, location)
+    staged, ids = stage_in_chunks(spark, messages, "time", interval)
     replay_in_order(
-        staged, ids, lambda chunk: topic.publish(chunk.select("value"), location, topic_name)
+        staged, ids, lambda chunk: topic.publish(chunk, location, topic_name, order_col="time")
     )
 
 

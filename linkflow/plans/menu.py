@@ -10,11 +10,14 @@ Requests that cannot be read are set aside with their id, not failed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkflow.functions.typed_text import is_integer, long_value, time_on_day, trimmed
 from linkflow.operators import metrics, ranking
+from linkflow.operators.ranges import in_half_open_range
 from linkflow.operators.range_join import join_time_ranges
 from linkflow.plans.archive import archive_positions
 from linkflow.session import checkpoint_root, pin_utc
@@ -97,7 +100,11 @@ def answer_menu_requests(spark: SparkSession, tables_dir: str, day: str = QUERY_
     valid = parsed.where(
         F.col("query").isNotNull() & F.col("lo").isNotNull() & F.col("hi").isNotNull()
     )
-    positions = archive_positions(spark, tables_dir)
+    # All bounds lie on the day, so nothing else is read.
+    next_day = (dt.date.fromisoformat(day) + dt.timedelta(days=1)).isoformat()
+    positions = in_half_open_range(
+        archive_positions(spark, tables_dir), f"{day} 00:00:00", f"{next_day} 00:00:00"
+    )
 
     stats = metrics.link_stats(positions)
     stat_requests = valid.where(F.col("query").isin(LEAST_TRAFFIC, HIGHEST_SPEED))
@@ -114,7 +121,7 @@ def answer_menu_requests(spark: SparkSession, tables_dir: str, day: str = QUERY_
 
     route_requests = valid.where(F.col("query") == LONGEST_ROUTES)
     covered = join_time_ranges(
-        positions.select("time", "name", "link"), route_requests, include_lo=True
+        positions.select("time", "name", "link").distinct(), route_requests, include_lo=True
     )
     per_vehicle = covered.groupBy("request_id", "query", "name").agg(
         F.count_distinct("link").alias("max_distance")

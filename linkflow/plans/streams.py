@@ -30,7 +30,6 @@ from linkflow.sources.tables import read_table
 from linkflow.streaming import queries
 from linkflow.streaming.replay import (
     CHUNK,
-    DEFAULT_CHUNKS,
     append_to_folder,
     chunked,
     replay_in_order,
@@ -40,13 +39,17 @@ from linkflow.streaming.replay import (
 FEED_TOPIC = "vehicle_feed"
 FEED_PATTERN = "vehicle_feed.*"
 DELAY_SECONDS = 5
+#: Seconds of arrival time that a trigger takes when a topic is replayed.
+TOPIC_INTERVAL = 120
+#: Seconds of event time that a trigger takes when the archive is replayed.
+ARCHIVE_INTERVAL = 7200
 
 
-def staged_topic(spark: SparkSession, tables_dir: str, chunks: int = DEFAULT_CHUNKS):
+def staged_topic(spark: SparkSession, tables_dir: str, interval: int = TOPIC_INTERVAL):
     """The stored topic records staged in arrival-ordered chunks."""
     pin_utc(spark)
     records = read_table(spark, tables_dir, "position_messages")
-    return stage_in_chunks(spark, records, "msg_ts", chunks)
+    return stage_in_chunks(spark, records, "msg_ts", interval)
 
 
 def run_over_replay(
@@ -64,6 +67,8 @@ def run_over_replay(
     progress for a later call.
     """
     write = append_to_folder(input_folder)
+    if not chunk_ids:  # the query still needs a folder to read
+        write(staged.drop(CHUNK).limit(0))
     replay_in_order(staged, chunk_ids, write, first=first, last=first)
     running = start()
 
@@ -88,10 +93,10 @@ def _records(spark: SparkSession, folder: str, mode: str, topics: str) -> DataFr
 
 
 def ingest_positions(
-    spark: SparkSession, tables_dir: str, chunks: int = DEFAULT_CHUNKS, topic_name: str = FEED_TOPIC
+    spark: SparkSession, tables_dir: str, interval: int = TOPIC_INTERVAL, topic_name: str = FEED_TOPIC
 ) -> DataFrame:
     """Archive every record of the feed topic, decoded; return the archive."""
-    staged, ids = staged_topic(spark, tables_dir, chunks)
+    staged, ids = staged_topic(spark, tables_dir, interval)
     folder, checkpoint = work_folder(spark, "topic"), work_folder(spark, "checkpoint")
     archive = position_archive(work_folder(spark, "archive"))
     rejects = PartitionedStore(work_folder(spark, "rejects"), schemas.REJECTED_RECORD)
@@ -105,10 +110,10 @@ def ingest_positions(
 
 
 def ingest_by_pattern(
-    spark: SparkSession, tables_dir: str, chunks: int = DEFAULT_CHUNKS, pattern: str = FEED_PATTERN
+    spark: SparkSession, tables_dir: str, interval: int = TOPIC_INTERVAL, pattern: str = FEED_PATTERN
 ) -> DataFrame:
     """Archive every record of every topic matching ``pattern``, with its topic."""
-    staged, ids = staged_topic(spark, tables_dir, chunks)
+    staged, ids = staged_topic(spark, tables_dir, interval)
     folder, checkpoint = work_folder(spark, "topic"), work_folder(spark, "checkpoint")
     archive = PartitionedStore(work_folder(spark, "archive"), schemas.TOPIC_POSITION)
     run_over_replay(
@@ -121,10 +126,10 @@ def ingest_by_pattern(
 
 
 def finalized_link_stats(
-    spark: SparkSession, tables_dir: str, chunks: int = DEFAULT_CHUNKS, topic_name: str = FEED_TOPIC
+    spark: SparkSession, tables_dir: str, interval: int = TOPIC_INTERVAL, topic_name: str = FEED_TOPIC
 ) -> DataFrame:
     """Watermarked append-mode statistics of the feed topic, each group written once."""
-    staged, ids = staged_topic(spark, tables_dir, chunks)
+    staged, ids = staged_topic(spark, tables_dir, interval)
     folder, checkpoint = work_folder(spark, "topic"), work_folder(spark, "checkpoint")
     store = link_stats_store(work_folder(spark, "stats"))
     run_over_replay(
@@ -137,10 +142,10 @@ def finalized_link_stats(
 
 
 def running_link_stats(
-    spark: SparkSession, tables_dir: str, chunks: int = DEFAULT_CHUNKS, topic_name: str = FEED_TOPIC
+    spark: SparkSession, tables_dir: str, interval: int = TOPIC_INTERVAL, topic_name: str = FEED_TOPIC
 ) -> DataFrame:
     """Complete-mode statistics of the feed topic, printed after every trigger; the final table."""
-    staged, ids = staged_topic(spark, tables_dir, chunks)
+    staged, ids = staged_topic(spark, tables_dir, interval)
     folder, checkpoint = work_folder(spark, "topic"), work_folder(spark, "checkpoint")
     output = work_folder(spark, "running")
     run_over_replay(
@@ -154,14 +159,14 @@ def running_link_stats(
 
 
 def stream_archive_and_stats(
-    spark: SparkSession, tables_dir: str, chunks: int = DEFAULT_CHUNKS, topic_name: str = FEED_TOPIC
+    spark: SparkSession, tables_dir: str, interval: int = TOPIC_INTERVAL, topic_name: str = FEED_TOPIC
 ) -> DataFrame:
     """Archive and finalized statistics as two concurrent queries on one topic.
 
     Both queries read the topic independently and keep their own checkpoints,
     so either recovers on its own.  Returns the finalized statistics.
     """
-    staged, ids = staged_topic(spark, tables_dir, chunks)
+    staged, ids = staged_topic(spark, tables_dir, interval)
     folder = work_folder(spark, "topic")
     archive = position_archive(work_folder(spark, "archive"))
     store = link_stats_store(work_folder(spark, "stats"))
@@ -183,7 +188,7 @@ def stream_archive_and_stats(
 def late_rows(
     spark: SparkSession,
     tables_dir: str,
-    chunks: int = DEFAULT_CHUNKS,
+    interval: int = TOPIC_INTERVAL,
     topic_name: str = FEED_TOPIC,
     delay_seconds: int = DELAY_SECONDS,
 ) -> DataFrame:
@@ -191,14 +196,14 @@ def late_rows(
 
     Batches are the arrival-ordered chunks of the replay.  A batch drops rows
     whose time is at or before the watermark left by the previous batches:
-    the largest event time seen so far minus the delay.  Per-chunk maxima (at
-    most ``chunks`` rows) are combined with a running max and broadcast back.
+    the largest event time seen so far minus the delay.  Per-chunk maxima
+    (a row for each interval) are combined with a running max and broadcast back.
     Only the ``time`` key is parsed for every record; the few late records are
     then decoded in full.
     """
     pin_utc(spark)
     stored = read_table(spark, tables_dir, "position_messages")
-    records = chunked(stored, "msg_ts", chunks).where(F.col("topic") == topic_name)
+    records = chunked(stored, "msg_ts", interval).where(F.col("topic") == topic_name)
     times = codec.decode_messages(
         records, "value", keep=queries.RECORD_KEY + [CHUNK, "value"], schema=schemas.EVENT_TIME
     )
@@ -220,16 +225,16 @@ def late_rows(
     )
 
 
-def staged_archive(spark: SparkSession, tables_dir: str, chunks: int = DEFAULT_CHUNKS):
+def staged_archive(spark: SparkSession, tables_dir: str, interval: int = ARCHIVE_INTERVAL):
     """Archived positions (without the store id) staged in event-time chunks, null times last."""
     pin_utc(spark)
     positions = read_table(spark, tables_dir, "archived_positions").select(*schemas.POSITION_FIELDS)
-    return stage_in_chunks(spark, positions, "time", chunks)
+    return stage_in_chunks(spark, positions, "time", interval)
 
 
-def backfill(spark: SparkSession, tables_dir: str, chunks: int = DEFAULT_CHUNKS) -> DataFrame:
+def backfill(spark: SparkSession, tables_dir: str, interval: int = ARCHIVE_INTERVAL) -> DataFrame:
     """Replay the archive as a stream in ascending time order; return what the stream delivered."""
-    staged, ids = staged_archive(spark, tables_dir, chunks)
+    staged, ids = staged_archive(spark, tables_dir, interval)
     folder, checkpoint, output = (
         work_folder(spark, "backfill"), work_folder(spark, "checkpoint"), work_folder(spark, "replayed")
     )
@@ -246,9 +251,9 @@ def backfill(spark: SparkSession, tables_dir: str, chunks: int = DEFAULT_CHUNKS)
     return spark.read.schema(schemas.POSITION).parquet(output)
 
 
-def backfill_running_stats(spark: SparkSession, tables_dir: str, chunks: int = DEFAULT_CHUNKS) -> DataFrame:
+def backfill_running_stats(spark: SparkSession, tables_dir: str, interval: int = ARCHIVE_INTERVAL) -> DataFrame:
     """Complete-mode statistics over the archive replayed in time order; the final table."""
-    staged, ids = staged_archive(spark, tables_dir, chunks)
+    staged, ids = staged_archive(spark, tables_dir, interval)
     folder, checkpoint, output = (
         work_folder(spark, "backfill"), work_folder(spark, "checkpoint"), work_folder(spark, "running")
     )

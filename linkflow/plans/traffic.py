@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkflow import schemas
+from linkflow.functions.links import link_name
 from linkflow.operators.ranges import in_open_range
 from linkflow.operators.ranking import has_speed, top_k
 from linkflow.plans.archive import PEAK_HI, PEAK_LO, archive_positions
@@ -25,6 +26,11 @@ from linkflow.plans.archive import PEAK_HI, PEAK_LO, archive_positions
 CRAWL_SPEED = 5.0
 
 
+def _positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive with padded and upper-case spellings of a link taken as that link."""
+    return archive_positions(spark, tables_dir).withColumn("link", link_name(F.col("link")))
+
+
 def link_totals(
     spark: SparkSession, tables_dir: str, lo: str = PEAK_LO, hi: str = PEAK_HI
 ) -> DataFrame:
@@ -33,7 +39,7 @@ def link_totals(
     ``mean_speed`` averages every non-null speed of the range (weighted by
     reports, not an average of slot averages).
     """
-    rows = in_open_range(archive_positions(spark, tables_dir), lo, hi)
+    rows = in_open_range(_positions(spark, tables_dir), lo, hi)
     per_slot = rows.groupBy("time", "link").agg(
         F.count("name").alias("reports"),
         F.sum("v").alias("speed_sum"),
@@ -66,7 +72,7 @@ def congested_links(
 
     Slots without a usable mean speed (null or NaN) are not counted.
     """
-    rows = in_open_range(archive_positions(spark, tables_dir), lo, hi)
+    rows = in_open_range(_positions(spark, tables_dir), lo, hi)
     per_slot = rows.groupBy("time", "link").agg(F.avg("v").alias("vspeed"))
     measured = per_slot.where(has_speed(F.col("vspeed")))
     per_link = measured.groupBy("link").agg(
@@ -79,7 +85,7 @@ def congested_links(
 
 def vehicle_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vehicle over the whole archive: first and last slot time, reports, distinct links, mean speed."""
-    rows = archive_positions(spark, tables_dir)
+    rows = _positions(spark, tables_dir)
     # Per (vehicle, link) first, then per vehicle: the distinct-link count is a
     # plain count of second-level rows and no row is expanded.
     per_link = rows.groupBy("name", "link").agg(
@@ -105,7 +111,7 @@ def link_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     does not depend on the session time zone.  Reports without a time are left
     out.
     """
-    rows = archive_positions(spark, tables_dir).where(F.col("time").isNotNull())
+    rows = _positions(spark, tables_dir).where(F.col("time").isNotNull())
     hour = F.floor(F.pmod(F.unix_seconds("time"), F.lit(86_400)) / 3600).cast("int")
     return rows.groupBy("link", hour.alias("hour")).agg(
         F.count("name").alias("reports"),
@@ -114,8 +120,11 @@ def link_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Position documents stored more than once (equal in every field but the store id)."""
-    rows = archive_positions(spark, tables_dir)
+    """Position documents stored more than once (equal in every field but the store id).
+
+    Documents without any field, which malformed messages leave, are no copies.
+    """
+    rows = archive_positions(spark, tables_dir).dropna("all")
     return (
         rows.groupBy(*schemas.POSITION_FIELDS)
         .agg(F.count(F.lit(1)).alias("copies"))
@@ -127,29 +136,31 @@ def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 _PEAK = (
     "time > TIMESTAMPTZ '2024-06-26 08:45:00+00' AND time < TIMESTAMPTZ '2024-06-26 11:30:00+00'"
 )
+_POSITIONS = "(SELECT * REPLACE (lower(trim(link)) AS link) FROM archived_positions)"
 LINK_TOTALS_SQL = (
     "SELECT link, count(*) AS slots, sum(reports) AS reports, sum(speed_sum) / sum(speeds) AS mean_speed "
     "FROM (SELECT time, link, count(name) AS reports, sum(v) AS speed_sum, count(v) AS speeds "
-    f"FROM archived_positions WHERE {_PEAK} GROUP BY time, link) GROUP BY link"
+    f"FROM {_POSITIONS} WHERE {_PEAK} GROUP BY time, link) GROUP BY link"
 )
 LEAST_USED_LINKS_SQL = f"SELECT * FROM ({LINK_TOTALS_SQL}) ORDER BY reports, link NULLS LAST LIMIT 10"
 CONGESTED_LINKS_SQL = (
     "SELECT link, count(*) AS slots, count(CASE WHEN vspeed < 5.0 THEN 1 END) AS crawl_slots, "
     "count(CASE WHEN vspeed < 5.0 THEN 1 END) / count(*) AS crawl_share "
-    f"FROM (SELECT time, link, avg(v) AS vspeed FROM archived_positions WHERE {_PEAK} GROUP BY time, link) "
+    f"FROM (SELECT time, link, avg(v) AS vspeed FROM {_POSITIONS} WHERE {_PEAK} GROUP BY time, link) "
     "WHERE vspeed IS NOT NULL AND NOT isnan(vspeed) GROUP BY link "
     "ORDER BY crawl_share DESC, slots DESC, link NULLS LAST LIMIT 10"
 )
 VEHICLE_SUMMARIES_SQL = (
     "SELECT name, min(time) AS first_time, max(time) AS last_time, count(*) AS reports, "
-    "count(DISTINCT link) AS links, avg(v) AS mean_speed FROM archived_positions GROUP BY name"
+    f"count(DISTINCT link) AS links, avg(v) AS mean_speed FROM {_POSITIONS} GROUP BY name"
 )
 DUPLICATE_DOCUMENTS_SQL = (
     "SELECT time, link, name, dn, orig, dest, t, x, s, v, count(*) AS copies FROM archived_positions "
+    "WHERE coalesce(CAST(time AS VARCHAR), link, name, CAST(dn AS VARCHAR), orig, dest, t, CAST(x AS VARCHAR), CAST(s AS VARCHAR), CAST(v AS VARCHAR)) IS NOT NULL "
     "GROUP BY time, link, name, dn, orig, dest, t, x, s, v HAVING count(*) > 1"
 )
 LINK_SPEED_PROFILE_SQL = (
     "SELECT link, CAST(floor((epoch(time)::BIGINT % 86400) / 3600) AS INTEGER) AS hour, "
-    "count(name) AS reports, avg(v) AS mean_speed FROM archived_positions "
+    f"count(name) AS reports, avg(v) AS mean_speed FROM {_POSITIONS} "
     "WHERE time IS NOT NULL GROUP BY 1, 2"
 )

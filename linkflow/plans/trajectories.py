@@ -9,7 +9,10 @@ topic or store in between, and expose each preparation step on its own.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkflow import schemas
 from linkflow.functions import codec
@@ -71,6 +74,14 @@ def sent_rows(
     return prepare.feed_rows(trajectories(spark, tables_dir), anchor, width)
 
 
+def sent_rows_between(spark: SparkSession, tables_dir: str, lo: str, hi: str) -> DataFrame:
+    """The sent rows whose slot can start in [lo, hi]; these bounds on ``t`` reach the scan."""
+    start = dt.datetime.fromisoformat(FEED_ANCHOR)
+    first, last = ((dt.datetime.fromisoformat(x) - start).total_seconds() for x in (lo, hi))
+    rows = sent_rows(spark, tables_dir)
+    return rows.where((F.col("t") > first) & (F.col("t") <= last + SLOT_SECONDS))
+
+
 def trajectory_link_stats(
     spark: SparkSession, tables_dir: str, anchor: str = FEED_ANCHOR, width: int = SLOT_SECONDS
 ) -> DataFrame:
@@ -89,7 +100,7 @@ def trajectory_highest_speed(
     spark: SparkSession, tables_dir: str, lo: str = FEED_LO, hi: str = FEED_HI
 ) -> DataFrame:
     """The fastest (time, link) statistic strictly inside (lo, hi)."""
-    stats = in_open_range(trajectory_link_stats(spark, tables_dir), lo, hi)
+    stats = in_open_range(metrics.link_stats(sent_rows_between(spark, tables_dir, lo, hi)), lo, hi)
     return ranking.highest_speed(stats, 1)
 
 
@@ -97,7 +108,7 @@ def trajectory_least_traffic(
     spark: SparkSession, tables_dir: str, lo: str = FEED_LO, hi: str = FEED_HI
 ) -> DataFrame:
     """The (time, link) statistic with the fewest reports strictly inside (lo, hi)."""
-    stats = in_open_range(trajectory_link_stats(spark, tables_dir), lo, hi)
+    stats = in_open_range(metrics.link_stats(sent_rows_between(spark, tables_dir, lo, hi)), lo, hi)
     return ranking.least_traffic(stats, 1)
 
 
@@ -105,7 +116,7 @@ def trajectory_longest_routes(
     spark: SparkSession, tables_dir: str, lo: str = FEED_LO, hi: str = FEED_HI, k: int = 10
 ) -> DataFrame:
     """The k vehicles with the most distinct links among sent rows in [lo, hi)."""
-    rows = in_half_open_range(sent_rows(spark, tables_dir), lo, hi)
+    rows = in_half_open_range(sent_rows_between(spark, tables_dir, lo, hi), lo, hi)
     return ranking.longest_routes(metrics.route_lengths(rows), k)
 
 

@@ -11,18 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkflow.functions.links import link_name
 from linkflow.plans.trajectories import trajectories
 
 ORIGIN_MARKER = "at_origin"
 ARRIVAL_MARKER = "arrived"
 
 
-def _marker(link: Column) -> Column:
-    return F.lower(F.trim(link))
-
-
 def is_road_link(link: Column) -> Column:
-    return link.isNotNull() & ~_marker(link).isin(ORIGIN_MARKER, ARRIVAL_MARKER)
+    return link.isNotNull() & ~link_name(link).isin(ORIGIN_MARKER, ARRIVAL_MARKER)
 
 
 def trip_times(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,14 +29,14 @@ def trip_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``t`` of an arrival row (null while the trip is running), ``links`` the
     distinct road links reported.  Null names form one group.
     """
-    log = trajectories(spark, tables_dir)
+    log = trajectories(spark, tables_dir).withColumn("link", link_name(F.col("link")))
     # First per (vehicle, link), then per vehicle: each link of a vehicle is one
     # row after the first level, so the distinct-link count needs no expansion.
     per_link = log.groupBy("name", "link").agg(
         F.min("orig").alias("orig"), F.min("dest").alias("dest"), F.min("t").alias("first_t")
     )
     road = is_road_link(F.col("link"))
-    arrival = _marker(F.col("link")) == ARRIVAL_MARKER
+    arrival = link_name(F.col("link")) == ARRIVAL_MARKER
     per_vehicle = per_link.groupBy("name").agg(
         F.min("orig").alias("orig"),
         F.min("dest").alias("dest"),
@@ -70,7 +67,7 @@ TRIP_TIMES_SQL = (
     "SELECT name, min(orig) AS orig, min(dest) AS dest, "
     f"min(CASE WHEN {_ROAD} THEN t END) AS depart_t, "
     "min(CASE WHEN lower(trim(link)) = 'arrived' THEN t END) AS arrive_t, "
-    f"count(DISTINCT CASE WHEN {_ROAD} THEN link END) AS links "
+    f"count(DISTINCT CASE WHEN {_ROAD} THEN lower(trim(link)) END) AS links "
     "FROM trajectories GROUP BY name)"
 )
 OD_TRAVEL_TIMES_SQL = (

@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,13 +105,37 @@ def read_records(
     return df.where(subscription_filter(mode, topics)).select(*RECORD_COLUMNS)
 
 
-def publish(values: DataFrame, location: TopicLocation, topic: str) -> None:
+def create(spark: SparkSession, location: TopicLocation) -> None:
+    """Make sure that a file topic can be read before anything is published; Kafka needs nothing."""
+    if not location.is_kafka:
+        append_records(spark.createDataFrame([], schemas.TOPIC_RECORD), location)
+
+
+def _next_offset(spark: SparkSession, location: TopicLocation) -> int:
+    """An offset above all that a file topic has given out."""
+    try:
+        records = spark.read.schema(schemas.TOPIC_RECORD).format(location.fmt).load(location.address)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    last = records.agg(F.max("msg_offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
+def publish(
+    values: DataFrame, location: TopicLocation, topic: str, order_col: str | None = None
+) -> None:
     """Send every row's ``value`` as one keyless record of ``topic``.
 
-    Kafka assigns partitions and offsets itself and its writer flushes and
-    checks delivery.  A file topic numbers records by Spark partition and a
-    unique increasing id.
+    With ``order_col``, each partition's records are sent in its order.  Kafka
+    assigns partitions and offsets itself and its writer flushes and checks
+    delivery.  A file topic numbers records by Spark partition and an increasing
+    id that goes on from the publish before, so topic, partition and offset
+    identify a record.
     """
+    if order_col:
+        values = values.sortWithinPartitions(order_col)
     if location.is_kafka:
         (
             values.select(F.col("value").cast("binary").alias("value"))
@@ -121,11 +146,12 @@ def publish(values: DataFrame, location: TopicLocation, topic: str) -> None:
             .save()
         )
         return
+    first = _next_offset(values.sparkSession, location)
     (
         values.select(
             F.lit(topic).alias("topic"),
             F.spark_partition_id().alias("msg_partition"),
-            F.monotonically_increasing_id().alias("msg_offset"),
+            (F.monotonically_increasing_id() + F.lit(first).cast("bigint")).alias("msg_offset"),
             F.current_timestamp().alias("msg_ts"),
             F.col("value").cast("binary").alias("value"),
         )

@@ -1,12 +1,13 @@
 """Replaying stored rows into a stream in order (backfill).
 
 Stored history (topic records in arrival order, archived positions in event
-time order) is cut into a bounded number of chunks at approximate quantiles
-of the ordering column, staged once partitioned by chunk, and appended to a
-stream's input folder one chunk after another.  A chunk never holds rows of a
-later order value than a following chunk; rows with a null order value come
-last.  Each chunk is one Spark job, so the replay is distributed; only the
-chunk boundaries (at most ``chunks`` numbers) pass through the driver.
+time order) is cut at multiples of a fixed time interval, staged once
+partitioned by chunk, and appended to a stream's input folder one chunk after
+another.  A chunk never holds rows of a later time than a following chunk; rows
+without a time come last.  Where a row falls depends on its own time only, so
+the order and partitioning of the stored table change nothing, and a chunk
+doesn't grow with the length of the history.  Only the chunk numbers pass
+through the driver.
 
 A callback after each chunk lets a running query take it as its own trigger
 (``processAllAvailable``), which makes micro-batch boundaries, and with them
@@ -17,57 +18,30 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkflow.session import work_folder
 
 CHUNK = "_chunk"
-DEFAULT_CHUNKS = 12
+#: Chunk of the rows without a time: after all others.
+LAST_CHUNK = 2**62
 
 
-def _order_number(col: Column) -> Column:
-    """A numeric view of the ordering column (timestamps as epoch micros)."""
-    return F.unix_micros(col)
-
-
-def chunk_boundaries(df: DataFrame, order_col: str, chunks: int) -> list[int]:
-    """Approximate quantiles splitting ``df`` into ``chunks`` runs of similar size."""
-    if chunks <= 1:
-        return []
-    fractions = [i / chunks for i in range(1, chunks)]
-    row = df.select(
-        F.percentile_approx(_order_number(F.col(order_col)), fractions, 10_000).alias("q")
-    ).first()
-    values = row["q"] if row and row["q"] else []
-    return sorted({int(v) for v in values if v is not None})
-
-
-def with_chunk(df: DataFrame, order_col: str, boundaries: list[int]) -> DataFrame:
-    """Add the chunk number: rows below the first boundary are chunk 0, and so on."""
-    n = _order_number(F.col(order_col))
-    chunk = F.when(n.isNull(), F.lit(len(boundaries) + 1))
-    for i, b in enumerate(boundaries):
-        chunk = chunk.when(n < F.lit(b), F.lit(i))
-    chunk = chunk.otherwise(F.lit(len(boundaries)))
-    return df.withColumn(CHUNK, chunk.cast("int"))
-
-
-def chunked(df: DataFrame, order_col: str, chunks: int = DEFAULT_CHUNKS) -> DataFrame:
-    """``df`` with its chunk number, computed in the plan without staging anything."""
-    return with_chunk(df, order_col, chunk_boundaries(df, order_col, chunks))
+def chunked(df: DataFrame, order_col: str, interval: int) -> DataFrame:
+    """``df`` with its chunk number: which interval of so many seconds the row's time lies in."""
+    number = F.floor(F.unix_micros(F.col(order_col)) / F.lit(interval * 1_000_000))
+    return df.withColumn(CHUNK, F.coalesce(number, F.lit(LAST_CHUNK)).cast("bigint"))
 
 
 def stage_in_chunks(
-    spark: SparkSession, df: DataFrame, order_col: str, chunks: int = DEFAULT_CHUNKS
+    spark: SparkSession, df: DataFrame, order_col: str, interval: int
 ) -> tuple[DataFrame, list[int]]:
-    """Write ``df`` once, partitioned by chunk; return the staged table and its chunk ids."""
-    boundaries = chunk_boundaries(df, order_col, chunks)
+    """Write ``df`` once, partitioned by chunk; return the staged table and its chunk numbers."""
     folder = work_folder(spark, "staged")
-    with_chunk(df, order_col, boundaries).write.partitionBy(CHUNK).parquet(folder)
-    staged = spark.read.schema(
-        with_chunk(df, order_col, boundaries).schema
-    ).parquet(folder)
+    rows = chunked(df, order_col, interval)
+    rows.write.partitionBy(CHUNK).parquet(folder)
+    staged = spark.read.schema(rows.schema).parquet(folder)
     ids = sorted(r[CHUNK] for r in staged.select(CHUNK).distinct().collect())
     return staged, ids
 

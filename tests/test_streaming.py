@@ -119,20 +119,20 @@ def _feed_decoded(spark, folder):
 
 def test_ingest_archives_every_feed_record(spark):
     folder = tables("sf0.001")
-    got = streams.ingest_positions(spark, folder, chunks=4)
+    got = streams.ingest_positions(spark, folder, interval=240)
     assert _same_multiset(got, _feed_decoded(spark, folder))
 
 
 def test_pattern_ingest_covers_both_feeds(spark):
     folder = tables("sf0.001")
-    got = streams.ingest_by_pattern(spark, folder, chunks=3)
+    got = streams.ingest_by_pattern(spark, folder, interval=240)
     want = messages.decode_messages(spark, folder).drop("msg_partition", "msg_offset")
     assert _same_multiset(got, want)
 
 
 def test_finalized_stats_equal_batch_minus_late_rows(spark):
     folder = tables("sf0.001")
-    late = streams.late_rows(spark, folder, chunks=6)
+    late = streams.late_rows(spark, folder, interval=240)
     kept = (
         messages.decode_messages(spark, folder)
         .where(F.col("topic") == "vehicle_feed")
@@ -142,7 +142,7 @@ def test_finalized_stats_equal_batch_minus_late_rows(spark):
     all_times = messages.decode_messages(spark, folder).where(F.col("topic") == "vehicle_feed")
     final_mark = all_times.agg(F.max("time")).first()[0] - dt.timedelta(seconds=5)
     expected = link_stats(kept).where(F.col("time") <= F.lit(final_mark))
-    got = streams.finalized_link_stats(spark, folder, chunks=6)
+    got = streams.finalized_link_stats(spark, folder, interval=240)
     assert got.count() == expected.count()
     want = expected.select("time", "link", F.col("vcount").alias("want"), F.col("vspeed").alias("want_speed"))
     diff = got.join(want, ["time", "link"], "full_outer").where(
@@ -154,7 +154,7 @@ def test_finalized_stats_equal_batch_minus_late_rows(spark):
 
 def test_late_rows_match_spark_drop_count(spark, tmp_path):
     folder = tables("sf0.001")
-    staged, ids = streams.staged_topic(spark, folder, chunks=6)
+    staged, ids = streams.staged_topic(spark, folder, interval=240)
     topic_folder = str(tmp_path / "topic")
     store_path = str(tmp_path / "stats")
     from linkflow.sources import topic
@@ -170,12 +170,12 @@ def test_late_rows_match_spark_drop_count(spark, tmp_path):
         for p in q.recentProgress
         if p["stateOperators"]
     )
-    assert dropped == streams.late_rows(spark, folder, chunks=6).count()
+    assert dropped == streams.late_rows(spark, folder, interval=240).count()
 
 
 def test_running_stats_equal_batch_stats(spark):
     folder = tables("sf0.001")
-    got = streams.running_link_stats(spark, folder, chunks=3)
+    got = streams.running_link_stats(spark, folder, interval=240)
     want = link_stats(_feed_decoded(spark, folder))
     assert got.count() == want.count()
     assert got.select("time", "link", "vcount").exceptAll(want.select("time", "link", "vcount")).count() == 0
@@ -183,13 +183,13 @@ def test_running_stats_equal_batch_stats(spark):
 
 def test_backfill_delivers_archive_once(spark):
     folder = tables("sf0.001")
-    got = streams.backfill(spark, folder, chunks=4)
+    got = streams.backfill(spark, folder, interval=14_400)
     assert _same_multiset(got, archive.read_archive(spark, folder))
 
 
 def test_backfill_running_stats_equal_link_stats(spark):
     folder = tables("sf0.001")
-    got = streams.backfill_running_stats(spark, folder, chunks=3)
+    got = streams.backfill_running_stats(spark, folder, interval=14_400)
     want = archive.archive_link_stats(spark, folder)
     assert got.count() == want.count()
     assert got.select("time", "link", "vcount").exceptAll(want.select("time", "link", "vcount")).count() == 0
@@ -242,7 +242,7 @@ def test_archive_stream_into_a_connector_store(spark, tmp_path):
     from linkflow.sources.stores import DocumentStore
 
     folder = tables("sf0.001")
-    staged, ids = streams.staged_topic(spark, folder, chunks=2)
+    staged, ids = streams.staged_topic(spark, folder, interval=240)
     topic_folder = str(tmp_path / "topic")
     store = DocumentStore(schemas.POSITION, "json", {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}, str(tmp_path / "docs"))
 
@@ -259,7 +259,7 @@ def test_restart_from_checkpoint_matches_uninterrupted_run(spark, tmp_path):
     from linkflow.sources.stores import link_stats_store, position_archive
 
     folder = tables("sf0.001")
-    staged, ids = streams.staged_topic(spark, folder, chunks=6)
+    staged, ids = streams.staged_topic(spark, folder, interval=240)
 
     def run(name, pieces):
         topic_folder = str(tmp_path / name / "topic")
