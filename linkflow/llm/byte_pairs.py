@@ -10,6 +10,7 @@ itself would give.
 from __future__ import annotations
 
 import base64
+import gc
 import re
 from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
@@ -28,9 +29,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: White space and the visible characters after it; separator controls count as visible.
 STRETCH = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 #: Distinct stretches whose ids a worker keeps before it starts afresh.
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 300_000
 #: Texts that are encoded together.
-ROWS_AT_ONCE = 1000
+ROWS_AT_ONCE = 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -39,8 +40,9 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def replay_merges(pieces: Iterable[bytes], ranks: dict[bytes, int]) -> dict[bytes, tuple[int, ...]]:
+def replay_merges(pieces: Iterable[bytes], ranks: dict[bytes, int], tokens: dict[int, bytes] | None = None) -> dict[bytes, tuple[int, ...]]:
     """The token ids of each distinct piece; the empty piece has none."""
+    tokens = tokens or {rank: token for token, rank in ranks.items()}
     known = {piece: (ranks[piece],) if piece in ranks else () for piece in set(pieces)}
     words = [piece for piece, ids in known.items() if piece and not ids]
     # All words lie in one row of symbols, with a gap (None) after each.
@@ -64,33 +66,40 @@ def replay_merges(pieces: Iterable[bytes], ranks: dict[bytes, int]) -> dict[byte
     queue = list(places)
     heapify(queue)
 
-    def note(rank: int, at: int) -> None:
-        if rank in places:
-            places[rank].append(at)
-        else:
-            places[rank] = [at]
-            heappush(queue, rank)
-
     while queue:
         rank = heappop(queue)
+        merged = tokens[rank]
         held = 0  # places before this one wait: a merge of lower rank came up in their word
-        for at in sorted(places.pop(rank)):
+        waiting = places.pop(rank)
+        waiting.sort()
+        for at in waiting:
             left, right_at = symbols[at], after[at]
-            if left is None or (right := symbols[right_at]) is None or rank_of(merged := left + right) != rank:
+            if left is None or (right := symbols[right_at]) is None or left + right != merged:
                 continue
             if at < held:
-                note(rank, at)
+                if rank not in places:
+                    places[rank] = []
+                    heappush(queue, rank)
+                places[rank].append(at)
                 continue
             symbols[at], symbols[right_at] = merged, None
             follower = after[at] = after[right_at]
-            before[follower] = at
-            previous = before[at]
-            if symbols[follower] is not None and (new := rank_of(merged + symbols[follower])) is not None:
-                note(new, at)
+            before[follower], previous = at, before[at]
+            # Only the two pairs that the new token forms with its neighbours enter the index.
+            if (right := symbols[follower]) is not None and (new := rank_of(merged + right)) is not None:
+                if new in places:
+                    places[new].append(at)
+                else:
+                    places[new] = [at]
+                    heappush(queue, new)
                 if new < rank:
                     held = ends[at]
-            if previous >= 0 and symbols[previous] is not None and (new := rank_of(symbols[previous] + merged)) is not None:
-                note(new, previous)
+            if previous >= 0 and (left := symbols[previous]) is not None and (new := rank_of(left + merged)) is not None:
+                if new in places:
+                    places[new].append(previous)
+                else:
+                    places[new] = [previous]
+                    heappush(queue, new)
                 if new < rank:
                     held = ends[at]
     for word, at in zip(words, starts, strict=True):
@@ -112,12 +121,13 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
+        self.tokens = {rank: token for token, rank in ranks.items()}
         self.pattern = pattern
         self.stretches: dict[str, tuple[int, ...]] = {}
         self.pieces: dict[bytes, tuple[int, ...]] = {}
 
     def __getstate__(self) -> dict:
-        return {"ranks": self.ranks, "pattern": self.pattern, "stretches": {}, "pieces": {}}
+        return self.__dict__ | {"stretches": {}, "pieces": {}}
 
     def encode(self, texts: Iterable[str | None]) -> list[list[int]]:
         cut = [STRETCH.findall(text) if text else [] for text in texts]
@@ -132,7 +142,12 @@ class Encoder:
         fresh = stretches - self.stretches.keys()
         split = regex.compile(self.pattern).findall
         cut = {stretch: [piece.encode() for piece in split(stretch)] for stretch in fresh}
-        self.pieces |= replay_merges({piece for pieces in cut.values() for piece in pieces} - self.pieces.keys(), self.ranks)
+        new = {piece for pieces in cut.values() for piece in pieces} - self.pieces.keys()
+        gc.disable()  # many small objects and no cycles: looking for garbage takes long and finds none
+        try:
+            self.pieces.update(replay_merges(new, self.ranks, self.tokens))
+        finally:
+            gc.enable()
         for stretch, pieces in cut.items():
             self.stretches[stretch] = tuple(chain.from_iterable(map(self.pieces.__getitem__, pieces)))
 
@@ -174,7 +189,9 @@ def decoder(spark: SparkSession, ranks: dict[bytes, int]):
     @F.arrow_udf(T.BinaryType())
     def decode(ids: pa.Array) -> pa.Array:
         token = shared.value.__getitem__
-        return pa.array([None if x is None else b"".join(map(token, x)) for x in ids.to_pylist()], pa.binary())
+        # A few texts at a time, as ids take far more room in Python than in Arrow.
+        parts = (ids.slice(first, 100).to_pylist() for first in range(0, len(ids), 100))
+        return pa.array((None if x is None else b"".join(map(token, x)) for part in parts for x in part), pa.binary())
 
     return decode
 
