@@ -28,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: White space and the visible characters after it; separator controls count as visible.
 STRETCH = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-#: Distinct stretches whose ids a worker keeps before it starts afresh.
+#: Distinct stretches that a worker meets before it forgets those not met lately.
 KNOWN_PIECES = 300_000
 #: Texts that are encoded together.
 ROWS_AT_ONCE = 500
@@ -124,10 +124,11 @@ class Encoder:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pattern = pattern
         self.stretches: dict[str, tuple[int, ...]] = {}
+        self.old: dict[str, tuple[int, ...]] = {}
         self.pieces: dict[bytes, tuple[int, ...]] = {}
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"stretches": {}, "pieces": {}}
+        return self.__dict__ | {"stretches": {}, "old": {}, "pieces": {}}
 
     def encode(self, texts: Iterable[str | None]) -> list[list[int]]:
         cut = [STRETCH.findall(text) if text else [] for text in texts]
@@ -136,10 +137,12 @@ class Encoder:
         return [list(chain.from_iterable(map(known, stretches))) for stretches in cut]
 
     def _learn(self, stretches: set[str]) -> None:
-        if len(self.stretches) > KNOWN_PIECES:
-            self.stretches.clear()
-            self.pieces.clear()
+        if len(self.stretches) > KNOWN_PIECES:  # what isn't met again before the next time is forgotten then
+            self.old, self.stretches, self.pieces = self.stretches, {}, {}
         fresh = stretches - self.stretches.keys()
+        again = fresh & self.old.keys()
+        self.stretches.update((stretch, self.old[stretch]) for stretch in again)
+        fresh -= again
         split = regex.compile(self.pattern).findall
         cut = {stretch: [piece.encode() for piece in split(stretch)] for stretch in fresh}
         new = {piece for pieces in cut.values() for piece in pieces} - self.pieces.keys()
