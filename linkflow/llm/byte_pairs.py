@@ -13,7 +13,7 @@ import base64
 import gc
 import re
 from collections.abc import Iterable, Iterator
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkflow.llm.tables import text_slices
+
 #: How byte-level BPE vocabularies of this family cut a text into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -30,8 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 STRETCH = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 #: Distinct stretches that a worker meets before it forgets those not met lately.
 KNOWN_PIECES = 300_000
-#: Texts that are encoded together.
-ROWS_AT_ONCE = 500
+#: Bytes of text that are encoded together; a longer text is encoded alone.
+BYTES_AT_ONCE = 8 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,74 +42,107 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def replay_merges(pieces: Iterable[bytes], ranks: dict[bytes, int], tokens: dict[int, bytes] | None = None) -> dict[bytes, tuple[int, ...]]:
+class Merges:
+    """What a vocabulary merges: the rank of the token that two neighbouring tokens make.
+
+    Tokens are known by their ranks.  ``gap`` stands for no token; nothing
+    merges with it.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.gap = max(ranks.values(), default=0) + 1
+        pairs = [
+            (ranks[token[:cut]] * (self.gap + 1) + ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        ]
+        self.pairs, self.made = np.array([(-1, -1), *sorted(pairs)], np.int64).T.copy()
+        self.of_byte = np.array([ranks.get(bytes([byte]), -1) for byte in range(256)])
+        left, right = np.divmod(self.pairs, self.gap + 1)
+        #: Tokens that may merge into one of lower rank than their own.
+        self.early = set(np.maximum(left, right)[np.maximum(left, right) > self.made].tolist())
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of what each pair makes, -1 if nothing."""
+        pair = left * (self.gap + 1) + right
+        at = np.searchsorted(self.pairs, pair, "right") - 1
+        return np.where(self.pairs[at] == pair, self.made[at], -1)
+
+
+def replay_merges(pieces: Iterable[bytes], ranks: dict[bytes, int], merges: Merges | None = None) -> dict[bytes, tuple[int, ...]]:
     """The token ids of each distinct piece; the empty piece has none."""
-    tokens = tokens or {rank: token for token, rank in ranks.items()}
     known = {piece: (ranks[piece],) if piece in ranks else () for piece in set(pieces)}
     words = [piece for piece, ids in known.items() if piece and not ids]
-    # All words lie in one row of symbols, with a gap (None) after each.
-    symbols: list[bytes | None] = []
-    ends: list[int] = []
-    starts = []
-    for word in words:
-        starts.append(len(symbols))
-        symbols += [word[i : i + 1] for i in range(len(word))]
-        ends += [len(symbols)] * (len(word) + 1)
-        symbols.append(None)
-    after = list(range(1, len(symbols) + 1))
-    before = list(range(-1, len(symbols) - 1))
-    # The rank of what a pair makes stands for the pair.
-    places: dict[int, list[int]] = {}
-    rank_of = ranks.get
-    for at in range(len(symbols) - 1):
-        left, right = symbols[at], symbols[at + 1]
-        if left is not None and right is not None and (rank := rank_of(left + right)) is not None:
-            places.setdefault(rank, []).append(at)
-    queue = list(places)
-    heapify(queue)
-
+    if not words:
+        return known
+    merges = merges or Merges(ranks)
+    # All words lie in one row of tokens, with a gap after each.
+    tokens = merges.of_byte[np.frombuffer(b"\0".join(words) + b"\0", np.uint8)]
+    gaps = np.cumsum([len(word) + 1 for word in words]) - 1
+    tokens[gaps] = merges.gap
+    if tokens.min() < 0:
+        raise ValueError("the vocabulary lacks a byte of the text")
+    after = np.arange(1, len(tokens) + 1)
+    before = np.arange(-1, len(tokens) - 1)
+    made = np.append(merges(tokens[:-1], tokens[1:]), -1)  # by the pair that begins at each place
+    # The inverted index: the rank of what a pair makes leads to the places of the pair.
+    index: dict[int, list[np.ndarray]] = {}
+    queue: list[int] = []
+
+    def enter(places: np.ndarray) -> None:
+        places = places[made[places] >= 0]
+        if not len(places):
+            return
+        places = places[np.argsort(made[places], kind="stable")]
+        rank = made[places]
+        cuts = [0, *(np.flatnonzero(rank[1:] != rank[:-1]) + 1).tolist(), len(places)]
+        for first, last, new in zip(cuts, cuts[1:], rank[cuts[:-1]].tolist(), strict=False):
+            if new not in index:
+                index[new] = []
+                heappush(queue, new)
+            index[new].append(places[first:last])
+
+    enter(np.arange(len(tokens)))
     while queue:
         rank = heappop(queue)
-        merged = tokens[rank]
-        held = 0  # places before this one wait: a merge of lower rank came up in their word
-        waiting = places.pop(rank)
-        waiting.sort()
-        for at in waiting:
-            left, right_at = symbols[at], after[at]
-            if left is None or (right := symbols[right_at]) is None or left + right != merged:
-                continue
-            if at < held:
-                if rank not in places:
-                    places[rank] = []
+        waiting = index.pop(rank)
+        at = waiting[0] if len(waiting) == 1 else np.unique(np.concatenate(waiting))
+        at = at[made[at] == rank]
+        touching = after[at[:-1]] == at[1:]
+        if touching.any():  # of places that overlap, every other one merges
+            run = np.arange(len(at))
+            begin = np.maximum.accumulate(np.where(np.append(False, touching), 0, run))
+            at = at[(run - begin) % 2 == 0]
+        if rank in merges.early and len(at) > 1:
+            # A merge may make way for one of lower rank; places after it in the same word wait for that.
+            previous = before[at]
+            merged = np.append(False, after[after[at[:-1]]] == at[1:])
+            ahead = merges(np.full(len(at), rank), tokens[after[after[at]]])
+            behind = merges(np.where(merged, rank, tokens[previous]), np.full(len(at), rank))
+            lower = ((ahead >= 0) & (ahead < rank)) | ((behind >= 0) & (behind < rank))
+            if lower.any():
+                word = np.searchsorted(gaps, at)
+                so_far = np.cumsum(lower) - lower
+                held = so_far > so_far[np.searchsorted(word, word)]
+                if held.any():
+                    index[rank] = [at[held]]
                     heappush(queue, rank)
-                places[rank].append(at)
-                continue
-            symbols[at], symbols[right_at] = merged, None
-            follower = after[at] = after[right_at]
-            before[follower], previous = at, before[at]
-            # Only the two pairs that the new token forms with its neighbours enter the index.
-            if (right := symbols[follower]) is not None and (new := rank_of(merged + right)) is not None:
-                if new in places:
-                    places[new].append(at)
-                else:
-                    places[new] = [at]
-                    heappush(queue, new)
-                if new < rank:
-                    held = ends[at]
-            if previous >= 0 and (left := symbols[previous]) is not None and (new := rank_of(left + merged)) is not None:
-                if new in places:
-                    places[new].append(previous)
-                else:
-                    places[new] = [previous]
-                    heappush(queue, new)
-                if new < rank:
-                    held = ends[at]
-    for word, at in zip(words, starts, strict=True):
-        ids = []
-        while symbols[at] is not None:
-            ids.append(ranks[symbols[at]])
-            at = after[at]
-        known[word] = tuple(ids)
+                    at = at[~held]
+        right = after[at]
+        follower = after[right]
+        tokens[at], tokens[right], made[right] = rank, merges.gap, -1
+        after[at], before[follower] = follower, at
+        # Only the two pairs that the new token forms with its neighbours enter the index anew.
+        touched = np.concatenate((at, before[at]))
+        touched = touched[touched >= 0]
+        made[touched] = merges(tokens[touched], tokens[after[touched]])
+        enter(touched)
+    left = tokens != merges.gap
+    ids = tokens[left].tolist()
+    ends = np.cumsum(left)[gaps].tolist()
+    for word, first, last in zip(words, [0, *ends], ends, strict=False):
+        known[word] = tuple(ids[first:last])
     return known
 
 
@@ -121,7 +156,7 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.merges = Merges(ranks)
         self.pattern = pattern
         self.stretches: dict[str, tuple[int, ...]] = {}
         self.old: dict[str, tuple[int, ...]] = {}
@@ -148,7 +183,7 @@ class Encoder:
         new = {piece for pieces in cut.values() for piece in pieces} - self.pieces.keys()
         gc.disable()  # many small objects and no cycles: looking for garbage takes long and finds none
         try:
-            self.pieces.update(replay_merges(new, self.ranks, self.tokens))
+            self.pieces.update(replay_merges(new, self.ranks, self.merges))
         finally:
             gc.enable()
         for stretch, pieces in cut.items():
@@ -170,8 +205,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", pattern
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, ROWS_AT_ONCE):
-                batch = whole.slice(start, ROWS_AT_ONCE)
+            for first, offsets, _ in text_slices(whole, text, BYTES_AT_ONCE, whole.num_rows):
+                batch = whole.slice(first, len(offsets) - 1)
                 found = shared.value.encode(batch.column(text).to_pylist())
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
                 flat = np.fromiter(chain.from_iterable(found), np.int32, ends[-1])
