@@ -33,7 +33,7 @@ STRETCH = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 #: Distinct stretches that a worker meets before it forgets those not met lately.
 KNOWN_PIECES = 300_000
 #: Bytes of text that are encoded together; a longer text is encoded alone.
-BYTES_AT_ONCE = 8 << 20
+BYTES_AT_ONCE = 3 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -58,6 +58,7 @@ class Merges:
             if token[:cut] in ranks and token[cut:] in ranks
         ]
         self.pairs, self.made = np.array([(-1, -1), *sorted(pairs)], np.int64).T.copy()
+        self.numbers = list(range(self.gap))  # one object for each rank, however often it is stored
         self.of_byte = np.array([ranks.get(bytes([byte]), -1) for byte in range(256)])
         left, right = np.divmod(self.pairs, self.gap + 1)
         #: Tokens that may merge into one of lower rank than their own.
@@ -139,7 +140,7 @@ def replay_merges(pieces: Iterable[bytes], ranks: dict[bytes, int], merges: Merg
         made[touched] = merges(tokens[touched], tokens[after[touched]])
         enter(touched)
     left = tokens != merges.gap
-    ids = tokens[left].tolist()
+    ids = [merges.numbers[token] for token in tokens[left].tolist()]
     ends = np.cumsum(left)[gaps].tolist()
     for word, first, last in zip(words, [0, *ends], ends, strict=False):
         known[word] = tuple(ids[first:last])
