@@ -9,13 +9,13 @@ most distinct links.  Ranges default to the morning peak of the query day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkflow import schemas
 from linkflow.operators import metrics, ranking
 from linkflow.operators.ranges import in_half_open_range, in_open_range
-from linkflow.session import pin_utc
+from linkflow.session import pin_utc, work_folder
 from linkflow.sources.stores import read_archive_documents
 from linkflow.sources.tables import read_table, table_path
 
@@ -30,6 +30,27 @@ def archive_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_archive_documents(spark, table_path(tables_dir, "archived_positions"))
 
 
+def has_fields() -> Column:
+    """Whether a document has any position field; malformed messages leave documents without one."""
+    return F.coalesce(*(F.col(c).cast("string") for c in schemas.POSITION_FIELDS)).isNotNull()
+
+
+def compact_archive(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The archive written anew without copies and without documents that have no field.
+
+    Documents are copies if they agree in all ten position fields, nulls and
+    NaN included; the one with the smallest ``_id`` stays.  Copies are combined
+    before the shuffle.  The new table goes to ``output``, which must not exist
+    yet, or to a fresh folder; the old one stays as it is.
+    """
+    pin_utc(spark)
+    documents = read_table(spark, tables_dir, "archived_positions").where(has_fields())
+    kept = documents.groupBy(*schemas.POSITION_FIELDS).agg(F.min("_id").alias("_id"))
+    output = output or work_folder(spark, "compacted")
+    kept.select(*schemas.ARCHIVED_POSITION.fieldNames()).write.parquet(output)
+    return spark.read.schema(schemas.ARCHIVED_POSITION).parquet(output)
+
+
 def archive_link_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean speed and report count per exact (time, link) over the whole archive."""
     return metrics.link_stats(archive_positions(spark, tables_dir))
@@ -153,3 +174,8 @@ LEAST_TRAFFIC_TOP_K_SQL = (
 READ_ARCHIVE_SQL = (
     "SELECT time, link, name, dn, orig, dest, t, x, s, v FROM archived_positions"
 )
+COMPACT_ARCHIVE_SQL = (
+    "SELECT min(_id) AS _id, time, link, name, dn, orig, dest, t, x, s, v FROM archived_positions "
+    "WHERE NOT (time IS NULL AND link IS NULL AND name IS NULL AND dn IS NULL AND orig IS NULL AND dest IS NULL "
+    "AND t IS NULL AND x IS NULL AND s IS NULL AND v IS NULL) GROUP BY time, link, name, dn, orig, dest, t, x, s, v"
+)

@@ -21,12 +21,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "approx_route_lengths": archive.approx_route_lengths,
     "approx_longest_routes": archive.approx_longest_routes,
     "read_archive": archive.read_archive,
+    "compact_archive": archive.compact_archive,
     "link_totals": traffic.link_totals,
     "least_used_links": traffic.least_used_links,
     "congested_links": traffic.congested_links,
     "vehicle_summaries": traffic.vehicle_summaries,
     "duplicate_documents": traffic.duplicate_documents,
     "link_speed_profile": traffic.link_speed_profile,
+    "jam_episodes": traffic.jam_episodes,
     "moving_positions": trajectories.moving_positions,
     "trajectory_duration": trajectories.trajectory_duration,
     "time_slots": trajectories.time_slots,
@@ -41,6 +43,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "message_roundtrip": trajectories.message_roundtrip,
     "trip_times": trips.trip_times,
     "od_travel_times": trips.od_travel_times,
+    "turning_movements": trips.turning_movements,
     "events_trajectories": events.events_trajectories,
     "events_link_stats": events.events_link_stats,
     "events_highest_speed": events.events_highest_speed,

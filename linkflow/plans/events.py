@@ -80,8 +80,8 @@ def _slotted_moving(
 def events_link_stats(
     spark: SparkSession, tables_dir: str, lo: str | None = None, hi: str | None = None
 ) -> DataFrame:
-    """Hour-slot link statistics over moving event positions; events without a user count too."""
-    return metrics.link_stats(_slotted_moving(spark, tables_dir, lo, hi).fillna("", "name"))
+    """Hour-slot link statistics over moving event positions; events without a user count for the speed only."""
+    return metrics.link_stats(_slotted_moving(spark, tables_dir, lo, hi))
 
 
 def events_highest_speed(
@@ -134,7 +134,7 @@ _EV_SLOTTED = (
     f"FROM ({_EVENTS}) WHERE t > 0 AND v > 0 AND NOT isnan(v)"
 )
 _EV_STATS = (
-    f"SELECT time, link, avg(v) AS vspeed, count(*) AS vcount FROM ({_EV_SLOTTED}) GROUP BY time, link"
+    f"SELECT time, link, avg(v) AS vspeed, count(name) AS vcount FROM ({_EV_SLOTTED}) GROUP BY time, link"
 )
 _WEEK = (
     "time > TIMESTAMPTZ '2024-01-08 00:00:00+00' AND time < TIMESTAMPTZ '2024-01-15 00:00:00+00'"

@@ -13,14 +13,14 @@ in every map task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkflow import schemas
 from linkflow.functions.links import link_name
 from linkflow.operators.ranges import in_open_range
 from linkflow.operators.ranking import has_speed, top_k
-from linkflow.plans.archive import PEAK_HI, PEAK_LO, archive_positions
+from linkflow.plans.archive import PEAK_HI, PEAK_LO, archive_positions, has_fields
 
 # Mean speed (m/s) below which a slot on a link counts as crawling traffic.
 CRAWL_SPEED = 5.0
@@ -119,12 +119,45 @@ def link_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def jam_episodes(
+    spark: SparkSession, tables_dir: str, crawl_speed: float = CRAWL_SPEED, most_gap: int = 60
+) -> DataFrame:
+    """When and for how long each link was jammed: unbroken runs of slots below ``crawl_speed``.
+
+    A slot's speed is the mean of its reports, compared after rounding to six
+    decimals.  A faster slot ends an episode, and so do more than ``most_gap``
+    seconds without a slot.  Reports without a time, a link or a usable speed
+    are left out.  A link's slots are put in order after its reports are summed
+    up, so a busy link has no more rows there than a quiet one.
+    """
+    rows = _positions(spark, tables_dir).where(
+        F.col("time").isNotNull() & F.col("link").isNotNull() & has_speed(F.col("v"))
+    )
+    slots = rows.groupBy("link", "time").agg(F.avg("v").alias("speed"), F.count(F.lit(1)).alias("reports"))
+    in_order = Window.partitionBy("link").orderBy("time")
+    seconds = F.unix_micros("time") / 1_000_000
+    goes_on = F.lag("slow").over(in_order) & (seconds - F.lag(seconds).over(in_order) <= most_gap)
+    slow = (
+        slots.withColumn("slow", F.round("speed", 6) < crawl_speed)
+        .withColumn("begins", F.when(F.col("slow") & F.coalesce(goes_on, F.lit(False)), 0).otherwise(1))
+        .withColumn("episode", F.sum("begins").over(in_order))
+        .where("slow")
+    )
+    return slow.groupBy("link", "episode").agg(
+        F.min("time").alias("first_time"),
+        F.max("time").alias("last_time"),
+        F.count(F.lit(1)).alias("slots"),
+        F.sum("reports").alias("reports"),
+        F.min("speed").alias("lowest_speed"),
+    ).drop("episode")
+
+
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position documents stored more than once (equal in every field but the store id).
 
     Documents without any field, which malformed messages leave, are no copies.
     """
-    rows = archive_positions(spark, tables_dir).dropna("all")
+    rows = archive_positions(spark, tables_dir).where(has_fields())
     return (
         rows.groupBy(*schemas.POSITION_FIELDS)
         .agg(F.count(F.lit(1)).alias("copies"))
@@ -164,3 +197,18 @@ LINK_SPEED_PROFILE_SQL = (
     f"count(name) AS reports, avg(v) AS mean_speed FROM {_POSITIONS} "
     "WHERE time IS NOT NULL GROUP BY 1, 2"
 )
+# An episode begins at a slow slot whose predecessor was fast or too long ago, and ends before the next such or fast slot.
+JAM_EPISODES_SQL = f"""
+WITH slots AS (
+  SELECT link, time, avg(v) AS speed, count(*) AS reports, round(avg(v), 6) < 5 AS slow
+  FROM {_POSITIONS} WHERE time IS NOT NULL AND link IS NOT NULL AND v IS NOT NULL AND NOT isnan(v)
+  GROUP BY link, time
+), breaks AS (
+  SELECT link, time FROM (
+    SELECT *, lag(slow) OVER w AS was_slow, lag(time) OVER w AS before FROM slots WINDOW w AS (PARTITION BY link ORDER BY time)
+  ) WHERE NOT slow OR was_slow IS NOT TRUE OR time > before + INTERVAL 60 SECOND
+)
+SELECT s.link, min(s.time) AS first_time, max(s.time) AS last_time, count(*) AS slots, sum(s.reports) AS reports, min(s.speed) AS lowest_speed
+FROM slots s ASOF JOIN breaks b ON s.link = b.link AND s.time >= b.time
+WHERE s.slow GROUP BY s.link, b.time
+"""

@@ -8,7 +8,7 @@ lower-casing, since a few link values carry padding or upper case.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkflow.functions.links import link_name
@@ -60,6 +60,40 @@ def od_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def turning_movements(spark: SparkSession, tables_dir: str, span: int = 600) -> DataFrame:
+    """Per link and the link taken next: how many vehicles went that way, and their mean seconds on the first link.
+
+    A pass is an unbroken run of a vehicle's rows on one link, in order of ``t``
+    and log index; it lasts until the vehicle's next row elsewhere, so a last run
+    isn't counted.  Waiting at the origin is no pass, and ``arrived`` is the next
+    link where a trip ends.  Rows without a vehicle, time or link are left out.
+
+    Rows that go on with the link of the row before are dropped first, in spans
+    of ``span`` seconds, so that only changes of link meet in one place for a
+    vehicle with very many rows.
+    """
+    log = (
+        trajectories(spark, tables_dir)
+        .where(F.col("name").isNotNull() & F.col("t").isNotNull() & F.col("link").isNotNull())
+        .select("_c0", "name", "t", link_name(F.col("link")).alias("link"))
+        .withColumn("span", F.when(~F.isnan("t"), F.floor(F.col("t") / span)))
+    )
+
+    def changes(rows: DataFrame, *group: str) -> DataFrame:
+        before = F.lag("link").over(Window.partitionBy(*group).orderBy("t", "_c0"))
+        return rows.withColumn("before", before).where(~F.col("before").eqNullSafe(F.col("link")))
+
+    following = Window.partitionBy("name").orderBy("t", "_c0")
+    passes = changes(changes(log, "name", "span"), "name").select(
+        "link", F.lead("link").over(following).alias("next_link"), (F.lead("t").over(following) - F.col("t")).alias("seconds")
+    )
+    return (
+        passes.where(is_road_link(F.col("link")) & F.col("next_link").isNotNull())
+        .groupBy("link", "next_link")
+        .agg(F.count(F.lit(1)).alias("passes"), F.avg("seconds").alias("mean_seconds"))
+    )
+
+
 # DuckDB SQL for the same reports over the tables registered as views.
 _ROAD = "link IS NOT NULL AND lower(trim(link)) NOT IN ('at_origin', 'arrived')"
 TRIP_TIMES_SQL = (
@@ -75,3 +109,18 @@ OD_TRAVEL_TIMES_SQL = (
     "min(travel_seconds) AS min_seconds, max(travel_seconds) AS max_seconds "
     f"FROM ({TRIP_TIMES_SQL}) WHERE travel_seconds IS NOT NULL GROUP BY orig, dest"
 )
+# Runs of one link by the difference of two row numbers; a run ends where the vehicle's next run begins.
+TURNING_MOVEMENTS_SQL = """
+WITH log AS (
+  SELECT name, t, lower(trim(link)) AS link, row_number() OVER (PARTITION BY name ORDER BY t, _c0) AS place,
+    place - row_number() OVER (PARTITION BY name, lower(trim(link)) ORDER BY t, _c0) AS run
+  FROM trajectories WHERE name IS NOT NULL AND t IS NOT NULL AND link IS NOT NULL
+), runs AS (
+  SELECT name, link, min(t) AS first_t, min(place) AS place FROM log GROUP BY name, link, run
+), moves AS (
+  SELECT link, lead(link) OVER w AS next_link, lead(first_t) OVER w - first_t AS seconds
+  FROM runs WINDOW w AS (PARTITION BY name ORDER BY place)
+)
+SELECT link, next_link, count(*) AS passes, avg(seconds) AS mean_seconds FROM moves
+WHERE link NOT IN ('at_origin', 'arrived') AND next_link IS NOT NULL GROUP BY link, next_link
+"""

@@ -41,6 +41,9 @@ PAIRS = {
     "link_speed_profile": (traffic.link_speed_profile, traffic.LINK_SPEED_PROFILE_SQL),
     "trip_times": (trips.trip_times, trips.TRIP_TIMES_SQL),
     "od_travel_times": (trips.od_travel_times, trips.OD_TRAVEL_TIMES_SQL),
+    "turning_movements": (trips.turning_movements, trips.TURNING_MOVEMENTS_SQL),
+    "jam_episodes": (traffic.jam_episodes, traffic.JAM_EPISODES_SQL),
+    "compact_archive": (archive.compact_archive, archive.COMPACT_ARCHIVE_SQL),
 }
 
 ORDERED = {

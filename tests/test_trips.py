@@ -42,3 +42,14 @@ def test_trip_times(spark, log_folder):
 def test_od_travel_times(spark, log_folder):
     got = sorted(tuple(r) for r in trips.od_travel_times(spark, log_folder).collect())
     assert got == [("n0101", "n0103", 1, 7.5, 7.5, 7.5), ("n0201", "n0202", 1, 7.5, 7.5, 7.5)]
+
+
+def test_turning_movements(spark, log_folder):
+    """The padded spelling is the same link, and spans of any length give the same passes."""
+    want = [
+        ("n0101-n0102", "n0102-n0103", 1, 5.0),
+        ("n0102-n0103", "arrived", 1, 2.5),
+        ("n0201-n0202", "arrived", 1, 7.5),
+    ]
+    for span in (1, 5, 600):
+        assert sorted(tuple(r) for r in trips.turning_movements(spark, log_folder, span).collect()) == want
