@@ -18,15 +18,15 @@ from pyspark.sql import SparkSession
 from linkflow import schemas
 from linkflow.session import pin_utc
 from linkflow.sources import topic
-from linkflow.sources.stores import PartitionedStore, link_stats_store, position_archive
+from linkflow.sources.stores import DocumentStore, PartitionedStore, link_stats_store, position_archive
 from linkflow.streaming import queries
 
 
 def run_live_pipeline(
     spark: SparkSession,
     location: topic.TopicLocation,
-    archive_path: str,
-    stats_path: str,
+    archive: str | PartitionedStore | DocumentStore,
+    stats: str | PartitionedStore | DocumentStore,
     checkpoint_dir: str,
     rejects_path: str | None = None,
     mode: str = "subscribe",
@@ -34,7 +34,11 @@ def run_live_pipeline(
     delay: str = queries.WATERMARK_DELAY,
     trigger: dict | None = None,
 ) -> None:
-    """Run the archive and statistics queries on ``location`` until they end."""
+    """Run the archive and statistics queries on ``location`` until they end.
+
+    ``archive`` and ``stats`` are folders or stores.  A document store appends,
+    so a batch that is retried after a failure is stored twice there.
+    """
     pin_utc(spark)
     rejects = (
         PartitionedStore(rejects_path, schemas.REJECTED_RECORD) if rejects_path else None
@@ -42,8 +46,8 @@ def run_live_pipeline(
     running = queries.start_pipeline(
         topic.read_records(spark, location, mode, topics),
         topic.read_records(spark, location, mode, topics),
-        position_archive(archive_path),
-        link_stats_store(stats_path),
+        position_archive(archive),
+        link_stats_store(stats),
         f"{checkpoint_dir.rstrip('/')}/archive",
         f"{checkpoint_dir.rstrip('/')}/link_stats",
         rejects,

@@ -99,12 +99,14 @@ class PartitionedStore:
         return df.select(*self.schema.fieldNames())
 
 
-def position_archive(path: str) -> PartitionedStore:
-    return PartitionedStore(path, schemas.POSITION)
+def position_archive(store: str | PartitionedStore | DocumentStore) -> PartitionedStore | DocumentStore:
+    """The archive in a folder; a store is returned as it is."""
+    return PartitionedStore(store, schemas.POSITION) if isinstance(store, str) else store
 
 
-def link_stats_store(path: str) -> PartitionedStore:
-    return PartitionedStore(path, schemas.LINK_STAT)
+def link_stats_store(store: str | PartitionedStore | DocumentStore) -> PartitionedStore | DocumentStore:
+    """The statistics store in a folder; a store is returned as it is."""
+    return PartitionedStore(store, schemas.LINK_STAT) if isinstance(store, str) else store
 
 
 class DocumentStore:
@@ -143,11 +145,14 @@ class DocumentStore:
         spark: SparkSession,
         lo: str | dt.datetime | None = None,
         hi: str | dt.datetime | None = None,
+        include_lo: bool = False,
     ) -> DataFrame:
+        """The stored documents; with bounds, those with ``lo < time < hi``, or ``lo <= time < hi`` with ``include_lo``."""
         reader = spark.read.format(self.fmt).options(**self.options).schema(self.schema)
         df = reader.load(self.location) if self.location else reader.load()
         if lo is not None and hi is not None:
-            df = in_open_range(df, lo, hi, self.time_col)
+            in_range = in_half_open_range if include_lo else in_open_range
+            df = in_range(df, lo, hi, self.time_col)
         return df.select(*self.schema.fieldNames())
 
 

@@ -309,3 +309,29 @@ def test_live_pipeline_catches_up_a_record_folder(spark, tmp_path):
     rejected = PartitionedStore(str(tmp_path / "rejects"), schemas.REJECTED_RECORD).read(spark)
     flagged = messages.malformed_messages(spark, folder).where(F.col("topic") == "vehicle_feed")
     assert rejected.count() == flagged.count()
+
+
+def test_live_pipeline_fills_document_stores_that_answer_the_questions(spark, tmp_path):
+    from linkflow.plans import stored
+    from linkflow.plans.live import run_live_pipeline
+    from linkflow.sources import topic
+    from linkflow.sources.stores import DocumentStore
+
+    location = topic.record_folder(str(tmp_path / "topic"))
+    topic.append_records(messages.topic_records(spark, tables("sf0.001")), location)
+    archive, stats = (
+        DocumentStore(schema, "json", {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}, str(tmp_path / name))
+        for name, schema in (("documents", schemas.POSITION), ("statistics", schemas.LINK_STAT))
+    )
+    folders = str(tmp_path / "archive"), str(tmp_path / "stats")
+    for number, stores in enumerate([(archive, stats), folders]):
+        run_live_pipeline(spark, location, *stores, str(tmp_path / f"ck{number}"), trigger={"availableNow": True})
+    # The lower end is a slot: it counts for routes and not for statistics.
+    span = "2024-06-26 12:00:00", "2024-06-26 12:20:00"
+    for question, document_store, folder in (
+        (stored.stored_least_traffic, stats, folders[1]),
+        (stored.stored_highest_speed, stats, folders[1]),
+        (stored.stored_longest_routes, archive, folders[0]),
+    ):
+        answer = question(spark, document_store, *span).collect()
+        assert answer and answer == question(spark, folder, *span).collect()
