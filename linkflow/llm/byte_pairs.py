@@ -31,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: White space and the visible characters after it; separator controls count as visible.
 STRETCH = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 #: Distinct stretches that a worker meets before it forgets those not met lately.
-KNOWN_PIECES = 300_000
+KNOWN_PIECES = 200_000
 #: Bytes of text that are encoded together; a longer text is encoded alone.
 BYTES_AT_ONCE = 3 << 20
 
@@ -157,6 +157,7 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
+        self.tokens = {rank: token for token, rank in ranks.items()}
         self.merges = Merges(ranks)
         self.pattern = pattern
         self.stretches: dict[str, tuple[int, ...]] = {}
@@ -172,6 +173,9 @@ class Encoder:
         known = self.stretches.__getitem__
         return [list(chain.from_iterable(map(known, stretches))) for stretches in cut]
 
+    def decode(self, ids: Iterable[int]) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids))
+
     def _learn(self, stretches: set[str]) -> None:
         if len(self.stretches) > KNOWN_PIECES:  # what isn't met again before the next time is forgotten then
             self.old, self.stretches, self.pieces = self.stretches, {}, {}
@@ -191,18 +195,25 @@ class Encoder:
             self.stretches[stretch] = tuple(chain.from_iterable(map(self.pieces.__getitem__, pieces)))
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode(
+    docs: DataFrame, ranks: dict[bytes, int], text: str = "text", pattern: str = SPLIT_PATTERN, decoded: str | None = None
+) -> DataFrame:
     """``docs`` with the column ``ids``: the token ids of each whole text, without special tokens.
 
     A null or empty text has no ids.  ``ids`` replaces a column of that name.
+    ``decoded`` names a further column for the bytes that the ids decode to; to
+    check the round trip there takes no second pass of the ids through Python.
     The vocabulary (``ranks``) is sent to every task; its size doesn't depend
     on the documents.  Texts stay where they are: nothing is shuffled, and a
     worker holds the ids of about ``KNOWN_PIECES`` distinct stretches besides
     those of the texts at hand.
     """
-    docs = docs.drop("ids")
+    docs = docs.drop("ids", *([decoded] if decoded else []))
     shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks, pattern))
-    schema = T.StructType([*docs.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType(), False), False)])
+    more = [T.StructField("ids", T.ArrayType(T.IntegerType(), False), False)]
+    if decoded:
+        more.append(T.StructField(decoded, T.BinaryType(), False))
+    schema = T.StructType([*docs.schema.fields, *more])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -211,8 +222,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", pattern
                 found = shared.value.encode(batch.column(text).to_pylist())
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
                 flat = np.fromiter(chain.from_iterable(found), np.int32, ends[-1])
-                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
-                yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "ids"])
+                columns = [*batch.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))]
+                if decoded:
+                    columns.append(pa.array(map(shared.value.decode, found), pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return docs.mapInArrow(run, schema)
 

@@ -22,13 +22,12 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's BPE ids and of the bytes they decode to."""
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    decode = byte_pairs.decoder(spark, ranks)
-    encoded = byte_pairs.encode(read(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
+    encoded = byte_pairs.encode(read(spark, tables_dir, "documents").select("doc_id", "text"), ranks, decoded="decoded")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(byte_pairs.joined(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
