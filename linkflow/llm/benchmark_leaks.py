@@ -21,7 +21,9 @@ from pyspark.sql import types as T
 from linkflow.llm.tables import text_slices
 from linkflow.llm.words import find_words, mixed
 
-#: Words are runs of these bytes of lower-cased UTF-8: digits, a-z and all of non-ASCII letters.
+#: Non-ASCII characters that are neither letters, marks nor digits.
+_OTHER_SIGNS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
+#: Words are runs of these bytes of lower-cased UTF-8 without other signs: digits, a-z and all of non-ASCII letters.
 WORD_BYTES = np.array([c >= 0x80 or chr(c).isalnum() for c in range(256)])
 _TO_WORDS = bytes(c if WORD_BYTES[c] else 0x20 for c in range(256))
 
@@ -98,12 +100,18 @@ class SizeClass:
         return pairs[0], pairs[1]
 
 
-def _words(text: str) -> list[bytes]:
-    return text.lower().encode().translate(_TO_WORDS).split()
+def _plain(texts: pa.Array) -> pa.RecordBatch:
+    """The texts in lower case, with a blank for each non-ASCII sign that belongs to no word."""
+    lower = pc.utf8_lower(texts.cast(pa.large_string()))
+    return pa.RecordBatch.from_arrays([pc.replace_substring_regex(lower, _OTHER_SIGNS, " ")], ["text"])
+
+
+def _words(plain: str) -> list[bytes]:
+    return plain.encode().translate(_TO_WORDS).split()
 
 
 def _shingles(text: str, size: int) -> list[bytes]:
-    """The distinct runs of ``size`` words, blanks around each word."""
+    """The distinct runs of ``size`` words of a plain text, blanks around each word."""
     words = _words(text)
     if not words:
         return []
@@ -116,9 +124,9 @@ class Signatures:
     def __init__(self, items: list[tuple[int, str]], size: int):
         self.size = size
         self.ids = [item for item, _ in items]
-        self.shingles = [_shingles(text, size) for _, text in items]
+        batch = _plain(pa.array([text for _, text in items], pa.large_string()))
+        self.shingles = [_shingles(text, size) for text in batch.column("text").to_pylist()]
         by_class: dict[int, tuple[list, list]] = {}
-        batch = pa.RecordBatch.from_pydict({"text": pa.array([text.lower() for _, text in items], pa.large_string())})
         number = 0
         for _, offsets, data in text_slices(batch, "text"):
             hashes, runs = shingle_hashes(offsets, data, size)
@@ -137,15 +145,15 @@ class Signatures:
 
     def found_in(self, batch: pa.RecordBatch, text: str, share: float) -> Iterator[tuple[int, int, float]]:
         """(row, item, share of the item's shingles) for the items that the rows hold."""
-        lower = pa.RecordBatch.from_arrays([pc.utf8_lower(batch.column(text).cast(pa.large_string()))], ["text"])
-        for first, offsets, data in text_slices(lower, "text"):
+        plain = _plain(batch.column(text))
+        for first, offsets, data in text_slices(plain, "text"):
             hashes, runs = shingle_hashes(offsets, data, self.size)
             pairs: dict[int, set[int]] = {}
             for of_size in self.classes:
                 for row, item in zip(*of_size.candidates(hashes, runs), strict=True):
                     pairs.setdefault(first + int(row), set()).add(int(item))
             for row, items in sorted(pairs.items()):
-                words = b" " + b" ".join(_words(batch.column(text)[row].as_py())) + b" "
+                words = b" " + b" ".join(_words(plain.column("text")[row].as_py())) + b" "
                 for item in sorted(items):
                     shingles = self.shingles[item]
                     part = sum(shingle in words for shingle in shingles) / len(shingles)
