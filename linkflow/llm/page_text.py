@@ -26,7 +26,10 @@ MARKUP = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is no text of the page.
-HIDDEN = frozenset("script style template noscript iframe object svg math head title textarea select".split())
+HIDDEN = frozenset("script style template noscript iframe object svg math title textarea select".split())
+#: Of these, the ones that are empty if their tag ends with a slash, and what ends an open one.
+DRAWN = frozenset(("svg", "math"))
+PAGE_PART = re.compile(r"<(?=/?(?:article|aside|blockquote|body|div|dl|footer|h[1-6]|header|main|nav|ol|p|pre|section|table|ul)\b)", re.I)
 #: Elements that stand within a line; all others end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small span "
@@ -108,9 +111,15 @@ def blocks(page: str) -> list[Block]:
             if depth is not None:
                 close(depth)
         elif name in HIDDEN:
-            end = re.compile(rf"</{re.escape(name)}\b[^>]*>|\Z", re.I).search(page, at)
-            at = end.end()
-        elif name not in VOID:
+            if name in DRAWN and tag[3].endswith("/"):
+                continue
+            end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
+            if end is None and name in DRAWN:
+                part = PAGE_PART.search(page, at)
+                at = part.start() if part else len(page)
+            else:
+                at = end.end() if end else len(page)
+        elif name not in VOID and name != "head":  # all that may stand in a head is hidden or void, so anything else is the body
             if name not in INLINE:
                 ends = CLOSES.get(name, ())
                 for i in range(len(open_tags) - 1, max(-1, len(open_tags) - 9), -1):
