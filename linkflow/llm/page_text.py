@@ -24,6 +24,8 @@ MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.S
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: How class names start that set the look of text, such as text-sm, and don't say what it is.
+STYLES = re.compile(r"(?<![\w-])(?:text-|content-(?=(?:center|start|end|between|around|evenly|normal|none)\b))")
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is no text of the page.
 HIDDEN = frozenset("script style template noscript iframe object svg math title textarea select".split())
@@ -45,6 +47,7 @@ OTHER_NAMES = (
     "form search login signup newsletter subscribe comment comments respond related recommended share social breadcrumb breadcrumbs "
     "pagination widget copyright toolbar contentinfo complementary"
 ).split()
+TELLING = frozenset((*ARTICLE_NAMES, *OTHER_NAMES))
 
 PATH_DIMS, WORD_DIMS, SHAPE_DIMS = 96, 32, 4
 INPUTS = PATH_DIMS + WORD_DIMS + SHAPE_DIMS
@@ -57,7 +60,7 @@ PAGES_AT_ONCE = 256
 
 @dataclass(slots=True)
 class Block:
-    path: tuple[str, ...]  #: names from the outermost element to the innermost
+    path: tuple[tuple[str, ...], ...]  #: each element's tag and other names, from the outermost to the innermost
     text: str
     linked: int  #: characters within links
 
@@ -74,7 +77,7 @@ def blocks(page: str) -> list[Block]:
         if parts:
             text = " ".join("".join(parts).split())
             if text:
-                found.append(Block(tuple(name for _, names in open_tags for name in names), text, linked))
+                found.append(Block(tuple(names for _, names in open_tags), text, linked))
             parts.clear()
         linked = 0
 
@@ -129,7 +132,7 @@ def blocks(page: str) -> list[Block]:
                     if open_tags[i][0] not in INLINE:
                         break
             given = " ".join(filter(None, (x for m in NAMES.finditer(tag[3]) for x in m.groups()))) if "=" in tag[3] else ""
-            open_tags.append((name, (name, *re.findall("[a-z]+", given.lower())[:8])))
+            open_tags.append((name, (name, *re.findall("[a-z]+", STYLES.sub("", given.lower())))))
             links += name == "a"
 
 
@@ -140,11 +143,21 @@ def _name_vector(name: str) -> np.ndarray:
 
 
 @cache
-def _path_vector(path: tuple[str, ...]) -> np.ndarray:
-    """The names' vectors added up; the nearer to the text, the more a name counts."""
+def _element_vector(names: tuple[str, ...]) -> np.ndarray:
+    """The vectors of an element's tag and telling names, and those of all others scaled to the length of one."""
+    tag, *given = dict.fromkeys(names)
+    total, others = 0.7 * _name_vector(tag), [name for name in given if name not in TELLING]
+    for name in given:
+        total = total + _name_vector(name) / (1 if name in TELLING else np.float32(np.sqrt(len(others))))
+    return total
+
+
+@cache
+def _path_vector(path: tuple[tuple[str, ...], ...]) -> np.ndarray:
+    """The elements' vectors added up; the nearer to the text, the more an element counts."""
     total = np.zeros(PATH_DIMS, np.float32)
-    for name in path:
-        total = 0.7 * total + _name_vector(name)
+    for names in path:
+        total = 0.7 * total + _element_vector(names)
     return total
 
 
@@ -152,6 +165,7 @@ def describe(page: list[Block]) -> np.ndarray:
     """The network's input for each block."""
     if len(page) > 0 and _path_vector.cache_info().currsize > 50_000:
         _path_vector.cache_clear()
+        _element_vector.cache_clear()
         _name_vector.cache_clear()
     rows = np.zeros((len(page), INPUTS), np.float32)
     for row, block in zip(rows, page, strict=True):
@@ -163,9 +177,9 @@ def describe(page: list[Block]) -> np.ndarray:
     return rows
 
 
-def named_label(path: Iterable[str]) -> int:
+def named_label(path: Iterable[tuple[str, ...]]) -> int:
     """1 for article, 0 for other parts, by the innermost telling name; -1 if none tells."""
-    return next((int(name in ARTICLE_NAMES) for name in reversed(tuple(path)) if name in ARTICLE_NAMES or name in OTHER_NAMES), -1)
+    return next((int(name in ARTICLE_NAMES) for names in reversed(tuple(path)) for name in reversed(names) if name in TELLING), -1)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -281,10 +295,10 @@ def _rearranged(pool: np.ndarray, pages: int, rng: np.random.Generator) -> Itera
             name = str(rng.choice(ARTICLE_NAMES if is_article else OTHER_NAMES))
             outer = ["html", "body", *rng.choice(["div", "section", "wrapper", "page", "row", "col", "main"], rng.integers(0, 3))]
             tags = ["p", "p", "p", "h", "li", "div", "blockquote"] if is_article else ["p", "li", "div", "span", "a", "h", "label"]
-            own = [name] if name in ("article", "main", "nav", "header", "footer", "aside", "form") else ["div", name]
+            own = (name,) if name in ("article", "main", "nav", "header", "footer", "aside", "form") else ("div", name)
             for _ in range(rng.integers(1, 16) if is_article else rng.integers(1, 8)):
                 row = pool[rng.integers(len(pool))].copy()
-                row[:PATH_DIMS] = _path_vector((*map(str, outer), *own, *(["ul"] if rng.random() < 0.2 else []), str(rng.choice(tags))))
+                row[:PATH_DIMS] = _path_vector((*((str(tag),) for tag in outer), own, *([("ul",)] if rng.random() < 0.2 else []), (str(rng.choice(tags)),)))
                 rows.append(row)
                 labels.append(is_article)
         yield np.array(rows), np.array(labels, np.float32)
