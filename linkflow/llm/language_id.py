@@ -7,6 +7,8 @@ best wins; the better a bit did in training, the more it counts.
 
 from __future__ import annotations
 
+import random
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -120,17 +122,38 @@ def _fitted(features: np.ndarray, labels: np.ndarray, languages: list[str], step
     return LanguageModel(languages, code, weights[:-1], weights[-1], trust / trust.mean())
 
 
+def _with_meaningless(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of lang and text, and after it a meaningless text for each of its texts."""
+    for batch in batches:
+        yield batch
+        texts = [_meaningless(text) for text in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_pydict({"lang": [UNDETERMINED] * len(texts), "text": texts}, schema=batch.schema)
+
+
 def _lower(batch: pa.RecordBatch, text: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pc.utf8_lower(batch.column(text).cast(pa.large_string()))], ["text"])
 
 
-def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, languages: int = LANGUAGES) -> LanguageModel | None:
+def _meaningless(text: str) -> str:
+    """A text of the same length that says nothing: its characters in random order, or random letters and digits."""
+    draw = random.Random(text)
+    text = text[:2000]
+    if draw.random() < 0.5:
+        return "".join(draw.sample(text, len(text)))
+    return "".join(draw.choices([*draw.sample(string.ascii_lowercase + string.digits, draw.randint(12, 36)), " "], k=len(text)))
+
+
+def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, languages: int = LANGUAGES, meaningless: bool = False) -> LanguageModel | None:
     """Learn from the rows of ``labelled`` (doc_id, text, lang) that have a language and a letter.
 
     Of each language the texts with the smallest hashes of their ids are taken,
-    ``sample_rows`` in all.  None if there is nothing to learn from.
+    ``sample_rows`` in all.  None if there is nothing to learn from.  With
+    ``meaningless``, the model also learns texts without meaning, made from the
+    sample, under the name ``und``; rows of that name are then left out.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    if meaningless:
+        usable = usable.where(F.col("lang") != UNDETERMINED)
     counted = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()
     if not counted:
         return None
@@ -146,7 +169,7 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, languages: int = LA
     )
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _with_meaningless(batches) if meaningless else batches:
             for first, offsets, data in text_slices(_lower(batch, "text"), "text"):
                 features = [row.astype(np.float16).tobytes() for row in ngram_features(offsets, data)]
                 yield pa.RecordBatch.from_arrays(
@@ -161,6 +184,8 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, languages: int = LA
         .toPandas()
         .sort_values(["lang", "features"])
     )
+    if meaningless:
+        names = sorted([*names, UNDETERMINED])
     features = np.frombuffer(b"".join(rows["features"]), np.float16).reshape(-1, BUCKETS).astype(np.float32)
     return train(features, np.searchsorted(names, rows["lang"].to_numpy(str)), names)
 
