@@ -89,9 +89,10 @@ def decode_fields(
 ) -> tuple[Column, Column]:
     """Decode message text with ``schema``; return (struct of fields, malformed flag).
 
-    Beyond Spark's permissive parser, a numeric ``time`` and a quoted
-    non-finite number are rejected: the schema asks for a time *string* and
-    JSON *numbers*.  The second check only looks at rows where it can apply.
+    Beyond Spark's permissive parser, a numeric ``time``, a quoted non-finite
+    number, and a boolean, array or object in a text field are rejected: the
+    schema asks for a time *string*, JSON *numbers*, and text or numbers.  The
+    last two checks only look at rows where they can apply.
     """
     # Times are read as text and parsed here: a JSON number then never becomes
     # a time, and the explicit offset keeps the reading independent of the
@@ -114,6 +115,11 @@ def decode_fields(
             quoted = _non_finite(value) & text.rlike(rf'"{field.name}"\s*:\s*"')
             value = F.when(~quoted, value)
             flags.append(quoted)
+        elif isinstance(field.dataType, T.StringType):
+            looks = value.isin("true", "false") | value.startswith("{") | value.startswith("[")
+            other = looks & text.rlike(rf'(?<!\\)"{field.name}"\s*:\s*[tf\[{{]')
+            value = F.when(~F.coalesce(other, F.lit(False)), value)
+            flags.append(other)
         fixed.append(value.alias(field.name))
     malformed = flags[0]
     for flag in flags[1:]:
