@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkflow.llm import benchmark_leaks, byte_pairs, context_mixing, language_id, license_scan, page_text, personal_data, shards, simhash, vector_search
+from linkflow.llm import benchmark_leaks, byte_pairs, context_mixing, filter_audit, language_id, license_scan, line_dedup, page_text, personal_data, shards, simhash, vector_search
 from linkflow.llm.tables import read, remainder
 
 
@@ -98,3 +98,36 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return context_mixing.score(docs, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the long lines that at least five documents share."""
+    cut = line_dedup.without_repeated_lines(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def quality_filters(text: Column) -> dict[str, Column]:
+    """Whether a text is too short, repetitive, in capitals or full of signs."""
+    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    capitals = F.length(text) - F.length(F.translate(text, line_dedup.UPPER, ""))
+    return {
+        "A": F.size(words) < 200,
+        "B": 100 * F.size(F.array_distinct(words)) < 50 * F.size(words),
+        "C": 100 * capitals > 2 * F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+    }
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What four quality filters and one for repeated texts (E) remove from each source in every order."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read(spark, tables_dir, "documents").select(
+        F.monotonically_increasing_id().alias("row"),
+        "doc_id",
+        F.coalesce("source", F.lit("")).alias("part"),
+        *line_dedup.digest(text),
+        *(fails.alias(name) for name, fails in quality_filters(text).items()),
+    )
+    docs = filter_audit.labelled(docs, read(spark, tables_dir, "labels")).checkpoint()
+    failing = {name: docs.where(name) for name in "ABCD"} | {"E": filter_audit.repeats(docs, ["_h1", "_h2"])}
+    return filter_audit.interactions(docs, failing)
