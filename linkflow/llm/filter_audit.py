@@ -6,7 +6,8 @@ say which documents a filter removes that the ones before it have left.
 
 from __future__ import annotations
 
-from itertools import combinations, permutations
+from functools import reduce
+from itertools import permutations
 from math import factorial
 
 from pyspark.sql import Column, DataFrame
@@ -68,61 +69,57 @@ def interactions(docs: DataFrame, failing: dict[str, DataFrame]) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     docs = spread(docs.select("row", "part", "good", "toxic"), "row")
     ids = [docs.join(rows.select("row"), "row", "left_semi").checkpoint() for rows in failing.values()]
-    survivors = {}  # ids that fail a filter and pass each of some earlier ones
-    for at in range(len(filters)):
-        survivors[(), at] = ids[at]
-        for n in range(1, at + 1):
-            for passed in combinations(range(at), n):
-                survivors[passed, at] = survivors[passed[:-1], at].join(ids[passed[-1]], "row", "left_anti")
-    counts = [F.count(F.lit(1)).alias("docs"), F.count_if("good").alias("good"), F.count_if("toxic").alias("toxic")]
-    whole = docs.groupBy("part").agg(*counts).withColumn("term", F.lit("all"))
-    for (passed, at), left in survivors.items():
-        whole = whole.unionByName(left.groupBy("part").agg(*counts).withColumn("term", F.lit(_term(passed, at))))
-    terms = [_term(passed, at) for passed, at in survivors]
-    by_part = whole.groupBy("part").pivot("term", ["all", *terms]).agg(*(F.sum(c).alias(c) for c in COUNTS))
-    return _by_order(by_part, filters)
-
-
-def _term(passed: tuple[int, ...], at: int) -> str:
-    return f"fails{at}passes{''.join(map(str, passed))}"
-
-
-def _by_order(by_part: DataFrame, filters: list[str]) -> DataFrame:
-    """The counts of every prefix of every order, from those of the disjoint sets of failing documents."""
-    sets = range(1 << len(filters))  # a set of filters has a bit for each
-
-    def failing_any(chosen: int, count: str) -> Column:
-        at = [i for i in range(len(filters)) if chosen >> i & 1]
-        total = F.lit(0).cast("long")
-        for n, i in enumerate(at):
-            total = total + F.coalesce(F.col(f"{_term(tuple(at[:n]), i)}_{count}"), F.lit(0))
-        return total
-
-    gone = by_part.select(
-        "part", F.col("all_docs").alias("n"), *(F.array(*(failing_any(chosen, count) for chosen in sets)).alias(count) for count in COUNTS)
+    # A set of filters is a number with a bit for each.  Its entry holds what fails its last filter and passes the others.
+    left = {0: docs}
+    for at, rows in enumerate(ids):
+        left[1 << at] = rows
+        for passed in range(1, 1 << at):
+            last = passed.bit_length() - 1
+            left[passed | 1 << at] = left[passed ^ 1 << last | 1 << at].join(ids[last], "row", "left_anti")
+    tables = [rows.select("part", F.lit(chosen).alias("set"), "good", "toxic") for chosen, rows in left.items()]
+    counted = (
+        reduce(DataFrame.union, tables)
+        .groupBy("part", "set")
+        .agg(F.count(F.lit(1)).alias("docs"), F.count_if("good").alias("good"), F.count_if("toxic").alias("toxic"))
     )
-    removed = lambda before, own, count: F.get(count, before.bitwiseOR(own)) - F.get(count, before)
-    # How many orders put exactly the filters of a set before a given other one.
-    weights = F.lit([factorial(s.bit_count()) * factorial(max(0, len(filters) - 1 - s.bit_count())) for s in sets])
-    before_it = F.filter(F.sequence(F.lit(0), F.lit(len(sets) - 1)), lambda s: s.bitwiseAND(F.col("own")) == 0)
-    shapley = F.aggregate(before_it, F.lit(0).cast("long"), lambda total, s: total + F.get(weights, s) * removed(s, F.col("own"), F.col("docs")))
-    # An order is the list of its filters' bits.
-    orders = F.array(*(F.struct(F.lit("".join(filters[i] for i in order)).alias("filter_order"), F.lit([1 << i for i in order]).alias("bits")) for order in permutations(range(len(filters)))))
-    others = F.lit(len(sets) - 1).bitwiseXOR(F.col("own"))
-    return (
-        gone.select("*", F.explode(orders).alias("order"))
-        .select("*", "order.filter_order", F.posexplode("order.bits").alias("at", "own"))
-        .withColumn("before", F.aggregate(F.slice("order.bits", F.lit(1), F.col("at")), F.lit(0), lambda a, b: a + b))
-        .select(
-            "part",
-            "filter_order",
-            (F.col("at") + 1).alias("step"),
-            (F.col("n") - F.get("docs", F.col("before") + F.col("own"))).alias("kept"),
-            removed(F.col("before"), F.col("own"), F.col("docs")).alias("removed"),
-            (F.get("docs", F.col("own")) - removed(F.col("before"), F.col("own"), F.col("docs"))).alias("redundant"),
-            removed(others, F.col("own"), F.col("docs")).alias("unique_fails"),
-            removed(F.col("before"), F.col("own"), F.col("good")).alias("good_lost"),
-            removed(F.col("before"), F.col("own"), F.col("toxic")).alias("toxic_lost"),
-            shapley.alias("shapley"),
-        )
+    return _by_order(counted, filters)
+
+
+def _by_order(counted: DataFrame, filters: list[str]) -> DataFrame:
+    """The counts of every step of every order, from those of the disjoint sets of failing documents."""
+    n = len(filters)
+    sets, places = F.sequence(F.lit(0), F.lit((1 << n) - 1)), F.sequence(F.lit(0), F.lit(n - 1))
+    entry = lambda chosen, count: F.coalesce(F.try_element_at("counts", chosen)[count], F.lit(0).cast("long"))
+
+    def failing_any(count: str) -> Column:
+        """For each set of filters, how many documents fail any of them."""
+        upto = lambda chosen, at: F.when(F.get(bits, at).bitwiseAND(chosen) > 0, entry(chosen.bitwiseAND(F.get(bits, at) * 2 - 1), count)).otherwise(0)
+        return F.transform(sets, lambda chosen: F.aggregate(places, F.lit(0).cast("long"), lambda total, at: total + upto(chosen, at)))
+
+    bits = F.lit([1 << at for at in range(n)])
+    # In how many orders exactly the filters of a set come before a given other one.
+    weights = F.lit([factorial(s.bit_count()) * factorial(max(0, n - 1 - s.bit_count())) for s in range(1 << n)])
+    orders = list(permutations(range(n)))
+    names, steps = F.lit(["".join(filters[at] for at in order) for order in orders]), F.lit([1 << at for order in orders for at in order])
+    by_part = counted.groupBy("part").agg(F.map_from_entries(F.collect_list(F.struct("set", F.struct(*COUNTS)))).alias("counts"))
+    by_step = (
+        by_part.select("part", entry(F.lit(0), "docs").alias("all"), *(failing_any(count).alias(count) for count in COUNTS))
+        .select("*", F.posexplode(names).alias("order", "filter_order"))
+        .select("*", F.posexplode(F.slice(steps, F.col("order") * n + 1, F.lit(n))).alias("at", "own"))
+        .withColumn("before", F.aggregate(F.slice(steps, F.col("order") * n + 1, F.col("at")), F.lit(0), lambda a, b: a + b))
+    )
+    own, before = F.col("own"), F.col("before")
+    removed = lambda earlier, count: F.get(count, earlier.bitwiseOR(own)) - F.get(count, earlier)
+    others = F.filter(sets, lambda chosen: chosen.bitwiseAND(own) == 0)
+    return by_step.select(
+        "part",
+        "filter_order",
+        (F.col("at") + 1).alias("step"),
+        (F.col("all") - F.get("docs", before.bitwiseOR(own))).alias("kept"),
+        removed(before, "docs").alias("removed"),
+        (F.get("docs", own) - removed(before, "docs")).alias("redundant"),
+        removed(F.lit((1 << n) - 1) - own, "docs").alias("unique_fails"),
+        removed(before, "good").alias("good_lost"),
+        removed(before, "toxic").alias("toxic_lost"),
+        F.aggregate(others, F.lit(0).cast("long"), lambda total, s: total + F.get(weights, s) * removed(s, "docs")).alias("shapley"),
     )
