@@ -108,8 +108,9 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_filters(text: Column) -> dict[str, Column]:
     """Whether a text is too short, repetitive, in capitals or full of signs."""
-    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: word != "")
-    capitals = F.length(text) - F.length(F.translate(text, line_dedup.UPPER, ""))
+    inner = F.btrim(text, F.lit(line_dedup.WHITE))
+    words = F.when(inner != "", F.split(inner, r"[\x20\x09-\x0D]+")).otherwise(F.array().cast("array<string>"))
+    capitals = F.octet_length(text) - F.octet_length(F.regexp_replace(text, "[A-Z]+", ""))
     return {
         "A": F.size(words) < 200,
         "B": 100 * F.size(F.array_distinct(words)) < 50 * F.size(words),
