@@ -19,12 +19,6 @@ from linkflow.session import checkpoint_root
 COUNTS = ("docs", "good", "toxic")
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """``rows`` written down, dealt by ``key`` and sorted by it, so that joins on it move nothing."""
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(parts, key).sortWithinPartitions(key).checkpoint()
-
-
 def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with the booleans good (quality is 1) and toxic (toxic is 1); false where no label says so.
 
@@ -63,11 +57,10 @@ def interactions(docs: DataFrame, failing: dict[str, DataFrame]) -> DataFrame:
     The documents that fail any of some filters are those failing the first,
     those failing the second but not the first, and so on.  So an anti-join for
     each set of earlier filters gives the counts of every prefix of every order.
-    All id tables are dealt alike, and no join moves them.
     """
     filters = list(failing)
     checkpoint_root(docs.sparkSession)
-    docs = spread(docs.select("row", "part", "good", "toxic"), "row")
+    docs = docs.select("row", "part", "good", "toxic")
     ids = [docs.join(rows.select("row"), "row", "left_semi").checkpoint() for rows in failing.values()]
     # A set of filters is a number with a bit for each.  Its entry holds what fails its last filter and passes the others.
     left = {0: docs}

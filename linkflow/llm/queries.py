@@ -7,15 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkflow.llm import benchmark_leaks, byte_pairs, context_mixing, filter_audit, language_id, license_scan, line_dedup, page_text, personal_data, shards, simhash, vector_search
+from linkflow.llm import benchmark_leaks, byte_pairs, context_mixing, filter_audit, hard_negatives, language_id, license_scan, line_dedup, page_text, personal_data, shards, simhash, vector_search
 from linkflow.llm.tables import read, remainder
 
 
-def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five best partners of every 50th vector by inner product, components in steps of 1/256."""
+def in_steps(vector: Column) -> Column:
+    """A vector's components in steps of 1/256, rounded down."""
     scaled = lambda x: x.cast("double") * 256
     whole = lambda x: F.when(F.abs(scaled(x)) < 2**53, F.floor(scaled(x)).cast("double")).otherwise(scaled(x))
-    vectors = read(spark, tables_dir, "embeddings").select("vec_id", F.transform("embedding", whole).alias("vector"))
+    return F.transform(vector, whole)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best partners of every 50th vector by inner product, components in steps of 1/256."""
+    vectors = read(spark, tables_dir, "embeddings").select("vec_id", in_steps(F.col("embedding")).alias("vector"))
     return vector_search.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
@@ -132,3 +137,10 @@ def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = filter_audit.labelled(docs, read(spark, tables_dir, "labels")).checkpoint()
     failing = {name: docs.where(name) for name in "ABCD"} | {"E": filter_audit.repeats(docs, ["_h1", "_h2"])}
     return filter_audit.interactions(docs, failing)
+
+
+def hard_negative_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten hard negatives for each of the five positives of every 100th vector; every seventh label is off by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read(spark, tables_dir, "embeddings").select("vec_id", moved.alias("label"), in_steps(F.col("embedding")).alias("vector"))
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)

@@ -61,7 +61,7 @@ def _packed(vectors: DataFrame) -> DataFrame:
     return vectors.mapInArrow(pack, _TILE)
 
 
-def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Inner products of whole numbers, exact; beyond 64 bits they stay at the ends of the range."""
     if np.abs(queries).sum(axis=1).max(initial=0) * np.abs(vectors).max(initial=0) < EXACT:
         return (queries @ vectors.T).astype(np.int64)
@@ -126,7 +126,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             step = max(1, TILE_COMPONENTS // len(ids))
             found = []
             for first in range(0, len(query_ids), step):
-                scores = _products(wanted[first : first + step], matrix)
+                scores = inner_products(wanted[first : first + step], matrix)
                 for query, line in zip(query_ids[first : first + step], scores, strict=True):
                     other = np.flatnonzero(ids != query)
                     best = other[_best(ids[other], line[other], k)]
