@@ -23,6 +23,8 @@ from linkflow.session import checkpoint_root, work_folder
 
 #: Rows in one block of candidates, and rows of anchors with their windows in one tile.
 BLOCK_ROWS, TILE_ROWS = 512, 512
+#: Tiles for which a task keeps results open while it reads blocks; any number gives the same result.
+OPEN_TILES = 256
 #: Blocks whose ranges are weighed against each other; any number gives the same result.
 PAGE_BLOCKS = 2048
 #: Bits of each component that place a vector on the curve.
@@ -206,26 +208,36 @@ def best_in_windows(asked: DataFrame, blocks: DataFrame, k: int, same_label: boo
     cell = F.pmod(F.xxhash64("block"), F.lit(cells)).alias("cell")
     routes = _choices(tiles, blocks, k, same_label).groupBy("tile", cell).agg(F.collect_list("block").alias("to_read"))
     stored = blocks.select(cell, "block", *(F.col(name).alias(f"their_{name}") for name in ("ids", "labels", "vectors")))
-    pairs = tiles.join(routes, "tile").join(stored, "cell").where(F.array_contains("to_read", F.col("block"))).drop("to_read", "cell", "block", "tile")
+    pairs = tiles.join(routes, "tile").join(stored, "cell").where(F.array_contains("to_read", F.col("block"))).drop("to_read", "cell", "block")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_tiles = {}  # each with its best so far, over all blocks that this task has had
+
+        def closed(tile: int) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([*map(pa.array, open_tiles.pop(tile)[:4])], ["anchor_id", "window_id", "vec_id", "score"])
+
         for row in _rows(batches):
+            *earlier, places, floors = open_tiles.get(row["tile"], (*[np.zeros(0, np.int64)] * 5, row["floors"]))
             owners, theirs = row["owners"], row["their_ids"]
-            scores = inner_products(row["vectors"], row["their_vectors"])
+            scores = inner_products(row["vectors"], row["their_vectors"])[owners]
             fits = (row["labels"][:, None] == row["their_labels"]) == same_label
-            fits &= row["ids"][:, None] != theirs
-            scores = scores[owners]
-            fits = fits[owners] & (scores >= row["floors"][:, None]) & (scores <= row["ceilings"][:, None])
+            fits = (fits & (row["ids"][:, None] != theirs))[owners] & (scores >= floors[:, None]) & (scores <= row["ceilings"][:, None])
             if len(theirs) > k:
                 kth = np.partition(np.where(fits, scores, LEAST), len(theirs) - k, axis=1)[:, len(theirs) - k]
                 fits &= scores >= kth[:, None]
             window, at = np.nonzero(fits)
-            order = np.lexsort((theirs[at], ~scores[window, at], window))
-            window, at = window[order], at[order]
-            best = np.arange(len(window)) - np.searchsorted(window, window) < k
-            window, at = window[best], at[best]
-            columns = row["ids"][owners[window]], row["windows"][window], theirs[at], scores[window, at]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["anchor_id", "window_id", "vec_id", "score"])
+            found = row["ids"][owners[window]], row["windows"][window], theirs[at], scores[window, at]
+            found, window = [np.concatenate(pair) for pair in zip(earlier, found)], np.concatenate((places, window))
+            order = np.lexsort((found[2], ~found[3], window))
+            rank = np.arange(len(order)) - np.searchsorted(window[order], window[order])
+            order, full = order[rank < k], order[rank == k - 1]
+            floors = floors.copy()
+            floors[window[full]] = found[3][full]  # from now on only what beats or equals the last of k
+            open_tiles[row["tile"]] = (*(column[order] for column in found), window[order], floors)
+            if len(open_tiles) > OPEN_TILES:
+                yield closed(next(iter(open_tiles)))
+        for tile in list(open_tiles):
+            yield closed(tile)
 
     best_first = Window.partitionBy("anchor_id", "window_id").orderBy(F.desc("score"), "vec_id")
     hits = pairs.mapInArrow(score, "anchor_id long, window_id long, vec_id long, score long")
