@@ -151,6 +151,22 @@ def decode_messages(
     )
 
 
+def top_level_types(text: Column) -> Column:
+    """The keys of a complete JSON object with their types, as an array of (field, type) without repeats; else null.
+
+    Types: string, integer (a number without point or exponent), number, boolean, null, array and object.
+    """
+    parsed = lambda kind: F.map_entries(F.from_json(_only_complete(text), f"map<string,{kind}>", {"allowNonNumericNumbers": "true"}))
+
+    def named(value: Column, written: Column) -> Column:
+        kind = F.regexp_extract(F.schema_of_variant(value["value"]), r"^\w+", 0)
+        name = F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE", "FLOAT"), F.when(written["value"].rlike(r"^-?\d+$"), "integer").otherwise("number"))
+        name = name.when(kind == "VOID", "null").otherwise(F.lower(kind))
+        return F.struct(value["key"].alias("field"), F.coalesce(name, F.lit("null")).alias("type"))
+
+    return F.array_distinct(F.zip_with(parsed("variant"), parsed("string"), named))
+
+
 def top_level_text(text: Column, key: str) -> Column:
     """The string value of a top-level key of a complete JSON object; else null.
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from linkflow.plans import archive, events, menu, messages, streams, traffic, trajectories, trips
+from linkflow.plans import application, archive, events, menu, messages, streams, traffic, trajectories, trips
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "link_stats": archive.archive_link_stats,
@@ -53,6 +53,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "decode_messages": messages.decode_messages,
     "malformed_messages": messages.malformed_messages,
     "inspect_messages": messages.inspect_messages,
+    "message_fields": messages.message_fields,
     "topic_roundtrip": messages.topic_roundtrip,
     "parse_time_bounds": menu.parse_time_bounds,
     "rejected_requests": menu.rejected_requests,
@@ -60,6 +61,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "ingest_positions": streams.ingest_positions,
     "ingest_by_pattern": streams.ingest_by_pattern,
     "finalized_link_stats": streams.finalized_link_stats,
+    "finish_link_stats": streams.finish_link_stats,
+    "repair_link_stats": streams.repair_link_stats,
+    "feed_to_answers": application.feed_to_answers,
     "running_link_stats": streams.running_link_stats,
     "stream_archive_and_stats": streams.stream_archive_and_stats,
     "late_rows": streams.late_rows,

@@ -19,7 +19,7 @@ from linkflow.plans.trajectories import FEED_ANCHOR, SLOT_SECONDS
 from linkflow.session import pin_utc, work_folder
 from linkflow.sources import topic
 from linkflow.sources.trajectories import read_trajectories
-from linkflow.streaming.replay import replay_in_order, stage_in_chunks
+from linkflow.streaming.replay import history, replay, written_in_order
 
 FEED_TOPIC = "vehicle_feed"
 #: Seconds of event time that are published at a time.
@@ -28,7 +28,7 @@ FEED_INTERVAL = 300
 
 def publish_feed(
     spark: SparkSession,
-    csv_path: str,
+    rows: DataFrame,
     location: topic.TopicLocation,
     topic_name: str = FEED_TOPIC,
     anchor: str = FEED_ANCHOR,
@@ -36,16 +36,13 @@ def publish_feed(
     percent: float = prepare.FEED_SHARE_PERCENT,
     interval: int = FEED_INTERVAL,
 ) -> None:
-    """Publish one message per sent report of the CSV, in ascending slot order."""
+    """Publish one message per sent report of a trajectory log, in ascending slot order."""
     pin_utc(spark)
-    rows = read_trajectories(spark, csv_path)
     sent = prepare.feed_rows(rows, anchor, width, percent)
     messages = sent.select("time", codec.encode_messages(sent).alias("value"))
     topic.create(spark, location)
-    staged, ids = stage_in_chunks(spark, messages, "time", interval)
-    replay_in_order(
-        staged, ids, lambda chunk: topic.publish(chunk, location, topic_name, order_col="time")
-    )
+    past = history(written_in_order(spark, messages, "time"), "time", interval)
+    replay(past, lambda rows: topic.publish(rows, location, topic_name, order_col="time"))
 
 
 def read_feed(
@@ -60,5 +57,5 @@ def read_feed(
 def feed_trajectories(spark: SparkSession, csv_path: str, topic_name: str = FEED_TOPIC) -> DataFrame:
     """Publish a trajectory CSV to a fresh topic and return the messages as read back."""
     location = topic.record_folder(work_folder(spark, "topic"))
-    publish_feed(spark, csv_path, location, topic_name)
+    publish_feed(spark, read_trajectories(spark, csv_path), location, topic_name)
     return read_feed(spark, location, topic_name)

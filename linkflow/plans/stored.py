@@ -14,9 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkflow.operators import metrics, ranking
 from linkflow.plans.archive import PEAK_HI, PEAK_LO
 from linkflow.session import pin_utc
-from linkflow.sources.stores import DocumentStore, PartitionedStore, link_stats_store, position_archive
-
-Store = str | PartitionedStore | DocumentStore
+from linkflow.sources.stores import Store, link_stats_store, position_archive
 
 
 def stored_least_traffic(

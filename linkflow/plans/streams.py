@@ -1,7 +1,7 @@
 """Streaming jobs over the stored topic and archive.
 
 Each job replays stored history into a stream input folder in time order, one
-chunk per trigger, runs the streaming query on it with its own checkpoint,
+interval per trigger, runs the streaming query on it with its own checkpoint,
 and returns what the query wrote.  Against a live broker the same queries run
 unchanged on ``sources.topic.kafka(...)``; only the source differs.
 
@@ -27,14 +27,8 @@ from linkflow.session import pin_utc, work_folder
 from linkflow.sources import topic
 from linkflow.sources.stores import PartitionedStore, link_stats_store, position_archive
 from linkflow.sources.tables import read_table
-from linkflow.streaming import queries
-from linkflow.streaming.replay import (
-    CHUNK,
-    append_to_folder,
-    chunked,
-    replay_in_order,
-    stage_in_chunks,
-)
+from linkflow.streaming import queries, repair
+from linkflow.streaming.replay import CHUNK, History, append_to_folder, chunk_of, history, replay
 
 FEED_TOPIC = "vehicle_feed"
 FEED_PATTERN = "vehicle_feed.*"
@@ -45,43 +39,40 @@ TOPIC_INTERVAL = 120
 ARCHIVE_INTERVAL = 7200
 
 
-def staged_topic(spark: SparkSession, tables_dir: str, interval: int = TOPIC_INTERVAL):
-    """The stored topic records staged in arrival-ordered chunks."""
+def stored_topic(spark: SparkSession, tables_dir: str, interval: int = TOPIC_INTERVAL) -> History:
+    """The stored topic's records in the order of their arrival."""
     pin_utc(spark)
-    records = read_table(spark, tables_dir, "position_messages")
-    return stage_in_chunks(spark, records, "msg_ts", interval)
+    return history(read_table(spark, tables_dir, "position_messages"), "msg_ts", interval)
 
 
 def run_over_replay(
-    staged: DataFrame,
-    chunk_ids: list[int],
+    past: History,
     input_folder: str,
     start: Callable[[], list[StreamingQuery]],
     first: int = 0,
     last: int | None = None,
 ) -> list[StreamingQuery]:
-    """Feed chunks ``first..last`` to ``input_folder`` and let the queries take each as a trigger.
+    """Feed intervals ``first..last`` to ``input_folder`` and let the queries take each as a trigger.
 
-    The queries are started after the first chunk is written (a file stream
+    The queries are started after the first one is written (a file stream
     needs its folder) and stopped at the end; their checkpoints keep their
     progress for a later call.
     """
     write = append_to_folder(input_folder)
-    if not chunk_ids:  # the query still needs a folder to read
-        write(staged.drop(CHUNK).limit(0))
-    replay_in_order(staged, chunk_ids, write, first=first, last=first)
+    if not past.chunks:  # the query still needs a folder to read
+        write(past.rows.limit(0))
+    replay(past, write, first=first, last=first)
     running = start()
 
-    def settle(_position: int) -> None:
+    def settle() -> None:
         for q in running:
             q.processAllAvailable()
             if q.exception() is not None:
                 raise q.exception()
 
     try:
-        settle(first)
-        if last is None or last > first:
-            replay_in_order(staged, chunk_ids, write, after_chunk=settle, first=first + 1, last=last)
+        settle()
+        replay(past, write, after=settle, first=first + 1, last=last)
     finally:
         for q in running:
             q.stop()
@@ -96,12 +87,12 @@ def ingest_positions(
     spark: SparkSession, tables_dir: str, interval: int = TOPIC_INTERVAL, topic_name: str = FEED_TOPIC
 ) -> DataFrame:
     """Archive every record of the feed topic, decoded; return the archive."""
-    staged, ids = staged_topic(spark, tables_dir, interval)
+    past = stored_topic(spark, tables_dir, interval)
     folder, checkpoint = work_folder(spark, "topic"), work_folder(spark, "checkpoint")
     archive = position_archive(work_folder(spark, "archive"))
     rejects = PartitionedStore(work_folder(spark, "rejects"), schemas.REJECTED_RECORD)
     run_over_replay(
-        staged, ids, folder,
+        past, folder,
         lambda: [queries.start_archive(
             _records(spark, folder, "subscribe", topic_name), archive, checkpoint, rejects
         )],
@@ -113,11 +104,11 @@ def ingest_by_pattern(
     spark: SparkSession, tables_dir: str, interval: int = TOPIC_INTERVAL, pattern: str = FEED_PATTERN
 ) -> DataFrame:
     """Archive every record of every topic matching ``pattern``, with its topic."""
-    staged, ids = staged_topic(spark, tables_dir, interval)
+    past = stored_topic(spark, tables_dir, interval)
     folder, checkpoint = work_folder(spark, "topic"), work_folder(spark, "checkpoint")
     archive = PartitionedStore(work_folder(spark, "archive"), schemas.TOPIC_POSITION)
     run_over_replay(
-        staged, ids, folder,
+        past, folder,
         lambda: [queries.start_archive(
             _records(spark, folder, "subscribePattern", pattern), archive, checkpoint
         )],
@@ -125,31 +116,58 @@ def ingest_by_pattern(
     return archive.read(spark)
 
 
-def finalized_link_stats(
-    spark: SparkSession, tables_dir: str, interval: int = TOPIC_INTERVAL, topic_name: str = FEED_TOPIC
-) -> DataFrame:
-    """Watermarked append-mode statistics of the feed topic, each group written once."""
-    staged, ids = staged_topic(spark, tables_dir, interval)
+def _finalized(spark: SparkSession, tables_dir: str, interval: int, topic_name: str) -> tuple[PartitionedStore, str]:
+    """The statistics store and the checkpoint that the finalized statistics leave after the whole topic."""
+    past = stored_topic(spark, tables_dir, interval)
     folder, checkpoint = work_folder(spark, "topic"), work_folder(spark, "checkpoint")
     store = link_stats_store(work_folder(spark, "stats"))
     run_over_replay(
-        staged, ids, folder,
+        past, folder,
         lambda: [queries.start_finalized_stats(
             _records(spark, folder, "subscribe", topic_name), store, checkpoint
         )],
     )
+    return store, checkpoint
+
+
+def finalized_link_stats(
+    spark: SparkSession, tables_dir: str, interval: int = TOPIC_INTERVAL, topic_name: str = FEED_TOPIC
+) -> DataFrame:
+    """Watermarked append-mode statistics of the feed topic, each group written once."""
+    store, _ = _finalized(spark, tables_dir, interval, topic_name)
     return store.read(spark)
 
 
+def finish_link_stats(
+    spark: SparkSession, tables_dir: str, interval: int = TOPIC_INTERVAL, topic_name: str = FEED_TOPIC
+) -> DataFrame:
+    """The finalized statistics completed after the topic has gone quiet, with what the watermark held back."""
+    store, checkpoint = _finalized(spark, tables_dir, interval, topic_name)
+    last = repair.write_held_back(spark, store, checkpoint)
+    written = store.read_with_folders(spark)
+    return written.select(*schemas.LINK_STAT.fieldNames(), (F.col("batch_id") == last).alias("held_back"))
+
+
+def repair_link_stats(
+    spark: SparkSession, tables_dir: str, interval: int = TOPIC_INTERVAL, topic_name: str = FEED_TOPIC
+) -> DataFrame:
+    """Correct the live statistics store from the whole topic; return the groups that lacked reports, before and after."""
+    store, _ = _finalized(spark, tables_dir, interval, topic_name)
+    complete = _complete_stats(spark, tables_dir, interval, topic_name).checkpoint()
+    report = repair.missing_reports(complete, store, spark).checkpoint()
+    repair.correct_store(spark, store, complete)
+    return report
+
+
 def running_link_stats(
     spark: SparkSession, tables_dir: str, interval: int = TOPIC_INTERVAL, topic_name: str = FEED_TOPIC
 ) -> DataFrame:
     """Complete-mode statistics of the feed topic, printed after every trigger; the final table."""
-    staged, ids = staged_topic(spark, tables_dir, interval)
+    past = stored_topic(spark, tables_dir, interval)
     folder, checkpoint = work_folder(spark, "topic"), work_folder(spark, "checkpoint")
     output = work_folder(spark, "running")
     run_over_replay(
-        staged, ids, folder,
+        past, folder,
         lambda: [queries.start_running_stats(
             queries.stat_inputs(_records(spark, folder, "subscribe", topic_name)),
             output, checkpoint,
@@ -166,7 +184,7 @@ def stream_archive_and_stats(
     Both queries read the topic independently and keep their own checkpoints,
     so either recovers on its own.  Returns the finalized statistics.
     """
-    staged, ids = staged_topic(spark, tables_dir, interval)
+    past = stored_topic(spark, tables_dir, interval)
     folder = work_folder(spark, "topic")
     archive = position_archive(work_folder(spark, "archive"))
     store = link_stats_store(work_folder(spark, "stats"))
@@ -181,10 +199,43 @@ def stream_archive_and_stats(
             work_folder(spark, "checkpoint"),
         )
 
-    run_over_replay(staged, ids, folder, start)
+    run_over_replay(past, folder, start)
     return store.read(spark)
 
 
+def _numbered_records(spark: SparkSession, tables_dir: str, interval: int, topic_name: str) -> DataFrame:
+    """The topic's records with the number of the interval in which each is replayed."""
+    pin_utc(spark)
+    records = read_table(spark, tables_dir, "position_messages").where(F.col("topic") == topic_name)
+    return records.withColumn(CHUNK, chunk_of(F.col("msg_ts"), interval))
+
+
+def _watermarks(times: DataFrame, delay_seconds: int) -> DataFrame:
+    """For each interval the watermark that the ones before it left, and the one after all of them."""
+    per_chunk = times.groupBy(CHUNK).agg(F.max("time").alias("chunk_max"))
+    earlier = Window.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    mark = lambda latest: F.timestamp_add("SECOND", F.lit(-delay_seconds), latest)
+    return per_chunk.select(
+        CHUNK,
+        mark(F.max("chunk_max").over(earlier)).alias("watermark"),
+        mark(F.max("chunk_max").over(Window.partitionBy())).alias("final_watermark"),
+    )
+
+
+def _complete_stats(
+    spark: SparkSession, tables_dir: str, interval: int, topic_name: str, delay_seconds: int = DELAY_SECONDS
+) -> DataFrame:
+    """Statistics of all records with a time; ``missed`` of them the stream dropped as late or never finalized."""
+    records = _numbered_records(spark, tables_dir, interval, topic_name)
+    reports = codec.decode_messages(records, "value", keep=[CHUNK], schema=schemas.STAT_INPUT).where(F.col("time").isNotNull())
+    times = codec.decode_messages(records, "value", keep=[CHUNK], schema=schemas.EVENT_TIME)
+    late = F.coalesce(F.col("time") <= F.col("watermark"), F.lit(False))
+    marked = reports.join(F.broadcast(_watermarks(times, delay_seconds)), CHUNK)
+    return marked.groupBy("time", "link").agg(
+        F.avg("v").alias("vspeed"), F.count("name").alias("vcount"), F.count_if(late | (F.col("time") > F.col("final_watermark"))).alias("missed")
+    )
+
+
 def late_rows(
     spark: SparkSession,
     tables_dir: str,
@@ -201,20 +252,11 @@ def late_rows(
     Only the ``time`` key is parsed for every record; the few late records are
     then decoded in full.
     """
-    pin_utc(spark)
-    stored = read_table(spark, tables_dir, "position_messages")
-    records = chunked(stored, "msg_ts", interval).where(F.col("topic") == topic_name)
+    records = _numbered_records(spark, tables_dir, interval, topic_name)
     times = codec.decode_messages(
         records, "value", keep=queries.RECORD_KEY + [CHUNK, "value"], schema=schemas.EVENT_TIME
     )
-    per_chunk = times.groupBy(CHUNK).agg(F.max("time").alias("chunk_max"))
-    earlier = Window.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_chunk.select(
-        CHUNK,
-        F.timestamp_add("SECOND", F.lit(-delay_seconds), F.max("chunk_max").over(earlier)).alias(
-            "watermark"
-        ),
-    )
+    marks = _watermarks(times, delay_seconds)
     late = times.join(F.broadcast(marks), CHUNK).where(F.col("time") <= F.col("watermark"))
     decoded = codec.decode_messages(
         late.drop("time"), "value", keep=queries.RECORD_KEY + ["watermark", CHUNK],
@@ -225,16 +267,16 @@ def late_rows(
     )
 
 
-def staged_archive(spark: SparkSession, tables_dir: str, interval: int = ARCHIVE_INTERVAL):
-    """Archived positions (without the store id) staged in event-time chunks, null times last."""
+def stored_archive(spark: SparkSession, tables_dir: str, interval: int = ARCHIVE_INTERVAL) -> History:
+    """Archived positions (without the store id) in the order of their times, null times last."""
     pin_utc(spark)
     positions = read_table(spark, tables_dir, "archived_positions").select(*schemas.POSITION_FIELDS)
-    return stage_in_chunks(spark, positions, "time", interval)
+    return history(positions, "time", interval)
 
 
 def backfill(spark: SparkSession, tables_dir: str, interval: int = ARCHIVE_INTERVAL) -> DataFrame:
     """Replay the archive as a stream in ascending time order; return what the stream delivered."""
-    staged, ids = staged_archive(spark, tables_dir, interval)
+    past = stored_archive(spark, tables_dir, interval)
     folder, checkpoint, output = (
         work_folder(spark, "backfill"), work_folder(spark, "checkpoint"), work_folder(spark, "replayed")
     )
@@ -247,13 +289,13 @@ def backfill(spark: SparkSession, tables_dir: str, interval: int = ARCHIVE_INTER
             .start(output)
         ]
 
-    run_over_replay(staged, ids, folder, start)
+    run_over_replay(past, folder, start)
     return spark.read.schema(schemas.POSITION).parquet(output)
 
 
 def backfill_running_stats(spark: SparkSession, tables_dir: str, interval: int = ARCHIVE_INTERVAL) -> DataFrame:
     """Complete-mode statistics over the archive replayed in time order; the final table."""
-    staged, ids = staged_archive(spark, tables_dir, interval)
+    past = stored_archive(spark, tables_dir, interval)
     folder, checkpoint, output = (
         work_folder(spark, "backfill"), work_folder(spark, "checkpoint"), work_folder(spark, "running")
     )
@@ -262,7 +304,7 @@ def backfill_running_stats(spark: SparkSession, tables_dir: str, interval: int =
         stream = spark.readStream.schema(schemas.POSITION).parquet(folder)
         return [queries.start_running_stats(stream, output, checkpoint, preview_rows=0)]
 
-    run_over_replay(staged, ids, folder, start)
+    run_over_replay(past, folder, start)
     return queries.latest_running_stats(spark, output)
 
 

@@ -79,6 +79,9 @@ LINK_STAT = T.StructType(
     ]
 )
 
+# A finalized link statistic as a document, named after its slot and link.
+LINK_STAT_DOCUMENT = T.StructType([T.StructField("_id", T.StringType())] + LINK_STAT.fields)
+
 # Number of distinct links a vehicle was reported on.
 ROUTE_LENGTH = T.StructType(
     [

@@ -12,9 +12,14 @@ own (day, run, batch) partitions (dynamic partition overwrite), so a replayed
 batch leaves the store unchanged.  Batch ids restart with a new checkpoint,
 so each writer is bound to a run id derived from its checkpoint.
 
+A batch can also come back under another id, as after a lost checkpoint.  Where
+that matters, documents are named after what they hold: ``NamedDocuments``
+stores each name once, whatever batch brings it.
+
 Stores behind any Spark connector (a document database such as MongoDB,
 JSON files, ...) are supported as a plain ``format`` plus options; such
-stores are append-only and therefore at-least-once.
+stores are append-only and therefore at-least-once, unless the connector
+replaces documents by their ``_id``.
 """
 
 from __future__ import annotations
@@ -22,7 +27,8 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,17 +59,24 @@ class PartitionedStore:
 
     def write_batch(self, batch: DataFrame, batch_id: int, run: str = "batch") -> None:
         """Write one micro-batch; writing the same batch again replaces it."""
-        # INT96, Spark's default, carries no row-group statistics, so time
-        # filters could not skip row groups; microsecond INT64 timestamps can.
-        batch.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        out = batch.select(*self.schema.fieldNames()).select(
+        self.replace_folders(self.with_folders(batch, batch_id, run))
+
+    def with_folders(self, rows: DataFrame, batch_id: int, run: str) -> DataFrame:
+        """``rows`` with the day, run and batch whose folder each belongs to."""
+        return rows.select(*self.schema.fieldNames()).select(
             "*",
             utc_day(F.col(self.time_col)).alias("day"),
             F.lit(run).alias("run"),
             F.lit(int(batch_id)).cast("bigint").alias("batch_id"),
         )
+
+    def replace_folders(self, rows: DataFrame) -> None:
+        """Write ``rows`` in place of all that their folders hold; other folders stay."""
+        # INT96, Spark's default, carries no row-group statistics, so time
+        # filters could not skip row groups; microsecond INT64 timestamps can.
+        rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         (
-            out.write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*PARTITIONS)
             .parquet(self.path)
@@ -89,8 +102,7 @@ class PartitionedStore:
         With ``include_lo`` the range is ``lo <= time < hi``.  Day folders
         outside the bounds are pruned before any file is opened.
         """
-        full = T.StructType(self.schema.fields + _PARTITION_FIELDS)
-        df = spark.read.schema(full).parquet(self.path)
+        df = self.read_with_folders(spark)
         if lo is not None and hi is not None:
             lo_day, hi_day = to_utc(lo).date(), to_utc(hi).date()
             in_days = df.where(F.col("day").between(F.lit(lo_day), F.lit(hi_day)))
@@ -98,13 +110,78 @@ class PartitionedStore:
             df = in_range(in_days, lo, hi, self.time_col)
         return df.select(*self.schema.fieldNames())
 
+    def read_with_folders(self, spark: SparkSession) -> DataFrame:
+        """All stored records with the day, run and batch they were written under."""
+        return spark.read.schema(T.StructType(self.schema.fields + _PARTITION_FIELDS)).parquet(self.path)
+
+
+class NamedDocuments:
+    """A Parquet folder of documents that are stored once for each ``_id``.
+
+    ``block`` says in which part of the folder a document lies.  It must always
+    be the same for the same document, and a batch should span few blocks: its
+    names are compared with those in its blocks only, so that a write costs the
+    same however long the history is.  A document that is there already stays
+    as it is.  One writer at a time may add to a block.
+    """
+
+    def __init__(self, path: str, schema: T.StructType, block: Column, time_col: str = "time"):
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.block = block.cast("bigint").alias("block")
+        self.time_col = time_col
+
+    def write_batch(self, batch: DataFrame, batch_id: int, run: str = "batch") -> None:
+        """Add the batch's documents that aren't stored yet."""
+        spark = batch.sparkSession
+        spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        named = batch.select(*self.schema.fieldNames(), self.block).dropDuplicates(["_id"])
+        touched = [row.block for row in batch.select(self.block).distinct().collect()]
+        try:
+            stored = spark.read.schema("_id string, block long").parquet(self.path)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+        else:
+            inside = F.col("block").isin([block for block in touched if block is not None])
+            inside = inside | F.col("block").isNull() if None in touched else inside
+            named = named.join(stored.where(inside), "_id", "left_anti")
+        named.select(*self.schema.fieldNames(), "block").write.mode("append").partitionBy("block").parquet(self.path)
+
+    def writer(self, run: str):
+        """A ``foreachBatch`` callback."""
+        return self.write_batch
+
+    def read(
+        self,
+        spark: SparkSession,
+        lo: str | dt.datetime | None = None,
+        hi: str | dt.datetime | None = None,
+        include_lo: bool = False,
+    ) -> DataFrame:
+        """The stored documents; with bounds, those with ``lo < time < hi``, or ``lo <= time < hi`` with ``include_lo``."""
+        df = spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
+        if lo is not None and hi is not None:
+            df = (in_half_open_range if include_lo else in_open_range)(df, lo, hi, self.time_col)
+        return df
 
-def position_archive(store: str | PartitionedStore | DocumentStore) -> PartitionedStore | DocumentStore:
+
+def position_documents(path: str) -> NamedDocuments:
+    """Archived messages, each named after its record: topic, partition and offset.  A block is an hour of arrival."""
+    return NamedDocuments(path, schemas.ARCHIVED_POSITION, F.floor(F.unix_seconds("msg_ts") / 3600))
+
+
+def link_stat_documents(path: str) -> NamedDocuments:
+    """Link statistics, each named after its slot and link.  A block is an hour of slots."""
+    return NamedDocuments(path, schemas.LINK_STAT_DOCUMENT, F.floor(F.unix_seconds("time") / 3600))
+
+
+def position_archive(store: Store) -> PartitionedStore | DocumentStore | NamedDocuments:
     """The archive in a folder; a store is returned as it is."""
     return PartitionedStore(store, schemas.POSITION) if isinstance(store, str) else store
 
 
-def link_stats_store(store: str | PartitionedStore | DocumentStore) -> PartitionedStore | DocumentStore:
+def link_stats_store(store: Store) -> PartitionedStore | DocumentStore | NamedDocuments:
     """The statistics store in a folder; a store is returned as it is."""
     return PartitionedStore(store, schemas.LINK_STAT) if isinstance(store, str) else store
 
@@ -156,8 +233,16 @@ class DocumentStore:
         return df.select(*self.schema.fieldNames())
 
 
+#: A folder, or a store in any of its forms.
+Store = str | PartitionedStore | DocumentStore | NamedDocuments
+
+
 def mongodb_store(schema: T.StructType, database: str, collection: str, **options: str) -> DocumentStore:
-    """A collection of the MongoDB Spark connector (which must be on the classpath)."""
+    """A collection of the MongoDB Spark connector (which must be on the classpath).
+
+    The connector replaces documents by ``_id``: with that field in ``schema``,
+    a batch that comes twice is stored once.
+    """
     return DocumentStore(
         schema, "mongodb", {"database": database, "collection": collection, **options}
     )

@@ -81,11 +81,16 @@ def read_records(
     mode: str = "subscribe",
     topics: str = "vehicle_feed",
     streaming: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Records of the subscribed topics from the earliest offset, as a stream or a batch."""
+    """Records of the subscribed topics from the earliest offset, as a stream or a batch.
+
+    A trigger takes at most ``max_per_trigger`` records of a broker, or files of a folder.
+    """
     if location.is_kafka:
         reader = spark.readStream if streaming else spark.read
+        if streaming and max_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
         df = (
             reader.format("kafka")
             .option("kafka.bootstrap.servers", location.address)
@@ -97,8 +102,8 @@ def read_records(
         return _from_kafka(df)
     if streaming:
         reader = spark.readStream.schema(schemas.TOPIC_RECORD)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        if max_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_per_trigger)
     else:
         reader = spark.read.schema(schemas.TOPIC_RECORD)
     df = reader.options(**location.options).format(location.fmt).load(location.address)

@@ -28,7 +28,7 @@ from linkflow import schemas
 from linkflow.functions import codec
 from linkflow.operators.metrics import link_stats
 from linkflow.sources.preview import preview
-from linkflow.sources.stores import PartitionedStore, run_id
+from linkflow.sources.stores import PartitionedStore, Store, run_id
 
 WATERMARK_DELAY = "5 seconds"
 RECORD_KEY = ["topic", "msg_partition", "msg_offset"]
@@ -68,7 +68,7 @@ def on_batch(*callbacks):
 
 def start_archive(
     records: DataFrame,
-    archive: PartitionedStore,
+    archive: Store,
     checkpoint: str,
     rejects: PartitionedStore | None = None,
     name: str | None = None,
@@ -77,14 +77,15 @@ def start_archive(
 ) -> StreamingQuery:
     """Append every decoded record to the archive (and flagged ones to ``rejects``).
 
-    The archive keeps the columns of its schema (the ten position fields, and
-    the topic where the archive spans several topics).
+    The archive keeps the columns of its schema: the ten position fields, the
+    topic where the archive spans several topics, and ``_id`` where documents
+    are named after their records.
     """
     run = run_id(checkpoint)
-    decoded = decoded_positions(records, RECORD_KEY)
+    decoded = decoded_positions(records, [*RECORD_KEY, "msg_ts"]).withColumn("_id", F.concat_ws("/", *RECORD_KEY))
 
     def write_archive(batch: DataFrame, batch_id: int) -> None:
-        archive.write_batch(batch.select(*archive.schema.fieldNames()), batch_id, run)
+        archive.write_batch(batch, batch_id, run)
 
     def write_rejects(batch: DataFrame, batch_id: int) -> None:
         flagged = batch.where(F.col("malformed")).select(*rejects.schema.fieldNames())
@@ -116,7 +117,7 @@ def finalized_link_stats(decoded: DataFrame, delay: str = WATERMARK_DELAY) -> Da
 
 def start_finalized_stats(
     records: DataFrame,
-    store: PartitionedStore,
+    store: Store,
     checkpoint: str,
     delay: str = WATERMARK_DELAY,
     name: str | None = None,
@@ -124,7 +125,8 @@ def start_finalized_stats(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Write each finalized (time, link) statistic once to the statistics store."""
-    stats = finalized_link_stats(stat_inputs(records), delay)
+    name_of = F.concat(F.unix_micros("time"), F.coalesce(F.concat(F.lit("/"), F.col("link")), F.lit("")))
+    stats = finalized_link_stats(stat_inputs(records), delay).withColumn("_id", name_of)
     callbacks = [store.writer(run_id(checkpoint))]
     if preview_rows:
         callbacks.append(_preview_callback(preview_rows, "finalized statistics"))
@@ -147,21 +149,22 @@ def start_running_stats(
     delay: str = WATERMARK_DELAY,
     preview_rows: int = 20,
     name: str | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep the complete statistics table; write it under ``output`` and print it per trigger.
 
-    Each trigger's table goes to its own ``batch_id`` partition (a repeated
-    trigger replaces only its own partition); ``latest_running_stats`` reads
-    the newest one.
+    Two copies take turns: each trigger's table replaces the one before the
+    last, so a reader always finds a whole table and the folder doesn't grow
+    with the triggers.  ``latest_running_stats`` reads the newer copy.
     """
     stats = link_stats(positions.withWatermark("time", delay))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+            batch.withColumns({"batch_id": F.lit(int(batch_id)).cast("bigint"), "copy": F.lit(batch_id % 2)})
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("copy")
             .parquet(output)
         )
 
@@ -176,6 +179,8 @@ def start_running_stats(
     )
     if name:
         writer = writer.queryName(name)
+    if trigger:
+        writer = writer.trigger(**trigger)
     return writer.start()
 
 
@@ -214,8 +219,8 @@ def await_queries(
 def start_pipeline(
     archive_records: DataFrame,
     stats_records: DataFrame,
-    archive: PartitionedStore,
-    stats: PartitionedStore,
+    archive: Store,
+    stats: Store,
     archive_checkpoint: str,
     stats_checkpoint: str,
     rejects: PartitionedStore | None = None,

@@ -1,24 +1,25 @@
 """Replaying stored rows into a stream in order (backfill).
 
 Stored history (topic records in arrival order, archived positions in event
-time order) is cut at multiples of a fixed time interval, staged once
-partitioned by chunk, and appended to a stream's input folder one chunk after
-another.  A chunk never holds rows of a later time than a following chunk; rows
-without a time come last.  Where a row falls depends on its own time only, so
-the order and partitioning of the stored table change nothing, and a chunk
-doesn't grow with the length of the history.  Only the chunk numbers pass
-through the driver.
-
-A callback after each chunk lets a running query take it as its own trigger
+time order) is cut at multiples of a fixed time interval and appended to a
+stream's input folder one interval after another, rows without a time last.
+Each interval is read straight from the stored table, with its ends as a filter
+that reaches the scan, and written once.  Where a row falls depends on its own
+time only, so the order and partitioning of the table change nothing.
+
+A callback after each interval lets a running query take it as its own trigger
 (``processAllAvailable``), which makes micro-batch boundaries, and with them
-watermark behaviour, reproducible.  There is no wall-clock pacing.
+watermark behaviour, reproducible.  The interval thus defines which records are
+late, and how many triggers a history takes: a trigger has a fixed cost, so a
+longer history wants a longer interval.  There is no wall-clock pacing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkflow.session import work_folder
@@ -28,45 +29,63 @@ CHUNK = "_chunk"
 LAST_CHUNK = 2**62
 
 
-def chunked(df: DataFrame, order_col: str, interval: int) -> DataFrame:
-    """``df`` with its chunk number: which interval of so many seconds the row's time lies in."""
-    number = F.floor(F.unix_micros(F.col(order_col)) / F.lit(interval * 1_000_000))
-    return df.withColumn(CHUNK, F.coalesce(number, F.lit(LAST_CHUNK)).cast("bigint"))
+def chunk_of(time: Column, interval: int) -> Column:
+    """Which interval of so many seconds a time lies in."""
+    number = F.floor(F.unix_micros(time) / F.lit(interval * 1_000_000))
+    return F.coalesce(number, F.lit(LAST_CHUNK)).cast("bigint")
+
+
+@dataclass(frozen=True)
+class History:
+    """A stored table in the intervals of time in which it is replayed."""
+
+    rows: DataFrame
+    order_col: str
+    interval: int
+    #: The intervals that have rows, in order.
+    chunks: list[int]
+
+    def part(self, chunk: int) -> DataFrame:
+        time = F.col(self.order_col)
+        if chunk == LAST_CHUNK:
+            return self.rows.where(time.isNull())
+        start, end = (F.timestamp_seconds(F.lit(n * self.interval)) for n in (chunk, chunk + 1))
+        return self.rows.where((time >= start) & (time < end))
+
+
+def history(rows: DataFrame, order_col: str, interval: int) -> History:
+    """``rows`` ready to be replayed; only the numbers of the intervals pass through the driver."""
+    numbers = rows.select(chunk_of(F.col(order_col), interval).alias(CHUNK)).distinct()
+    return History(rows, order_col, interval, sorted(row[CHUNK] for row in numbers.collect()))
 
 
-def stage_in_chunks(
-    spark: SparkSession, df: DataFrame, order_col: str, interval: int
-) -> tuple[DataFrame, list[int]]:
-    """Write ``df`` once, partitioned by chunk; return the staged table and its chunk numbers."""
-    folder = work_folder(spark, "staged")
-    rows = chunked(df, order_col, interval)
-    rows.write.partitionBy(CHUNK).parquet(folder)
-    staged = spark.read.schema(rows.schema).parquet(folder)
-    ids = sorted(r[CHUNK] for r in staged.select(CHUNK).distinct().collect())
-    return staged, ids
+def written_in_order(spark: SparkSession, rows: DataFrame, order_col: str) -> DataFrame:
+    """Computed rows written down by time, so that an interval reads its own part only."""
+    folder = work_folder(spark, "ordered")
+    # Spark's default type for stored times has no statistics to skip row groups by.
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    rows.orderBy(order_col).write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
-def replay_in_order(
-    staged: DataFrame,
-    chunk_ids: list[int],
-    write_chunk: Callable[[DataFrame], None],
-    after_chunk: Callable[[int], None] | None = None,
+def replay(
+    past: History,
+    write: Callable[[DataFrame], None],
+    after: Callable[[], None] | None = None,
     first: int = 0,
     last: int | None = None,
 ) -> None:
-    """Hand chunks ``first..last`` (positions in ``chunk_ids``) to ``write_chunk`` in order."""
-    stop = len(chunk_ids) if last is None else min(last + 1, len(chunk_ids))
-    for position in range(first, stop):
-        chunk = staged.where(F.col(CHUNK) == chunk_ids[position]).drop(CHUNK)
-        write_chunk(chunk)
-        if after_chunk:
-            after_chunk(position)
+    """Hand the intervals ``first..last`` (positions in ``past.chunks``) to ``write`` in order."""
+    for chunk in past.chunks[first : None if last is None else last + 1]:
+        write(past.part(chunk))
+        if after:
+            after()
 
 
 def append_to_folder(path: str) -> Callable[[DataFrame], None]:
-    """A chunk writer that appends Parquet files to a stream's input folder."""
+    """A writer that appends Parquet files to a stream's input folder."""
 
-    def write(chunk: DataFrame) -> None:
-        chunk.write.mode("append").parquet(path)
+    def write(rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(path)
 
     return write

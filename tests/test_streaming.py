@@ -154,7 +154,7 @@ def test_finalized_stats_equal_batch_minus_late_rows(spark):
 
 def test_late_rows_match_spark_drop_count(spark, tmp_path):
     folder = tables("sf0.001")
-    staged, ids = streams.staged_topic(spark, folder, interval=240)
+    past = streams.stored_topic(spark, folder, interval=240)
     topic_folder = str(tmp_path / "topic")
     store_path = str(tmp_path / "stats")
     from linkflow.sources import topic
@@ -164,7 +164,7 @@ def test_late_rows_match_spark_drop_count(spark, tmp_path):
         records = topic.read_records(spark, topic.record_folder(topic_folder), "subscribe", "vehicle_feed")
         return [queries.start_finalized_stats(records, link_stats_store(store_path), str(tmp_path / "ck"))]
 
-    (q,) = streams.run_over_replay(staged, ids, topic_folder, start)
+    (q,) = streams.run_over_replay(past, topic_folder, start)
     dropped = sum(
         p["stateOperators"][0]["numRowsDroppedByWatermark"]
         for p in q.recentProgress
@@ -242,7 +242,7 @@ def test_archive_stream_into_a_connector_store(spark, tmp_path):
     from linkflow.sources.stores import DocumentStore
 
     folder = tables("sf0.001")
-    staged, ids = streams.staged_topic(spark, folder, interval=240)
+    past = streams.stored_topic(spark, folder, interval=240)
     topic_folder = str(tmp_path / "topic")
     store = DocumentStore(schemas.POSITION, "json", {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}, str(tmp_path / "docs"))
 
@@ -250,7 +250,7 @@ def test_archive_stream_into_a_connector_store(spark, tmp_path):
         records = topic.read_records(spark, topic.record_folder(topic_folder), "subscribe", "vehicle_feed")
         return [queries.start_archive(records, store, str(tmp_path / "ck"))]
 
-    streams.run_over_replay(staged, ids, topic_folder, start)
+    streams.run_over_replay(past, topic_folder, start)
     assert _same_multiset(store.read(spark), _feed_decoded(spark, folder))
 
 
@@ -259,7 +259,7 @@ def test_restart_from_checkpoint_matches_uninterrupted_run(spark, tmp_path):
     from linkflow.sources.stores import link_stats_store, position_archive
 
     folder = tables("sf0.001")
-    staged, ids = streams.staged_topic(spark, folder, interval=240)
+    past = streams.stored_topic(spark, folder, interval=240)
 
     def run(name, pieces):
         topic_folder = str(tmp_path / name / "topic")
@@ -276,7 +276,7 @@ def test_restart_from_checkpoint_matches_uninterrupted_run(spark, tmp_path):
             return queries.start_pipeline(records(), records(), archive_store, store, *checkpoints)
 
         for first, last in pieces:
-            streams.run_over_replay(staged, ids, topic_folder, start, first=first, last=last)
+            streams.run_over_replay(past, topic_folder, start, first=first, last=last)
         return archive_store.read(spark), store.read(spark)
 
     straight_archive, straight_stats = run("straight", [(0, None)])
