@@ -2,9 +2,9 @@
 
 People type a choice (1 least traffic, 2 highest speed, any other integer
 longest routes) and two times of day.  All requests are answered in one
-distributed pass: link statistics are computed once, every request's range is
-joined to the statistics or the positions it covers (a bucketed range join),
-and each request keeps its own top rows through a per-request ranking.
+distributed pass.  Link statistics are computed once and their best rows kept
+for nested intervals of time, of which a request reads a few; a vehicle's links
+are counted where it first reports them within a request's range.
 Requests that cannot be read are set aside with their id, not failed.
 """
 
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from linkflow.functions.typed_text import is_integer, long_value, time_on_day, trimmed
 from linkflow.operators import metrics, ranking
+from linkflow.operators.first_visits import links_in_ranges
+from linkflow.operators.nested_ranges import best_in_ranges
 from linkflow.operators.ranges import in_half_open_range
-from linkflow.operators.range_join import join_time_ranges
 from linkflow.plans.archive import archive_positions
 from linkflow.session import checkpoint_root, pin_utc
 from linkflow.sources.tables import read_table
@@ -89,9 +90,9 @@ def rejected_requests(spark: SparkSession, tables_dir: str, day: str = QUERY_DAY
 def answer_menu_requests(spark: SparkSession, tables_dir: str, day: str = QUERY_DAY) -> DataFrame:
     """Answer every readable request on the whole archive, rank 1 upwards per request.
 
-    Least-traffic and highest-speed requests share one statistics aggregation
-    and one ranking: each request's order key is its own (fewest reports, or
-    highest speed), followed by the common tie-breaks.
+    A range's statistic with the fewest reports and its fastest one are the least
+    in the order of each question, ties included, so both come from one table of
+    minima.
     """
     checkpoint_root(spark)
     # Typed requests are few; parsing them once into the checkpoint folder keeps
@@ -106,28 +107,26 @@ def answer_menu_requests(spark: SparkSession, tables_dir: str, day: str = QUERY_
         archive_positions(spark, tables_dir), f"{day} 00:00:00", f"{next_day} 00:00:00"
     )
 
-    stats = metrics.link_stats(positions)
-    stat_requests = valid.where(F.col("query").isin(LEAST_TRAFFIC, HIGHEST_SPEED))
-    paired = join_time_ranges(stats, stat_requests, include_lo=False)
-    fewest = F.col("query") == LEAST_TRAFFIC
-    candidates = paired.where(fewest | ranking.has_speed(F.col("vspeed")))
-    primary = F.when(fewest, F.col("vcount").cast("double")).otherwise(-F.col("vspeed"))
-    single = ranking.top_k_per_group(
-        candidates.withColumn("_primary", primary),
-        "request_id",
-        [F.asc("_primary"), F.asc("time"), F.asc_nulls_last("link")],
-        1,
-    )
-
-    route_requests = valid.where(F.col("query") == LONGEST_ROUTES)
-    covered = join_time_ranges(
-        positions.select("time", "name", "link").distinct(), route_requests, include_lo=True
+    ranges = valid.withColumnRenamed("request_id", "range_id")
+    tie_breaks = [F.col("time"), F.col("link").isNull().alias("no_link"), F.col("link"), F.col("vspeed"), F.col("vcount")]
+    stats = metrics.link_stats(positions).select(
+        "time",
+        F.struct(F.col("vcount").cast("double").alias("first"), *tie_breaks).alias(LEAST_TRAFFIC),
+        F.when(ranking.has_speed(F.col("vspeed")), F.struct((-F.col("vspeed")).alias("first"), *tie_breaks)).alias(HIGHEST_SPEED),
     )
-    per_vehicle = covered.groupBy("request_id", "query", "name").agg(
-        F.count_distinct("link").alias("max_distance")
+    stat_ranges = ranges.where(F.col("query").isin(LEAST_TRAFFIC, HIGHEST_SPEED))
+    best = best_in_ranges(stats, stat_ranges, [LEAST_TRAFFIC, HIGHEST_SPEED]).join(F.broadcast(stat_ranges), "range_id")
+    asked = F.when(F.col("query") == LEAST_TRAFFIC, F.col(LEAST_TRAFFIC)).otherwise(F.col(HIGHEST_SPEED))
+    single = (
+        best.select(F.col("range_id").alias("request_id"), "query", F.lit(1).alias("rank"), asked.alias("row"))
+        .where(F.col("row").isNotNull())
+        .select("request_id", "query", "rank", "row.time", "row.link", "row.vspeed", "row.vcount")
     )
+
+    route_ranges = ranges.where(F.col("query") == LONGEST_ROUTES)
+    per_vehicle = links_in_ranges(positions, route_ranges).withColumn("query", F.lit(LONGEST_ROUTES))
     routes = ranking.top_k_per_group(
-        per_vehicle, "request_id", ranking.longest_routes_order(), 10
+        per_vehicle.withColumnRenamed("range_id", "request_id"), "request_id", ranking.longest_routes_order(), 10
     )
 
     typed = {
