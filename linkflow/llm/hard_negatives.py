@@ -25,6 +25,8 @@ from linkflow.session import checkpoint_root, work_folder
 BLOCK_ROWS, TILE_ROWS = 512, 512
 #: Tiles for which a task keeps results open while it reads blocks; any number gives the same result.
 OPEN_TILES = 256
+#: Blocks that a cell holds at least, if there are so many.
+CELL_BLOCKS = 64
 #: Blocks whose ranges are weighed against each other; any number gives the same result.
 PAGE_BLOCKS = 2048
 #: Bits of each component that place a vector on the curve.
@@ -164,10 +166,9 @@ def wanted_blocks(tile: dict, zones: dict, k: int, same_label: bool) -> np.ndarr
     return possible & (most >= np.maximum(floor, reached[:, None])) & (least <= ceiling)
 
 
-def _choices(tiles: DataFrame, blocks: DataFrame, k: int, same_label: bool) -> DataFrame:
+def _choices(tiles: DataFrame, blocks: DataFrame, pages: int, k: int, same_label: bool) -> DataFrame:
     """The blocks that each tile has to read: tile, block.  Reads the blocks' ranges only."""
     zones = blocks.select("block", "dims", "rows", "low_label", "high_label", "low", "high")
-    pages = -(-zones.count() // PAGE_BLOCKS)
 
     def stack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches, page = list(batches), TaskContext.get().partitionId()
@@ -200,13 +201,15 @@ def best_in_windows(asked: DataFrame, blocks: DataFrame, k: int, same_label: boo
     (``floor``, ``ceiling``).  Candidates have the anchor's label or, without
     ``same_label``, any other.
 
-    The blocks are dealt over as many cells as there are shuffle partitions, and
-    a tile goes once to each cell that holds a block it has to read.
+    The blocks are dealt over cells, as many as there are shuffle partitions if
+    there are blocks enough.  A tile goes once to each cell that holds a block
+    it has to read, and gets one list of results from it.
     """
-    cells = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    number = blocks.count()
+    cells = min(int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-number // CELL_BLOCKS)) or 1
     tiles = _in_tiles(asked).checkpoint()
     cell = F.pmod(F.xxhash64("block"), F.lit(cells)).alias("cell")
-    routes = _choices(tiles, blocks, k, same_label).groupBy("tile", cell).agg(F.collect_list("block").alias("to_read"))
+    routes = _choices(tiles, blocks, -(-number // PAGE_BLOCKS), k, same_label).groupBy("tile", cell).agg(F.collect_list("block").alias("to_read"))
     stored = blocks.select(cell, "block", *(F.col(name).alias(f"their_{name}") for name in ("ids", "labels", "vectors")))
     pairs = tiles.join(routes, "tile").join(stored, "cell").where(F.array_contains("to_read", F.col("block"))).drop("to_read", "cell", "block")
 
