@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from linkflow.plans import application, archive, events, menu, messages, streams, traffic, trajectories, trips
+from linkflow.plans import application, archive, events, menu, messages, sketches, streams, traffic, trajectories, trips
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "link_stats": archive.archive_link_stats,
@@ -29,6 +29,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "duplicate_documents": traffic.duplicate_documents,
     "link_speed_profile": traffic.link_speed_profile,
     "jam_episodes": traffic.jam_episodes,
+    "daily_link_vehicles": sketches.daily_link_vehicles,
     "moving_positions": trajectories.moving_positions,
     "trajectory_duration": trajectories.trajectory_duration,
     "time_slots": trajectories.time_slots,
@@ -63,6 +64,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "finalized_link_stats": streams.finalized_link_stats,
     "finish_link_stats": streams.finish_link_stats,
     "repair_link_stats": streams.repair_link_stats,
+    "slow_link_alerts": streams.slow_link_alerts,
     "feed_to_answers": application.feed_to_answers,
     "running_link_stats": streams.running_link_stats,
     "stream_archive_and_stats": streams.stream_archive_and_stats,

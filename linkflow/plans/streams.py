@@ -21,7 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linkflow import schemas
 from linkflow.functions import codec
+from linkflow.functions.links import link_name
 from linkflow.operators.metrics import link_stats
+from linkflow.operators.ranking import has_speed
 from linkflow.plans.archive import PEAK_HI, PEAK_LO
 from linkflow.session import pin_utc, work_folder
 from linkflow.sources import topic
@@ -159,6 +161,23 @@ def repair_link_stats(
     return report
 
 
+def slow_link_alerts(
+    spark: SparkSession, tables_dir: str, interval: int = TOPIC_INTERVAL, topic_name: str = FEED_TOPIC
+) -> DataFrame:
+    """Links that the live topic shows at less than half the mean speed they have in the archive."""
+    past = stored_topic(spark, tables_dir, interval)
+    folder, checkpoint = work_folder(spark, "topic"), work_folder(spark, "checkpoint")
+    store = PartitionedStore(work_folder(spark, "alerts"), schemas.SLOW_LINK)
+    history = read_table(spark, tables_dir, "archived_positions").where(has_speed(F.col("v")) & F.col("link").isNotNull())
+    # Every trigger joins these, so the archive is summed up once beforehand.
+    usual = history.groupBy(link_name(F.col("link")).alias("link")).agg(F.avg("v").alias("usual_speed")).checkpoint()
+    run_over_replay(
+        past, folder,
+        lambda: [queries.start_slow_link_alerts(_records(spark, folder, "subscribe", topic_name), usual, store, checkpoint)],
+    )
+    return store.read(spark)
+
+
 def running_link_stats(
     spark: SparkSession, tables_dir: str, interval: int = TOPIC_INTERVAL, topic_name: str = FEED_TOPIC
 ) -> DataFrame:

@@ -79,6 +79,9 @@ LINK_STAT = T.StructType(
     ]
 )
 
+# A statistic of a link that is much slower than usual.
+SLOW_LINK = T.StructType(LINK_STAT.fields + [T.StructField("usual_speed", T.DoubleType())])
+
 # A finalized link statistic as a document, named after its slot and link.
 LINK_STAT_DOCUMENT = T.StructType([T.StructField("_id", T.StringType())] + LINK_STAT.fields)
 

@@ -26,7 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linkflow import schemas
 from linkflow.functions import codec
+from linkflow.functions.links import link_name
 from linkflow.operators.metrics import link_stats
+from linkflow.operators.ranking import has_speed
 from linkflow.sources.preview import preview
 from linkflow.sources.stores import PartitionedStore, Store, run_id
 
@@ -142,6 +144,34 @@ def start_finalized_stats(
     return writer.start()
 
 
+def slow_links(stats: DataFrame, usual: DataFrame, share: float = 0.5) -> DataFrame:
+    """Statistics whose speed is below ``share`` of the link's usual one; ``usual`` has link and usual_speed.
+
+    Links match without regard to case and outer spaces.  A statistic without a
+    speed or of a link that has no usual speed is never slow.
+    """
+    known = usual.select(link_name(F.col("link")).alias("known_link"), "usual_speed")
+    slow = F.round("vspeed", 6) < F.round(F.col("usual_speed") * share, 6)
+    judged = stats.where(has_speed(F.col("vspeed"))).join(known, link_name(F.col("link")) == F.col("known_link"))
+    return judged.where(slow).drop("known_link")
+
+
+def start_slow_link_alerts(
+    records: DataFrame,
+    usual: DataFrame,
+    store: Store,
+    checkpoint: str,
+    share: float = 0.5,
+    delay: str = WATERMARK_DELAY,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Judge each finalized statistic once against the usual speeds and write the slow ones to ``store``."""
+    alerts = slow_links(finalized_link_stats(stat_inputs(records), delay), usual, share)
+    writer = alerts.writeStream.outputMode("append").foreachBatch(store.writer(run_id(checkpoint)))
+    writer = writer.option("checkpointLocation", checkpoint).queryName("slow_links")
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
 def start_running_stats(
     positions: DataFrame,
     output: str,
