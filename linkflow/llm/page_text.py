@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -20,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: A comment, a tag with its attributes, or a declaration; each ends with the page if it isn't closed.
+#: A quote opens a string only right after an equals sign; elsewhere it is part of a name or value.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.S
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.S
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: How class names start that set the look of text, such as text-sm, and don't say what it is.
@@ -49,6 +51,9 @@ OTHER_NAMES = (
 ).split()
 TELLING = frozenset((*ARTICLE_NAMES, *OTHER_NAMES))
 
+#: Elements around a block that its path names; what lies further out has no weight left.
+NEAREST = 64
+
 PATH_DIMS, WORD_DIMS, SHAPE_DIMS = 96, 32, 4
 INPUTS = PATH_DIMS + WORD_DIMS + SHAPE_DIMS
 UNITS = 24
@@ -60,7 +65,7 @@ PAGES_AT_ONCE = 256
 
 @dataclass(slots=True)
 class Block:
-    path: tuple[tuple[str, ...], ...]  #: each element's tag and other names, from the outermost to the innermost
+    path: tuple[tuple[str, ...], ...]  #: the nearest elements' tags and other names, from the outermost to the innermost
     text: str
     linked: int  #: characters within links
 
@@ -69,6 +74,7 @@ def blocks(page: str) -> list[Block]:
     """The non-empty blocks of a page in order, references decoded and white space reduced to single blanks."""
     found: list[Block] = []
     open_tags: list[tuple[str, tuple[str, ...]]] = []
+    number_open: Counter[str] = Counter()
     parts: list[str] = []
     linked = at = links = 0
 
@@ -77,7 +83,7 @@ def blocks(page: str) -> list[Block]:
         if parts:
             text = " ".join("".join(parts).split())
             if text:
-                found.append(Block(tuple(names for _, names in open_tags), text, linked))
+                found.append(Block(tuple(names for _, names in open_tags[-NEAREST:]), text, linked))
             parts.clear()
         linked = 0
 
@@ -92,6 +98,7 @@ def blocks(page: str) -> list[Block]:
     def close(depth: int) -> None:
         nonlocal links
         links -= sum(tag == "a" for tag, _ in open_tags[depth:])
+        number_open.subtract(tag for tag, _ in open_tags[depth:])
         del open_tags[depth:]
 
     while True:
@@ -110,9 +117,8 @@ def blocks(page: str) -> list[Block]:
         elif name == "br":
             parts.append(" ")
         if tag[1]:
-            depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
-            if depth is not None:
-                close(depth)
+            if number_open[name]:
+                close(next(i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name))
         elif name in HIDDEN:
             if name in DRAWN and tag[3].endswith("/"):
                 continue
@@ -133,6 +139,7 @@ def blocks(page: str) -> list[Block]:
                         break
             given = " ".join(filter(None, (x for m in NAMES.finditer(tag[3]) for x in m.groups()))) if "=" in tag[3] else ""
             open_tags.append((name, (name, *re.findall("[a-z]+", STYLES.sub("", given.lower())))))
+            number_open[name] += 1
             links += name == "a"
 
 
