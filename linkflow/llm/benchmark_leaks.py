@@ -23,6 +23,8 @@ from linkflow.llm.words import find_words, mixed
 
 #: Non-ASCII characters that are neither letters, marks nor digits.
 _OTHER_SIGNS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
+#: Scripts that put no blanks between words: each of their characters counts as a word.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 #: Words are runs of these bytes of lower-cased UTF-8 without other signs: digits, a-z and all of non-ASCII letters.
 WORD_BYTES = np.array([c >= 0x80 or chr(c).isalnum() for c in range(256)])
 _TO_WORDS = bytes(c if WORD_BYTES[c] else 0x20 for c in range(256))
@@ -101,9 +103,10 @@ class SizeClass:
 
 
 def _plain(texts: pa.Array) -> pa.RecordBatch:
-    """The texts in lower case, with a blank for each non-ASCII sign that belongs to no word."""
+    """The texts in lower case, with blanks in place of non-ASCII signs and around characters that are words."""
     lower = pc.utf8_lower(texts.cast(pa.large_string()))
-    return pa.RecordBatch.from_arrays([pc.replace_substring_regex(lower, _OTHER_SIGNS, " ")], ["text"])
+    words = pc.replace_substring_regex(pc.replace_substring_regex(lower, _OTHER_SIGNS, " "), _UNSPACED, r" \1 ")
+    return pa.RecordBatch.from_arrays([words], ["text"])
 
 
 def _words(plain: str) -> list[bytes]:
@@ -176,7 +179,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, shingle: int = 5, share
 
     ``items`` has item_id and text.  A document holds an item if it has at least
     ``share`` of the item's distinct shingles of ``shingle`` words; case and
-    punctuation don't matter, and an item of fewer words is one shingle.  Null
+    punctuation don't matter, and an item of fewer words is one shingle.  In
+    scripts without blanks between words, each character is a word.  Null
     texts and texts without a word match nothing.  Items with equal text appear
     once, under the smallest id.  Other columns are ignored.
 
