@@ -7,6 +7,7 @@ best wins; the better a bit did in training, the more it counts.
 
 from __future__ import annotations
 
+import math
 import random
 import string
 from collections.abc import Iterator
@@ -24,8 +25,6 @@ from linkflow.llm.tables import text_slices
 UNDETERMINED = "und"
 #: Texts that the classifiers are fitted on at most, shared out evenly among the languages.
 SAMPLE_ROWS = 2000
-#: Languages that are learned at most, those with the most texts first.
-LANGUAGES = 400
 #: Hash buckets of n-grams.
 BUCKETS = 4096
 #: Lengths of n-grams, in UTF-8 bytes.
@@ -137,36 +136,42 @@ def _lower(batch: pa.RecordBatch, text: str) -> pa.RecordBatch:
 def _meaningless(text: str) -> str:
     """A text of the same length that says nothing: its characters in random order, or random letters and digits."""
     draw = random.Random(text)
-    text = text[:2000]
     if draw.random() < 0.5:
         return "".join(draw.sample(text, len(text)))
     return "".join(draw.choices([*draw.sample(string.ascii_lowercase + string.digits, draw.randint(12, 36)), " "], k=len(text)))
 
 
-def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, languages: int = LANGUAGES, meaningless: bool = False) -> LanguageModel | None:
+def _smallest_hashes(usable: DataFrame, counted: DataFrame, each: int) -> DataFrame:
+    """The ``each`` rows of every language whose doc_id has the smallest hashes: doc_id, lang.
+
+    Hashes are spread evenly, so a language's count tells below which bound these
+    rows lie, with a margin that practically never fails.  Only what is below
+    the bound is dealt by language and ranked, however many texts one has.
+    """
+    enough = each + 8 * math.sqrt(each) + 16
+    bounds = counted.select("lang", (F.least(F.lit(1.0), enough / F.col("count")) * 2.0**64 - 2.0**63).alias("bound"))
+    key = F.xxhash64("doc_id")
+    near = usable.select("doc_id", "lang").join(F.broadcast(bounds), "lang").where(key.cast("double") <= F.col("bound"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(key, "doc_id"))
+    return near.withColumn("place", place).where(F.col("place") <= each).select("doc_id", "lang")
+
+
+def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, meaningless: bool = False) -> LanguageModel | None:
     """Learn from the rows of ``labelled`` (doc_id, text, lang) that have a language and a letter.
 
     Of each language the texts with the smallest hashes of their ids are taken,
-    ``sample_rows`` in all.  None if there is nothing to learn from.  With
+    ``sample_rows`` in all but at least one.  None if there is nothing to learn from.  With
     ``meaningless``, the model also learns texts without meaning, made from the
     sample, under the name ``und``; rows of that name are then left out.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     if meaningless:
         usable = usable.where(F.col("lang") != UNDETERMINED)
-    counted = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()
-    if not counted:
+    counted = usable.groupBy("lang").count().toArrow()  # a row for each language
+    if not len(counted):
         return None
-    names = sorted(row.lang for row in counted)
-    each = max(1, sample_rows // len(names))
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        usable.where(F.col("lang").isin(names))
-        .select("doc_id", "lang")
-        .withColumn("place", F.row_number().over(by_hash))
-        .where(F.col("place") <= each)
-        .select("doc_id", "lang")
-    )
+    names = sorted(counted.column("lang").to_pylist())
+    chosen = _smallest_hashes(usable, labelled.sparkSession.createDataFrame(counted), max(1, sample_rows // len(names)))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _with_meaningless(batches) if meaningless else batches:
