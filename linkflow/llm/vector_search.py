@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -91,31 +92,34 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     repeats counts once for each row.
 
     Vectors are packed into tiles of bounded size, so that what is joined are a
-    few matrices and not single vectors.  Every query tile meets every vector
-    tile of its length, in a grid: the vector tiles are dealt over ``cells``,
-    and each cell gets the query tiles.  Each product keeps ``k`` hits for each
-    query, and these short lists are merged in a tree of fan-in ``FAN_IN``.
+    few matrices and not single vectors.  Tiles meet in a grid of cells: vector
+    tiles are dealt over its rows and query tiles over its columns, and a tile
+    goes once to each cell of its row or column.  There it meets all tiles of
+    the other side, so what is sent grows with the tiles and not with their
+    pairs.  Each product keeps ``k`` hits for each query, and these short lists
+    are merged in a tree of fan-in ``FAN_IN``.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
     cells = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pick = lambda rows: rows.select("vec_id", "vector").where(F.col("vec_id").isNotNull() & usable(F.col("vector")))
     # Queries come from all over the table: fewer partitions give fuller tiles.
-    asked = _packed(pick(queries).repartition(max(1, cells // FAN_IN))).checkpoint()
-    # A row for each length of vector, holding one number for each query tile.
-    lists = asked.groupBy("dims").agg(F.collect_list("tile").alias("query_tiles"))
+    asked = _packed(pick(queries).repartition(max(1, cells // FAN_IN)))
+    # As many columns as make both sides send about as much.
+    columns = min(cells, max(1, round(math.sqrt(cells * queries.count() / max(1, vectors.count())))))
+    rows = cells // columns
+    dealt = lambda over: F.pmod(F.xxhash64("tile"), F.lit(over))
+    every = lambda number: F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
     stored = (
         _packed(pick(vectors))
-        .join(F.broadcast(lists), "dims")
-        .withColumn("cell", F.pmod(F.xxhash64("tile"), F.lit(cells)).cast("int"))
-        .select("cell", F.explode("query_tiles").alias("query_tile"), "ids", "vectors")
+        .select(dealt(rows).alias("row"), every(columns).alias("column"), "dims", "ids", "vectors")
+        .withColumn("cell", (F.col("row") * columns + F.col("column")).cast("int"))
+        .drop("row", "column")
     )
-    spread = asked.select(
-        F.explode(F.sequence(F.lit(0), F.lit(cells - 1))).alias("cell"),
-        F.col("tile").alias("query_tile"),
-        "dims",
-        F.col("ids").alias("query_ids"),
-        F.col("vectors").alias("queries"),
+    spread = (
+        asked.select(every(rows).alias("row"), dealt(columns).alias("column"), "dims", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
+        .withColumn("cell", (F.col("row") * columns + F.col("column")).cast("int"))
+        .drop("row", "column")
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +143,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         best_first = Window.partitionBy("query_id", *branch).orderBy(F.desc("score"), "vec_id")
         return hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
 
-    hits = stored.join(spread, ["cell", "query_tile"]).mapInArrow(score, _HITS)
+    hits = stored.join(spread, ["cell", "dims"]).mapInArrow(score, _HITS)
     branches = cells
     while branches > FAN_IN:
         branches = -(-branches // FAN_IN)
