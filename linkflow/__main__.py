@@ -1,4 +1,4 @@
-"""Run one job from the command line.
+"""Run one job, or the live ingest, from the command line.
 
     python -m linkflow JOB TABLES_DIR [--param NAME=VALUE ...] [--out PATH | --show N]
 
@@ -6,6 +6,13 @@ Parameters are passed to the job as keyword arguments (integers are
 converted).  ``--out`` writes the result as Parquet to a new folder;
 otherwise the first ``--show`` rows are printed.  ``python -m linkflow --list``
 lists the jobs.
+
+    python -m linkflow live SERVERS MODE TOPICS --archive PATH --stats PATH --checkpoints PATH
+
+archives a broker's topic and keeps its link statistics until it is stopped.
+MODE is subscribe, subscribePattern or assign.  With ``--folder``, SERVERS is a
+folder of record files; with ``--catch-up``, the job ends once it has read what
+is there.
 """
 
 from __future__ import annotations
@@ -21,7 +28,45 @@ def _value(text: str):
         return text
 
 
+def live(argv: list[str]) -> int:
+    parser = argparse.ArgumentParser(prog="python -m linkflow live", description="Archive a position topic and keep its link statistics.")
+    parser.add_argument("servers", help="the broker's servers, as host:port,host:port")
+    parser.add_argument("mode", choices=["subscribe", "subscribePattern", "assign"])
+    parser.add_argument("topics", help="names, a pattern, or a JSON object of topics and partitions")
+    for name in ("archive", "stats", "checkpoints"):
+        parser.add_argument(f"--{name}", required=True, metavar="PATH")
+    parser.add_argument("--rejects", metavar="PATH", help="keep messages that can't be read in full here, too")
+    parser.add_argument("--every", default="1 minute", help="how often a trigger starts")
+    parser.add_argument("--at-most", type=int, metavar="N", help="records of a broker, or files of a folder, that a trigger takes")
+    parser.add_argument("--folder", action="store_true", help="SERVERS is a folder of record files")
+    parser.add_argument("--catch-up", action="store_true", help="end once all there is has been read")
+    args = parser.parse_args(argv)
+
+    from pyspark.sql import SparkSession
+
+    from linkflow.plans.live import run_live_pipeline
+    from linkflow.sources import topic
+
+    run_live_pipeline(
+        SparkSession.builder.appName("linkflow-live").getOrCreate(),
+        (topic.record_folder if args.folder else topic.kafka)(args.servers),
+        args.archive,
+        args.stats,
+        args.checkpoints,
+        rejects_path=args.rejects,
+        mode=args.mode,
+        topics=args.topics,
+        trigger={"availableNow": True} if args.catch_up else {"processingTime": args.every},
+        max_per_trigger=args.at_most,
+    )
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["live"]:
+        return live(argv[1:])
+
     from linkflow.plans.catalogue import JOBS
 
     parser = argparse.ArgumentParser(prog="python -m linkflow", description="Run a linkflow job.")
