@@ -90,14 +90,16 @@ class LanguageModel:
 
 def train(features: np.ndarray, labels: np.ndarray, languages: list[str]) -> LanguageModel:
     """Fit a model on four fifths of the texts and set its sharpness by the last fifth."""
-    aside = np.arange(len(labels)) % 5 == 4
-    model = _fitted(features[~aside], labels[~aside], languages)
-    if aside.any():
-        right = np.arange(aside.sum()), labels[aside]
+    order = np.argsort(np.arange(len(labels)) % 5 == 4, kind="stable")
+    features, labels = features[order].astype(np.float32), labels[order]
+    most = len(labels) - len(labels) // 5
+    model = _fitted(features[:most], labels[:most], languages)
+    if most < len(labels):
+        right = np.arange(len(labels) - most), labels[most:]
 
         def log_loss(sharpness: float) -> float:
             model.sharpness = sharpness
-            return -np.log(model.likelihoods(features[aside])[right] + 1e-9).mean()
+            return -np.log(model.likelihoods(features[most:])[right] + 1e-9).mean()
 
         model.sharpness = min((0.05, 0.1, 0.2, 0.4, 0.7, 1.0), key=log_loss)
     return model
@@ -107,16 +109,17 @@ def _fitted(features: np.ndarray, labels: np.ndarray, languages: list[str], step
     """Fit all bit classifiers together by logistic regression (Adam, full batches)."""
     code = codewords(len(languages))
     target = (code[labels] > 0).astype(np.float32)
-    weights = np.zeros((features.shape[1] + 1, code.shape[1]), np.float32)
-    padded = np.hstack([features, np.ones((len(features), 1), np.float32)])
+    weights = np.zeros((features.shape[1] + 1, code.shape[1]), np.float32)  # the last row is the bias
+    margins = lambda: features @ weights[:-1] + weights[-1]
     share = (1 / np.bincount(labels, minlength=len(languages))[labels] / len(np.unique(labels))).astype(np.float32)[:, None]
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        gradient = padded.T @ (share * (1 / (1 + np.exp(-(padded @ weights))) - target)) + 1e-6 * weights
+        error = share * (1 / (1 + np.exp(-margins())) - target)
+        gradient = np.vstack([features.T @ error, error.sum(axis=0)]) + 1e-6 * weights
         first += 0.1 * (gradient - first)
         second += 0.01 * (gradient**2 - second)
         weights -= 0.3 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-    right = (share * ((padded @ weights > 0) == (target > 0))).sum(axis=0)
+    right = (share * ((margins() > 0) == (target > 0))).sum(axis=0)
     trust = np.maximum(right - 0.5, 0.01)
     return LanguageModel(languages, code, weights[:-1], weights[-1], trust / trust.mean())
 
@@ -186,13 +189,15 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, meaningless: bool =
         .join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")  # at most sample_rows ids
         .select("lang", "text")
         .mapInArrow(describe, "lang string, features binary")
-        .toPandas()
-        .sort_values(["lang", "features"])
+        .toArrow()
+        .sort_by([("lang", "ascending"), ("features", "ascending")])
     )
     if meaningless:
         names = sorted([*names, UNDETERMINED])
-    features = np.frombuffer(b"".join(rows["features"]), np.float16).reshape(-1, BUCKETS).astype(np.float32)
-    return train(features, np.searchsorted(names, rows["lang"].to_numpy(str)), names)
+    labels = np.searchsorted(names, np.array(rows.column("lang").to_pylist(), str))
+    features = [np.frombuffer(b"".join(rows.column("features").to_pylist()), np.float16).reshape(-1, BUCKETS)]
+    del rows
+    return train(features.pop(), labels, names)  # the only copy, so that it goes once it has been put in order
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
