@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from linkflow.plans import application, archive, events, menu, messages, sketches, streams, traffic, trajectories, trips
+from linkflow.plans import application, archive, events, forecast, menu, messages, sketches, streams, traffic, trajectories, trips
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "link_stats": archive.archive_link_stats,
@@ -30,6 +30,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "link_speed_profile": traffic.link_speed_profile,
     "jam_episodes": traffic.jam_episodes,
     "daily_link_vehicles": sketches.daily_link_vehicles,
+    "speed_forecast": forecast.speed_forecast,
     "moving_positions": trajectories.moving_positions,
     "trajectory_duration": trajectories.trajectory_duration,
     "time_slots": trajectories.time_slots,
