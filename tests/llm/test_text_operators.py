@@ -224,6 +224,13 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert vector_search.top_k(table.limit(0), table, 4).count() == 0
 
 
+def test_tiles_do_not_pass_through_the_driver(spark):
+    table = spark.range(200).select(F.col("id").alias("vec_id"), F.array(F.col("id").cast("double"), F.lit(1.0)).alias("vector"))
+    found = vector_search.top_k(table, table.where("vec_id % 50 = 0"), 3)
+    assert found.count() == 12
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 # --- languages ------------------------------------------------------------------------------
 
 
