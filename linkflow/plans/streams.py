@@ -13,6 +13,7 @@ meet the watermark as they would have.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from linkflow.sources import topic
 from linkflow.sources.stores import PartitionedStore, link_stats_store, position_archive
 from linkflow.sources.tables import read_table
 from linkflow.streaming import queries, repair
-from linkflow.streaming.replay import CHUNK, History, append_to_folder, chunk_of, history, replay
+from linkflow.streaming.replay import CHUNK, History, append_to_folder, chunk_of, history, replay, state_for_intervals
 
 FEED_TOPIC = "vehicle_feed"
 FEED_PATTERN = "vehicle_feed.*"
@@ -53,18 +54,21 @@ def run_over_replay(
     start: Callable[[], list[StreamingQuery]],
     first: int = 0,
     last: int | None = None,
+    keeps_all: bool = False,
 ) -> list[StreamingQuery]:
     """Feed intervals ``first..last`` to ``input_folder`` and let the queries take each as a trigger.
 
     The queries are started after the first one is written (a file stream
     needs its folder) and stopped at the end; their checkpoints keep their
-    progress for a later call.
+    progress for a later call.  ``keeps_all`` says that their state grows with
+    the whole history and not with one interval.
     """
     write = append_to_folder(input_folder)
     if not past.chunks:  # the query still needs a folder to read
         write(past.rows.limit(0))
     replay(past, write, first=first, last=first)
-    running = start()
+    with nullcontext() if keeps_all else state_for_intervals(past):
+        running = start()
 
     def settle() -> None:
         for q in running:
@@ -191,6 +195,7 @@ def running_link_stats(
             queries.stat_inputs(_records(spark, folder, "subscribe", topic_name)),
             output, checkpoint,
         )],
+        keeps_all=True,
     )
     return queries.latest_running_stats(spark, output)
 
@@ -323,7 +328,7 @@ def backfill_running_stats(spark: SparkSession, tables_dir: str, interval: int =
         stream = spark.readStream.schema(schemas.POSITION).parquet(folder)
         return [queries.start_running_stats(stream, output, checkpoint, preview_rows=0)]
 
-    run_over_replay(past, folder, start)
+    run_over_replay(past, folder, start, keeps_all=True)
     return queries.latest_running_stats(spark, output)
 
 

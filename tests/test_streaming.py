@@ -286,6 +286,20 @@ def test_restart_from_checkpoint_matches_uninterrupted_run(spark, tmp_path):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_replayed_state_has_no_more_partitions_than_an_interval_needs(spark, tmp_path, monkeypatch):
+    past = streams.stored_topic(spark, tables("sf0.001"), interval=7200)
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(streams, "work_folder", lambda spark, purpose: str(tmp_path / purpose))
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        store = streams.finalized_link_stats(spark, tables("sf0.001"), interval=7200)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+        assert store.count() > 0 and past.most_rows > 0
+        assert len(list((tmp_path / "checkpoint" / "state" / "0").glob("[0-9]*"))) == 8
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", setting)
+
+
 def test_live_pipeline_catches_up_a_record_folder(spark, tmp_path):
     from linkflow.plans.live import run_live_pipeline
     from linkflow.sources import topic
