@@ -429,6 +429,19 @@ def test_personal_data_spans(spark):
     assert personal_data.find(docs.limit(0), None).count() == 0
 
 
+def test_every_candidate_counts(spark):
+    # Made-up addresses: 6,000 within range, and 1,500 out of range that look the same but for that.
+    rows = spark.range(7500).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("on 10."), F.when(F.col("id") < 6000, "20").otherwise("999"), F.lit(".30."), F.col("id") % 200).alias("text")
+    )
+    shown = []
+    fit = personal_data.GBTClassifier.fit
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(personal_data.GBTClassifier, "fit", lambda self, rows: shown.append(rows.groupBy("label").agg(F.sum("n")).collect()) or fit(self, rows))
+        assert personal_data.fit(rows) is not None
+    assert dict(map(tuple, shown[0])) == {1.0: 6000.0, 0.0: 7500.0}
+
+
 # --- licences -------------------------------------------------------------------------------
 
 
