@@ -26,7 +26,7 @@ from linkflow.functions.links import link_name
 from linkflow.operators.metrics import link_stats
 from linkflow.operators.ranking import has_speed
 from linkflow.plans.archive import PEAK_HI, PEAK_LO
-from linkflow.session import pin_utc, work_folder
+from linkflow.session import checkpoint_root, pin_utc, work_folder
 from linkflow.sources import topic
 from linkflow.sources.stores import PartitionedStore, link_stats_store, position_archive
 from linkflow.sources.tables import read_table
@@ -250,13 +250,19 @@ def _complete_stats(
     spark: SparkSession, tables_dir: str, interval: int, topic_name: str, delay_seconds: int = DELAY_SECONDS
 ) -> DataFrame:
     """Statistics of all records with a time; ``missed`` of them the stream dropped as late or never finalized."""
+    checkpoint_root(spark)
     records = _numbered_records(spark, tables_dir, interval, topic_name)
     reports = codec.decode_messages(records, "value", keep=[CHUNK], schema=schemas.STAT_INPUT).where(F.col("time").isNotNull())
-    times = codec.decode_messages(records, "value", keep=[CHUNK], schema=schemas.EVENT_TIME)
+    # Messages are decoded once: the watermarks come from the intervals' groups, too.
+    parts = reports.groupBy(CHUNK, "time", "link").agg(
+        F.sum("v").alias("total"), F.count("v").alias("speeds"), F.count("name").alias("vcount"), F.count("*").alias("reports")
+    ).checkpoint()
     late = F.coalesce(F.col("time") <= F.col("watermark"), F.lit(False))
-    marked = reports.join(F.broadcast(_watermarks(times, delay_seconds)), CHUNK)
+    marked = parts.join(F.broadcast(_watermarks(parts, delay_seconds)), CHUNK)
     return marked.groupBy("time", "link").agg(
-        F.avg("v").alias("vspeed"), F.count("name").alias("vcount"), F.count_if(late | (F.col("time") > F.col("final_watermark"))).alias("missed")
+        F.try_divide(F.sum("total"), F.sum("speeds")).alias("vspeed"),
+        F.sum("vcount").alias("vcount"),
+        F.sum(F.when(late | (F.col("time") > F.col("final_watermark")), F.col("reports")).otherwise(0)).alias("missed"),
     )
 
 
