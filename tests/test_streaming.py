@@ -287,14 +287,19 @@ def test_restart_from_checkpoint_matches_uninterrupted_run(spark, tmp_path):
 
 
 def test_replayed_state_has_no_more_partitions_than_an_interval_needs(spark, tmp_path, monkeypatch):
-    past = streams.stored_topic(spark, tables("sf0.001"), interval=7200)
-    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    # Made-up reports, one every ten seconds.
+    time = F.timestamp_seconds(F.lit(1_719_396_000) + 10 * F.col("id"))
+    value = F.to_json(F.struct(F.date_format(time, "yyyy-MM-dd HH:mm:ss").alias("time"), F.lit("a-b").alias("link"), F.lit("car").alias("name"), F.lit(9.5).alias("v")))
+    records = spark.range(60).select(
+        F.lit(0).alias("msg_partition"), F.col("id").alias("msg_offset"), time.alias("msg_ts"), F.lit("vehicle_feed").alias("topic"), value.cast("binary").alias("value")
+    )
+    records.write.parquet(str(tmp_path / "position_messages.parquet"))
     monkeypatch.setattr(streams, "work_folder", lambda spark, purpose: str(tmp_path / purpose))
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "40")
     try:
-        store = streams.finalized_link_stats(spark, tables("sf0.001"), interval=7200)
+        assert streams.finalized_link_stats(spark, str(tmp_path), interval=300).count() == 59
         assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
-        assert store.count() > 0 and past.most_rows > 0
         assert len(list((tmp_path / "checkpoint" / "state" / "0").glob("[0-9]*"))) == 8
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", setting)
