@@ -256,6 +256,21 @@ def test_languages_held_out(spark):
     assert {row.lang_pred for row in language_id.identify(docs.limit(9), only).collect()} == {"bb"}
 
 
+def test_languages_are_learned_from_all_texts(spark):
+    # Made-up languages; what tells them apart in the last texts stands in texts that the first model doesn't see.
+    draw = random.Random(8)
+    early, late = {"aa": "ka lo mi", "bb": "ru te so"}, {"aa": "xy vu wo", "bb": "zi qa ji"}
+    text = lambda parts: " ".join(draw.choices(parts.split(), k=30))
+    langs = ["ab"[i % 2] * 2 for i in range(800)]
+    docs = docs_of(spark, [text((early, late)[i % 20 > 1][lang]) for i, lang in enumerate(langs)], lang=langs)
+    first = language_id._smallest_hashes(docs, docs.groupBy("lang").count(), 2)
+    hidden = {row.doc_id for row in first.collect()}
+    docs = docs.withColumn("text", F.when(F.col("doc_id").isin(hidden), F.when(F.col("lang") == "aa", early["aa"]).otherwise(early["bb"])).otherwise(F.col("text")))
+    asked = docs_of(spark, [text(late["ab"[i % 2] * 2]) for i in range(60)])
+    got = language_id.identify(asked, language_id.fit(docs, sample_rows=4)).collect()
+    assert [row.lang_pred for row in sorted(got, key=lambda row: row.doc_id)] == ["aa", "bb"] * 30
+
+
 def test_documents_in_a_language_stay(spark):
     kinds = {"aa": "the of and ing tion er", "bb": "der und ein sch keit ung"}
     draw = random.Random(5)
