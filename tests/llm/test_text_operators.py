@@ -381,6 +381,17 @@ def test_scores_adapt_to_the_text(spark, monkeypatch):
         assert found[0][i] == pytest.approx(read((text or "").split(), likely), rel=1e-5), text
 
 
+def test_spelling_weights_are_fitted_on_all_tokens(spark, monkeypatch):
+    tokens = sorted({word.encode() for i in range(400) for word in prose(i, 3).split()})
+    vocabulary = spark.createDataFrame([(bytearray(token), 1) for token in tokens], "token binary, c long").repartition(3).checkpoint()
+    monkeypatch.setattr(context_mixing, "SAMPLE_TOKENS", 5)
+    met = []
+    correct = context_mixing.Mixer.correct
+    monkeypatch.setattr(context_mixing.Mixer, "correct", lambda self, outcomes: (met.append(outcomes[0].sum()), correct(self, outcomes)))
+    context_mixing.fit(vocabulary)
+    assert met == [8 * sum(len(token) + 1 for token in tokens)]  # every bit of every token with its stop
+
+
 def test_probabilities_of_all_tokens_sum_to_no_more_than_one():
     mixer = context_mixing.Mixer(np.random.default_rng(0).integers(0, 9, (6, 1 << context_mixing.SLOT_BITS, 2)).astype(np.float32))
     one_byte = pa.array([bytes([c]) for c in range(256)] + [b""], pa.binary())
