@@ -31,7 +31,7 @@ from linkflow.sources import topic
 from linkflow.sources.stores import PartitionedStore, link_stats_store, position_archive
 from linkflow.sources.tables import read_table
 from linkflow.streaming import queries, repair
-from linkflow.streaming.replay import CHUNK, History, append_to_folder, chunk_of, history, replay, state_for_intervals
+from linkflow.streaming.replay import CHUNK, History, chunk_of, history, state_for_intervals, waiting_intervals
 
 FEED_TOPIC = "vehicle_feed"
 FEED_PATTERN = "vehicle_feed.*"
@@ -63,10 +63,12 @@ def run_over_replay(
     progress for a later call.  ``keeps_all`` says that their state grows with
     the whole history and not with one interval.
     """
-    write = append_to_folder(input_folder)
-    if not past.chunks:  # the query still needs a folder to read
-        write(past.rows.limit(0))
-    replay(past, write, first=first, last=first)
+    chunks = past.chunks[first : None if last is None else last + 1]
+    if chunks:
+        show = waiting_intervals(past, input_folder, chunks)
+        show(chunks[0])
+    elif not past.chunks:  # the query still needs a folder to read
+        past.rows.limit(0).write.mode("append").parquet(input_folder)
     with nullcontext() if keeps_all else state_for_intervals(past):
         running = start()
 
@@ -78,7 +80,9 @@ def run_over_replay(
 
     try:
         settle()
-        replay(past, write, after=settle, first=first + 1, last=last)
+        for chunk in chunks[1:]:
+            show(chunk)
+            settle()
     finally:
         for q in running:
             q.stop()
@@ -312,7 +316,7 @@ def backfill(spark: SparkSession, tables_dir: str, interval: int = ARCHIVE_INTER
     )
 
     def start() -> list[StreamingQuery]:
-        stream = spark.readStream.schema(schemas.POSITION).parquet(folder)
+        stream = spark.readStream.schema(schemas.POSITION).parquet(folder, recursiveFileLookup=True)
         return [
             stream.writeStream.format("parquet")
             .option("checkpointLocation", checkpoint)
@@ -331,7 +335,7 @@ def backfill_running_stats(spark: SparkSession, tables_dir: str, interval: int =
     )
 
     def start() -> list[StreamingQuery]:
-        stream = spark.readStream.schema(schemas.POSITION).parquet(folder)
+        stream = spark.readStream.schema(schemas.POSITION).parquet(folder, recursiveFileLookup=True)
         return [queries.start_running_stats(stream, output, checkpoint, preview_rows=0)]
 
     run_over_replay(past, folder, start, keeps_all=True)

@@ -113,7 +113,8 @@ def stat_inputs(records: DataFrame) -> DataFrame:
 
 def finalized_link_stats(decoded: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Streaming link statistics that Spark finalizes by the event-time watermark."""
-    timed = decoded.where(F.col("time").isNotNull()).withWatermark("time", delay)
+    # Behind the watermark, where Spark leaves it: before it, the condition would have each message parsed twice.
+    timed = decoded.withWatermark("time", delay).where(F.col("time").isNotNull())
     return link_stats(timed)
 
 

@@ -11,6 +11,7 @@ from linkflow import schemas
 from linkflow.operators.metrics import link_stats
 from linkflow.plans import archive, messages, streams
 from linkflow.streaming import queries
+from linkflow.streaming.replay import history, waiting_intervals
 from tests.conftest import tables
 
 BASE = dt.datetime(2024, 6, 26, 10, 0, 0)
@@ -354,3 +355,15 @@ def test_live_pipeline_fills_document_stores_that_answer_the_questions(spark, tm
     ):
         answer = question(spark, document_store, *span).collect()
         assert answer and answer == question(spark, folder, *span).collect()
+
+
+def test_a_stream_sees_whole_intervals_only(spark, tmp_path):
+    rows = spark.range(90, numPartitions=3).select("id", F.when(F.col("id") < 80, F.timestamp_seconds(F.col("id") % 40)).alias("time"))
+    past, folder = history(rows, "time", 10), str(tmp_path / "in")
+    show = waiting_intervals(past, folder, past.chunks[1:])
+    seen = lambda: spark.read.schema(rows.schema).option("recursiveFileLookup", True).parquet(folder).count()
+    counts = [seen()]
+    for chunk in past.chunks[1:]:
+        show(chunk)
+        counts.append(seen())
+    assert counts == [0, 20, 40, 60, 70]
