@@ -8,6 +8,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -98,6 +99,17 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, ranks):
     assert byte_pairs.encode(docs_of(spark, texts).limit(0), ranks).count() == 0
 
 
+def test_encoding_holds_the_words_of_one_text_at_a_time():
+    encoder = byte_pairs.Encoder({bytes([c]): c for c in range(256)})
+    texts = ["some words again " * 1000] * 100
+    tracemalloc.start()
+    try:
+        assert sum(map(len, encoder.encode(texts))) == 1_700_000
+        assert tracemalloc.get_traced_memory()[1] < 5 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_merges_of_lower_rank_go_first_within_a_word():
     ranks = {bytes([c]): c for c in range(256)} | {b"bc": 300, b"ab": 310, b"abab": 302, b"aba": 305}
     known = tiktoken.Encoding("own", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
