@@ -367,3 +367,12 @@ def test_a_stream_sees_whole_intervals_only(spark, tmp_path):
         show(chunk)
         counts.append(seen())
     assert counts == [0, 20, 40, 60, 70]
+
+
+def test_the_tasks_of_a_trigger_share_a_long_interval(spark, tmp_path):
+    rows = spark.range(60_000, numPartitions=1).select("id", F.timestamp_seconds(F.col("id") % 10).alias("time"))
+    past, folder = history(rows, "time", 10), str(tmp_path / "in")
+    waiting_intervals(past, folder, past.chunks)(past.chunks[0])
+    shown = spark.read.schema(rows.schema).option("recursiveFileLookup", True).parquet(folder)
+    assert shown.count() == 60_000
+    assert len(shown.inputFiles()) == 3
