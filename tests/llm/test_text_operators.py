@@ -404,6 +404,19 @@ def test_spelling_weights_are_fitted_on_all_tokens(spark, monkeypatch):
     assert met == [8 * sum(len(token) + 1 for token in tokens)]  # every bit of every token with its stop
 
 
+def test_counts_and_pairs_take_little_room(spark):
+    counts = np.random.default_rng(0).poisson(0.2, 1 << 16).astype(np.float32)
+    counts[7] = 70_000
+    packed = context_mixing._packed(counts)
+    assert (context_mixing._unpacked(pa.py_buffer(packed), len(counts)) == counts).all()
+    assert len(packed) < 2 * np.count_nonzero(counts)
+    # Pairs of the table are looked up, hardly any others are.
+    pairs, others = np.random.default_rng(1).integers(-(2**63), 2**63, (2, 5000))
+    marks = context_mixing._pair_marks(spark.createDataFrame([(pair,) for pair in [*pairs.tolist(), -1, 0]], "pair long"))
+    assert context_mixing._marked(marks, np.array([*pairs, -1, 0])).all()
+    assert context_mixing._marked(marks, others).sum() < 50
+
+
 def test_probabilities_of_all_tokens_sum_to_no_more_than_one():
     mixer = context_mixing.Mixer(np.random.default_rng(0).integers(0, 9, (6, 1 << context_mixing.SLOT_BITS, 2)).astype(np.float32))
     one_byte = pa.array([bytes([c]) for c in range(256)] + [b""], pa.binary())
