@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import sys
 import time
 import tracemalloc
 import zlib
@@ -110,6 +111,31 @@ def test_encoding_holds_the_words_of_one_text_at_a_time():
         tracemalloc.stop()
 
 
+def test_spaces_of_all_kinds_next_to_each_other(ranks):
+    known = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    draw = random.Random(1)
+    texts = ["".join(draw.choices(" \t\n\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000\u200baя本'1!", k=draw.randint(0, 12))) for _ in range(3000)]
+    assert list(byte_pairs.Encoder(ranks).encode(texts)) == [known.encode_ordinary(text) for text in texts]
+
+
+def test_repeated_words_are_handled_as_arrays(ranks):
+    encoder, calls = byte_pairs.Encoder(ranks), 0
+    text = np.frombuffer(b" the same few words" * 50_000, np.uint8)
+
+    def count(*_):
+        nonlocal calls
+        calls += 1
+
+    sys.setprofile(count)
+    try:
+        ids = encoder.encode_all(np.array([0, len(text)]), text)
+        back = encoder.decode_all(ids)
+    finally:
+        sys.setprofile(None)
+    assert back[0].as_py() == text.tobytes() and len(ids[0]) >= 200_000
+    assert calls < 5000
+
+
 def test_merges_of_lower_rank_go_first_within_a_word():
     ranks = {bytes([c]): c for c in range(256)} | {b"bc": 300, b"ab": 310, b"abab": 302, b"aba": 305}
     known = tiktoken.Encoding("own", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
