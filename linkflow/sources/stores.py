ingest_documents: a batch's names are compared only with those of its time

Symptom: each trigger read the names of all documents stored in the same hour again, so the more triggers an hour had, the more often each name was read.
Evidence: a topic of 124,644 messages took 1,395,089 rows read for 124,103 documents; about 400,000 of them were names that earlier triggers had stored.
Fix: the time by which a document is filed is stored with it, and a write skips the row groups outside the time that its batch spans. Folders without that time are compared by the hour as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1591 -> 1030 s, shuffle 1.82 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 4.10 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 671 -> 705 MB; at 6 GB of input CPU 7185 -> 4384 s, shuffle 11.59 -> 10.64 GB, spill 4.23 -> 3.91 GB, read 25.93 -> 24.61 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 1376 -> 1443 MB; with hot keys, at 1 GB of input CPU 1656 -> 1139 s, shuffle 1.82 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 4.10 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 671 -> 705 MB.

@@ -118,35 +118,49 @@ class PartitionedStore:
 class NamedDocuments:
     """A Parquet folder of documents that are stored once for each ``_id``.
 
-    ``block`` says in which part of the folder a document lies.  It must always
-    be the same for the same document, and a batch should span few blocks: its
-    names are compared with those in its blocks only, so that a write costs the
-    same however long the history is.  A document that is there already stays
-    as it is.  One writer at a time may add to a block.
+    ``filed_by`` is the time by which a document is filed: its hour is the block
+    of the folder in which the document lies.  It must always be the same for the
+    same document, and a batch should span little of it: its names are compared
+    only with those filed in the same time, so that a write costs the same however
+    much is stored.  A document that is there already stays as it is.  One writer
+    at a time may add to a block.
     """
 
-    def __init__(self, path: str, schema: T.StructType, block: Column, time_col: str = "time"):
+    def __init__(self, path: str, schema: T.StructType, filed_by: str, time_col: str = "time"):
         self.path = path.rstrip("/")
         self.schema = schema
-        self.block = block.cast("bigint").alias("block")
+        self.filed_by = filed_by
+        self.block = F.floor(F.unix_seconds(filed_by) / 3600).cast("bigint").alias("block")
         self.time_col = time_col
 
     def write_batch(self, batch: DataFrame, batch_id: int, run: str = "batch") -> None:
         """Add the batch's documents that aren't stored yet."""
         spark = batch.sparkSession
         spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        named = batch.select(*self.schema.fieldNames(), self.block).dropDuplicates(["_id"])
-        touched = [row.block for row in batch.select(self.block).distinct().collect()]
+        # The time is stored with each document, so that the names of other times are skipped by row group.
+        fields = dict.fromkeys([*self.schema.fieldNames(), self.filed_by])
+        named = batch.select(*fields, self.block).dropDuplicates(["_id"])
         try:
-            stored = spark.read.schema("_id string, block long").parquet(self.path)
+            stored = spark.read.schema(f"_id string, {self.filed_by} timestamp, block long").parquet(self.path)
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
         else:
-            inside = F.col("block").isin([block for block in touched if block is not None])
-            inside = inside | F.col("block").isNull() if None in touched else inside
-            named = named.join(stored.where(inside), "_id", "left_anti")
-        named.select(*self.schema.fieldNames(), "block").write.mode("append").partitionBy("block").parquet(self.path)
+            named = named.join(stored.where(self.filed_with(batch)), "_id", "left_anti")
+        named.write.mode("append").partitionBy("block").parquet(self.path)
+
+    def filed_with(self, batch: DataFrame) -> Column:
+        """Which stored documents are filed in the blocks and the time that ``batch`` spans, or without a time."""
+        micros = F.unix_micros(self.filed_by)
+        spans = batch.groupBy(self.block).agg(F.min(micros).alias("first"), F.max(micros).alias("last")).collect()
+        timed = [span for span in spans if span.block is not None]
+        inside = F.col("block").isin([span.block for span in timed])
+        if len(timed) < len(spans):
+            inside = inside | F.col("block").isNull()
+        if not timed:
+            return inside
+        first, last = (F.timestamp_micros(F.lit(end)) for end in (min(span.first for span in timed), max(span.last for span in timed)))
+        return inside & (F.col(self.filed_by).isNull() | F.col(self.filed_by).between(first, last))
 
     def writer(self, run: str):
         """A ``foreachBatch`` callback."""
@@ -168,12 +182,12 @@ class NamedDocuments:
 
 def position_documents(path: str) -> NamedDocuments:
     """Archived messages, each named after its record: topic, partition and offset.  A block is an hour of arrival."""
-    return NamedDocuments(path, schemas.ARCHIVED_POSITION, F.floor(F.unix_seconds("msg_ts") / 3600))
+    return NamedDocuments(path, schemas.ARCHIVED_POSITION, filed_by="msg_ts")
 
 
 def link_stat_documents(path: str) -> NamedDocuments:
     """Link statistics, each named after its slot and link.  A block is an hour of slots."""
-    return NamedDocuments(path, schemas.LINK_STAT_DOCUMENT, F.floor(F.unix_seconds("time") / 3600))
+    return NamedDocuments(path, schemas.LINK_STAT_DOCUMENT, filed_by="time")
 
 
 def position_archive(store: Store) -> PartitionedStore | DocumentStore | NamedDocuments:

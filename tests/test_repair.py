@@ -96,6 +96,24 @@ def test_named_documents_are_stored_once(spark, tmp_path):
     assert [row["_id"] for row in documents.read(spark, "2024-06-26 09:59:55", "2024-06-26 10:00:05").collect()] == ["2/a"]
 
 
+def test_names_are_looked_up_in_the_time_of_their_batch(spark, tmp_path):
+    """Also where documents have no time of arrival, or come from a folder that doesn't store it."""
+    fields = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) {f.name}" for f in schemas.POSITION.fields)
+    arrived = lambda name, time: spark.sql(f"SELECT '{name}' _id, {fields}, CAST({time} AS TIMESTAMP) msg_ts")
+    documents = position_documents(str(tmp_path / "documents"))
+    block = dt.datetime(2024, 6, 26, 10, tzinfo=dt.timezone.utc).timestamp() // 3600
+    arrived("old", "NULL").drop("msg_ts").write.parquet(f"{documents.path}/block={block:.0f}")
+    early, late, timeless = arrived("a", "'2024-06-26 10:00:00.000001'"), arrived("b", "'2024-06-26 10:20:00'"), arrived("none", "NULL")
+    for batch_id, batch in enumerate([early, late, timeless]):
+        documents.write_batch(batch.union(batch), batch_id)
+    stored = spark.read.schema("_id string, msg_ts timestamp, block long").parquet(documents.path)
+    compared = lambda batch: sorted(row["_id"] for row in stored.where(documents.filed_with(batch)).collect())
+    assert compared(early) == ["a", "old"] and compared(late) == ["b", "old"] and compared(timeless) == ["none"]
+    assert compared(early.union(timeless)) == ["a", "none", "old"]
+    documents.write_batch(early.union(late).union(timeless).union(arrived("old", "'2024-06-26 10:59:59'")), 3)
+    assert sorted(row["_id"] for row in documents.read(spark).collect()) == ["a", "b", "none", "old"]
+
+
 def test_a_log_becomes_answers(spark):
     folder = tables("sf0.001")
     from linkflow.plans import trajectories
