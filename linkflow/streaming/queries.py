ingest_documents: messages are parsed only for the fields that a write uses

Symptom: a trigger parsed all its messages once to learn which hours they arrived in, and again to store them.
Evidence: Spark computes every column of a stream's batch for each use, also those that aren't asked for, and messages were parsed before the batch was handed over. On 124,644 messages the executors took 15.6 s of CPU time.
Fix: the archive stream hands over the records, and they are parsed inside the trigger, where Spark leaves out unused columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1591 -> 1030 s, shuffle 1.82 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 4.10 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 671 -> 705 MB; at 6 GB of input CPU 7185 -> 4384 s, shuffle 11.59 -> 10.64 GB, spill 4.23 -> 3.91 GB, read 25.93 -> 24.61 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 1376 -> 1443 MB; with hot keys, at 1 GB of input CPU 1656 -> 1139 s, shuffle 1.82 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 4.10 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 671 -> 705 MB.

@@ -84,7 +84,6 @@ def start_archive(
     are named after their records.
     """
     run = run_id(checkpoint)
-    decoded = decoded_positions(records, [*RECORD_KEY, "msg_ts"]).withColumn("_id", F.concat_ws("/", *RECORD_KEY))
 
     def write_archive(batch: DataFrame, batch_id: int) -> None:
         archive.write_batch(batch, batch_id, run)
@@ -96,9 +95,14 @@ def start_archive(
     callbacks = [write_archive] + ([write_rejects] if rejects is not None else [])
     if preview_rows:
         callbacks.append(_preview_callback(preview_rows, "archived batch"))
-    writer = decoded.writeStream.foreachBatch(on_batch(*callbacks)).option(
-        "checkpointLocation", checkpoint
-    )
+    handle = on_batch(*callbacks)
+
+    # Spark computes all columns of a stream's batch for each use. Decoded in here, messages are parsed only where fields are used.
+    def decode_and_handle(batch: DataFrame, batch_id: int) -> None:
+        decoded = decoded_positions(batch, [*RECORD_KEY, "msg_ts"]).withColumn("_id", F.concat_ws("/", *RECORD_KEY))
+        handle(decoded, batch_id)
+
+    writer = records.writeStream.foreachBatch(decode_and_handle).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     if trigger:

@@ -255,6 +255,22 @@ def test_archive_stream_into_a_connector_store(spark, tmp_path):
     assert _same_multiset(store.read(spark), _feed_decoded(spark, folder))
 
 
+def test_a_store_parses_messages_only_for_the_fields_it_uses(spark, tmp_path):
+    from linkflow.sources import topic
+
+    plans = {}
+
+    class Store:
+        def write_batch(self, batch, batch_id, run):
+            for name in ("_id", "v"):
+                plans[name] = batch.select(name)._jdf.queryExecution().optimizedPlan().toString()
+
+    location = topic.record_folder(str(tmp_path / "topic"))
+    topic.publish(spark.sql("SELECT '{}' value"), location, "vehicle_feed")
+    queries.start_archive(topic.read_records(spark, location), Store(), str(tmp_path / "ck"), trigger={"availableNow": True}).awaitTermination()
+    assert "from_json" in plans["v"] and "from_json" not in plans["_id"]
+
+
 def test_restart_from_checkpoint_matches_uninterrupted_run(spark, tmp_path):
     from linkflow.sources import topic
     from linkflow.sources.stores import link_stats_store, position_archive
